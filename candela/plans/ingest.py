@@ -159,7 +159,12 @@ def ingest_failures(listings: DataFrame, raw: DataFrame, fetches: DataFrame) ->
     )
 
 
-def price_table_skip_symbol(spark: SparkSession, classified: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def price_table_skip_symbol(
+    spark: SparkSession,
+    classified: DataFrame,
+    stored: DataFrame | None = None,
+    max_rounds: int = 10_000,
+) -> DataFrame:
     """The price table under the original conflict rule.
 
     Requests apply in ``(fetched_at, fetch_id)`` order. A request adds all
@@ -178,6 +183,9 @@ def price_table_skip_symbol(spark: SparkSession, classified: DataFrame, max_roun
     number of rounds is the largest number of requests one stock gets
     added. No pairs of requests are formed: each date meets at most one
     added request. Each round is checkpointed to cut the lineage.
+
+    With ``stored`` (``Stock_ID``, ``Date`` of rows already in the table), a
+    request holding any stored key is dropped before the first round.
     """
     checkpoint_root(spark)
     clean = clean_candidates(classified)
@@ -186,6 +194,9 @@ def price_table_skip_symbol(spark: SparkSession, classified: DataFrame, max_roun
         (F.count(F.lit(1)) == F.countDistinct("Date")).alias("eligible")
     )
     eligible = per_request.where("eligible").select("Stock_ID", "fetch_id")
+    if stored is not None:
+        hits = clean.join(stored.select("Stock_ID", "Date"), ["Stock_ID", "Date"], "left_semi")
+        eligible = eligible.join(hits.select("Stock_ID", "fetch_id"), ["Stock_ID", "fetch_id"], "left_anti")
     pending = (
         clean.join(eligible, ["Stock_ID", "fetch_id"], "left_semi")
         .select("Stock_ID", "fetch_id", "Date", order.alias("ord"))
