@@ -15,8 +15,9 @@ from candela.sources import read_price_table
 
 
 def _snapshot_and_prices(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The price table and its snapshot, each materialised once for reuse."""
     checkpoint_root(spark)
-    prices = common.prices(spark, sf_dir)
+    prices = common.prices(spark, sf_dir).checkpoint()
     snapshot = feature_snapshot(prices, common.PRED_DATE, common.LOOKBACK_DAYS).checkpoint()
     return snapshot, prices
 

@@ -203,7 +203,8 @@ def price_table_skip_symbol(
         .checkpoint()
     )
     added_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    # A non-empty pending set always has a safe request, so every round adds.
+    for _ in range(max_rounds if not pending.isEmpty() else 0):
         first_on_date = pending.groupBy("Stock_ID", "Date").agg(F.min("ord").alias("first_ord"))
         safe = (
             pending.join(first_on_date, ["Stock_ID", "Date"])
@@ -213,8 +214,6 @@ def price_table_skip_symbol(
             .select("Stock_ID", "fetch_id")
             .checkpoint()
         )
-        if safe.isEmpty():
-            break
         added_parts.append(safe)
         added_dates = pending.join(safe, ["Stock_ID", "fetch_id"], "left_semi").select(
             "Stock_ID", "Date", F.col("fetch_id").alias("added_id")
