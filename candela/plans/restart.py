@@ -23,7 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.plans.ingest import classify_universe_bars
+from candela.operators.universe import restrict_to_universe, universe
+from candela.operators.validation import classify_bars
 from candela.sources import store
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -42,6 +43,18 @@ def _bucketed(classified: DataFrame, chunk_days: int) -> DataFrame:
     return classified.withColumn("_bucket", F.floor(F.unix_micros(F.col("fetched_at").cast("timestamp")) / span))
 
 
+def _name_chunks(spark: SparkSession, location: str, bucketed: DataFrame) -> list[PendingChunk]:
+    # One row per chunk: a list as long as the span of answer times.
+    buckets = sorted(r._bucket for r in bucketed.select("_bucket").distinct().collect())
+    names = store.committed_chunks(spark, location)
+    out = []
+    for b in buckets:
+        prefix = f"t{b:08d}-"
+        seq = sum(1 for n in names if n.startswith(prefix))
+        out.append(PendingChunk(b, f"{prefix}{seq:03d}"))
+    return out
+
+
 def pending_chunks(
     spark: SparkSession, classified: DataFrame, location: str, chunk_days: int = 30
 ) -> tuple[DataFrame, list[PendingChunk]]:
@@ -54,15 +67,7 @@ def pending_chunks(
     store.create_tables(spark, location)
     done = store.committed(spark, location).select("fetch_id")
     todo = _bucketed(classified.join(done, "fetch_id", "left_anti"), chunk_days)
-    # One row per chunk: a list as long as the span of answer times.
-    buckets = sorted(r._bucket for r in todo.select("_bucket").distinct().collect())
-    names = store.committed_chunks(spark, location)
-    out = []
-    for b in buckets:
-        prefix = f"t{b:08d}-"
-        seq = sum(1 for n in names if n.startswith(prefix))
-        out.append(PendingChunk(b, f"{prefix}{seq:03d}"))
-    return todo, out
+    return todo, _name_chunks(spark, location, todo)
 
 
 def restartable_ingest(
@@ -77,17 +82,23 @@ def restartable_ingest(
     """Ingest pending requests chunk by chunk; return the chunks committed now.
 
     ``max_chunks`` bounds the work of one run, for example to fit a
-    maintenance window; the next run resumes where this one stopped.
+    maintenance window; the next run resumes where this one stopped. A run
+    first compares request ids with the commit files, so a run with nothing
+    pending reads only those ids.
     """
-    classified = classify_universe_bars(listings, raw)
-    todo, chunks = pending_chunks(spark, classified, location, chunk_days)
-    if max_chunks is not None:
-        chunks = chunks[:max_chunks]
-    if not chunks:
+    store.create_tables(spark, location)
+    done = store.committed(spark, location).select("fetch_id")
+    landed = restrict_to_universe(raw, universe(listings))
+    if landed.select("fetch_id").distinct().join(done, "fetch_id", "left_anti").isEmpty():
         return []
+    classified = classify_bars(landed)
+    todo = _bucketed(classified.join(done, "fetch_id", "left_anti"), chunk_days)
     staging = f"{location}/_staging/run-{uuid.uuid4().hex[:12]}"
     todo.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
     staged = spark.read.parquet(staging)
+    chunks = _name_chunks(spark, location, staged)
+    if max_chunks is not None:
+        chunks = chunks[:max_chunks]
     written = []
     for chunk in chunks:
         batch = staged.where(F.col("_bucket") == chunk.bucket).drop("_bucket")

@@ -54,7 +54,9 @@ def ingest_micro_batch(
         .where(F.col("bucket").isin(touched))
         .select(*[F.col(f.name).cast(f.dataType) for f in RAW_BARS_SCHEMA.fields])
     )
-    classified = classify_bars(landed)
+    # Both tables read the same validated rows; keep them for the two writes.
+    # A lost block is recomputed from the landed files.
+    classified = classify_bars(landed).persist()
     for name, table in (("prices", price_table(classified)), ("audit", audit_table(classified))):
         (
             table.withColumn("bucket", _bucket(buckets))
@@ -63,6 +65,7 @@ def ingest_micro_batch(
             .partitionBy("bucket")
             .parquet(f"{location}/{name}")
         )
+    classified.unpersist()
 
 
 def start_ingest_stream(
