@@ -20,6 +20,13 @@ Everything is evaluated in one pass: one ``when`` chain for rules 1-3 and one
 window over ``fetch_id`` for rule 4. The window is keyed by request, not by
 stock, so a ticker polled thousands of times spreads over many tasks; a
 request itself holds at most one bar per day of the history it asked for.
+
+Exact copies of a landed row get the same outcome, so they are judged once:
+``classify_bars`` first collapses them into one row with ``n_copies``, an
+aggregate Spark combines on the map side before any shuffle. However many
+copies a request repeats, its window holds one row per distinct bar. Outputs
+that keep repeats expand the copies again (``expand_copies``), in pieces
+spread over tasks, so a row copied a billion times is not written by one task.
 """
 
 from __future__ import annotations
@@ -41,6 +48,9 @@ from candela.schemas import (
 
 EXTREME_THRESHOLD = 0.5
 
+# Copies of one row expanded by one task at most.
+COPY_PIECE = 4096
+
 _NUMERIC = [*PRICE_FIELDS, "Adj_Close"]
 
 
@@ -122,14 +132,39 @@ def _with_outcome(raw: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def collapse_copies(raw: DataFrame) -> DataFrame:
+    """One row per distinct landed row, with ``n_copies``, the times it occurs."""
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+
+
+def expand_copies(df: DataFrame, piece: int = COPY_PIECE) -> DataFrame:
+    """Each row repeated ``n_copies`` times, without the count column.
+
+    A row is first cut into pieces of at most ``piece`` copies; the pieces
+    are spread over tasks by a hash of request, date and piece number, and
+    each task expands its own pieces.
+    """
+    last_piece = ((F.col("n_copies") - F.lit(1)) / F.lit(piece)).cast("long")
+    pieces = df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece))).repartition(
+        "fetch_id", "Date", "_piece"
+    )
+    size = F.least(F.lit(piece).cast("long"), F.col("n_copies") - F.col("_piece") * F.lit(piece))
+    return (
+        pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+        .drop("_piece", "_copy", "n_copies")
+    )
+
+
 def classify_bars(raw: DataFrame, threshold: float = EXTREME_THRESHOLD) -> DataFrame:
-    """Every input row with ``outcome``: ``clean``, ``dropped`` or a reason.
+    """Each distinct landed row with ``outcome``: ``clean``, ``dropped`` or a reason.
 
     Columns: the raw columns (``Date`` as a calendar date, NaN as NULL),
-    ``outcome`` and ``pct_change`` (the move, on extreme rows only). One
-    output row per input row, whatever the row order or partitioning.
+    ``n_copies`` (how often the row was landed), ``outcome`` and
+    ``pct_change`` (the move, on extreme rows only). Copies share their
+    outcome; ``expand_copies`` gives one row per landed row. The result does
+    not depend on row order or partitioning.
     """
-    return _with_outcome(raw, threshold)
+    return _with_outcome(collapse_copies(raw), threshold)
 
 
 def _valid_rows(raw: DataFrame) -> DataFrame:
@@ -175,7 +210,7 @@ def flag_extreme_moves(raw: DataFrame, threshold: float = EXTREME_THRESHOLD) ->
     ``Close`` and ``pct_change``; repeats kept.
     """
     df = classify_bars(raw, threshold)
-    return df.where(F.col("outcome") == REASON_EXTREME).select(
+    return expand_copies(df.where(F.col("outcome") == REASON_EXTREME)).select(
         "fetch_id",
         "Stock_ID",
         "Type",
@@ -187,16 +222,24 @@ def flag_extreme_moves(raw: DataFrame, threshold: float = EXTREME_THRESHOLD) ->
 
 
 def validate_bars(classified: DataFrame) -> DataFrame:
-    """The outcome of each bar: ``fetch_id``, ``Stock_ID``, ``Type``, ``Date``, ``outcome``."""
-    return classified.select("fetch_id", "Stock_ID", "Type", "Date", "outcome")
+    """The outcome of each landed bar: ``fetch_id``, ``Stock_ID``, ``Type``, ``Date``, ``outcome``.
+
+    One row per landed row, repeats included.
+    """
+    return expand_copies(classified.select("fetch_id", "Stock_ID", "Type", "Date", "outcome", "n_copies"))
 
 
-def rejected_bars(classified: DataFrame) -> DataFrame:
+def rejected_bars(classified: DataFrame, keep_copies: bool = True) -> DataFrame:
     """Rows that got a reason, as one set with ``Reason`` and ``pct_change``.
 
     ``pct_change`` is set for extreme moves and NULL for the other reasons.
+    With ``keep_copies`` each landed copy is a row; without, each distinct
+    rejected row appears once, which is all the audit log needs.
     """
-    return classified.where(F.col("outcome").isin(*REASONS)).select(
+    rejects = classified.where(F.col("outcome").isin(*REASONS))
+    if keep_copies:
+        rejects = expand_copies(rejects)
+    return rejects.select(
         "fetch_id",
         "Stock_ID",
         "Type",
@@ -219,7 +262,7 @@ def union_rejects(*frames: DataFrame) -> DataFrame:
 
 def conform_prices(classified: DataFrame) -> DataFrame:
     """Clean bars shaped to the eight price-table columns, repeats kept."""
-    return classified.where(F.col("outcome") == OUTCOME_CLEAN).select(PRICE_COLUMNS)
+    return expand_copies(classified.where(F.col("outcome") == OUTCOME_CLEAN)).select(PRICE_COLUMNS)
 
 
 def audit_payload(rejects: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _apply_order() -> F.Column:
 def clean_candidates(classified: DataFrame) -> DataFrame:
     """Clean bars with the columns needed to order them by request."""
     return classified.where(F.col("outcome") == OUTCOME_CLEAN).select(
-        *PRICE_COLUMNS, "fetch_id", "fetched_at"
+        *PRICE_COLUMNS, "fetch_id", "fetched_at", "n_copies"
     )
 
 
@@ -91,7 +91,7 @@ def upsert_price_table(classified: DataFrame) -> DataFrame:
 
 def audit_rows(classified: DataFrame) -> DataFrame:
     """Rejected bars with ``Raw_Data`` and the request order columns."""
-    return audit_payload(rejected_bars(classified)).select(
+    return audit_payload(rejected_bars(classified, keep_copies=False)).select(
         *AUDIT_COLUMNS, "fetch_id", "fetched_at"
     )
 
@@ -191,7 +191,7 @@ def price_table_skip_symbol(
     clean = clean_candidates(classified)
     order = F.struct("fetched_at", "fetch_id")
     per_request = clean.groupBy("Stock_ID", "fetch_id").agg(
-        (F.count(F.lit(1)) == F.countDistinct("Date")).alias("eligible")
+        (F.sum("n_copies") == F.countDistinct("Date")).alias("eligible")
     )
     eligible = per_request.where("eligible").select("Stock_ID", "fetch_id")
     if stored is not None:

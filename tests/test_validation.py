@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candela.operators.validation import (
     classify_bars,
+    expand_copies,
     drop_future_bars,
     flag_extreme_moves,
     flag_inconsistent_bars,
@@ -52,7 +53,7 @@ EXPECTED = [
 
 def test_first_failing_rule_decides(spark):
     df = raw_rows(spark, CASE)
-    got = classify_bars(df).select("Date", "outcome").collect()
+    got = expand_copies(classify_bars(df)).select("Date", "outcome").collect()
     by_date = {r.Date: r.outcome for r in got if r.Date is not None}
     for row, want in zip(CASE, EXPECTED):
         if row[3] is not None:
@@ -91,7 +92,7 @@ def test_copies_of_a_date_are_judged_alike(spark):
         (7, "2222", "TW", dt.date(2025, 2, 4), 20.0, 20.0, 20.0, 20.0, 5, at),
         (7, "2222", "TW", dt.date(2025, 2, 5), 21.0, 21.0, 21.0, 21.0, 5, at),
     ]
-    got = classify_bars(raw_rows(spark, rows)).orderBy("Date").collect()
+    got = expand_copies(classify_bars(raw_rows(spark, rows))).orderBy("Date").collect()
     assert [r.outcome for r in got] == ["clean", REASON_EXTREME, REASON_EXTREME, "clean"]
 
 
@@ -107,6 +108,22 @@ def test_requests_are_judged_apart(spark):
 
 def test_outcomes_ignore_partitioning(spark):
     df = raw_rows(spark, CASE)
-    a = sorted((str(r.Date), r.outcome) for r in classify_bars(df).collect())
-    b = sorted((str(r.Date), r.outcome) for r in classify_bars(df.repartition(5).sortWithinPartitions(F.rand(1))).collect())
+    a = sorted((str(r.Date), r.outcome) for r in expand_copies(classify_bars(df)).collect())
+    b = sorted(
+        (str(r.Date), r.outcome)
+        for r in expand_copies(classify_bars(df.repartition(5).sortWithinPartitions(F.rand(1)))).collect()
+    )
     assert a == b
+
+
+def test_many_copies_collapse_and_expand(spark):
+    at = dt.datetime(2025, 3, 1)
+    base = [(9, "5555", "TW", dt.date(2025, 2, 3), 10.0, 10.0, 10.0, 10.0, 5, at)]
+    spike = [(9, "5555", "TW", dt.date(2025, 2, 4), 30.0, 30.0, 30.0, 30.0, 5, at)] * 10_000
+    df = raw_rows(spark, base + spike)
+    classified = classify_bars(df)
+    assert classified.count() == 2
+    assert classified.where("n_copies = 10000").count() == 1
+    out = expand_copies(classified, piece=1000)
+    assert out.count() == 10_001
+    assert out.where(F.col("outcome") == REASON_EXTREME).count() == 10_000

@@ -8,7 +8,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from candela.operators.validation import classify_bars
+from candela.operators.validation import classify_bars, expand_copies
 from candela.schemas import OUTCOME_CLEAN, OUTCOME_DROPPED, REASON_EXTREME, REASON_LOGIC, REASON_MISSING
 from tests.conftest import raw_rows
 
@@ -61,9 +61,9 @@ def test_outcomes_match_replay(spark, bars):
         for fid, off, o, h, lo, c in bars
     ]
     df = raw_rows(spark, rows)
-    got = [r.outcome for r in classify_bars(df.coalesce(1)).collect()]
+    got = [r.outcome for r in expand_copies(classify_bars(df.coalesce(1))).collect()]
     want = _replay(bars)
     assert sorted(got) == sorted(want)
     ids = raw_rows(spark, [r[:8] + (i, r[9]) for i, r in enumerate(rows)])
-    by_id = {r.Volume: r.outcome for r in classify_bars(ids).collect()}
+    by_id = {r.Volume: r.outcome for r in expand_copies(classify_bars(ids)).collect()}
     assert [by_id[i] for i in range(len(rows))] == want
