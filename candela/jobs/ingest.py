@@ -121,3 +121,8 @@ def audit_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected bars per market and reason."""
     symbols = uni.universe(common.listings(spark, sf_dir))
     return plan.audit_summary(plan.audit_table(common.classified(spark, sf_dir)), symbols)
+
+
+def request_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per download request: metadata and the count of each validation outcome."""
+    return plan.request_quality(common.classified(spark, sf_dir), common.fetches(spark, sf_dir))

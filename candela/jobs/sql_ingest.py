@@ -257,3 +257,22 @@ AUDIT_KEYS_SQL = (
     + CLASSIFIED_BARS_CTE
     + "SELECT DISTINCT Date, Stock_ID, outcome AS Reason FROM classified WHERE outcome NOT IN ('clean', 'dropped')"
 )
+
+REQUEST_QUALITY_SQL = (
+    "WITH "
+    + CLASSIFIED_BARS_CTE
+    + """, counts AS (
+  SELECT fetch_id, count(*) AS n_rows,
+         count(*) FILTER (WHERE outcome = 'clean') AS n_clean,
+         count(*) FILTER (WHERE outcome = 'dropped') AS n_dropped,
+         count(*) FILTER (WHERE outcome = 'Missing Values (NaN)') AS n_missing,
+         count(*) FILTER (WHERE outcome = 'Logic Error (Zero or H/L invalid)') AS n_logic,
+         count(*) FILTER (WHERE outcome = 'Extreme Volatility (>50%)') AS n_extreme
+  FROM classified GROUP BY fetch_id
+)
+SELECT f.fetch_id, f.ticker, f.run_id, f.period, f.requested_at, f.status,
+       coalesce(c.n_rows, 0) AS n_rows, coalesce(c.n_clean, 0) AS n_clean,
+       coalesce(c.n_dropped, 0) AS n_dropped, coalesce(c.n_missing, 0) AS n_missing,
+       coalesce(c.n_logic, 0) AS n_logic, coalesce(c.n_extreme, 0) AS n_extreme
+FROM fetches f LEFT JOIN counts c ON c.fetch_id = f.fetch_id"""
+)

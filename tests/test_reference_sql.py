@@ -32,6 +32,7 @@ CASES = {
     "ingest_failures": (ing.ingest_failures, sqi.INGEST_FAILURES_SQL),
     "upsert_prices": (ing.upsert_prices, sqi.UPSERT_PRICE_TABLE_SQL),
     "audit_summary": (ing.audit_summary, sqi.AUDIT_SUMMARY_SQL),
+    "request_quality": (ing.request_quality, sqi.REQUEST_QUALITY_SQL),
     "append_prices": (tab.append_prices, sqi.APPENDED_PRICES_SQL),
     "load_prices": (ser.load_prices, sqs.LOAD_PRICES_SQL),
     "distinct_stocks": (ser.distinct_stocks, sqs.DISTINCT_STOCKS_SQL),
@@ -75,7 +76,15 @@ CASES = {
 }
 
 # The folder with nulls, repeated rows and repeated keys, for the core jobs.
-ODD_CASES = ["validate_bars", "ingest_prices", "ingest_failures", "audit_summary", "feature_snapshot", "latest_moves"]
+ODD_CASES = [
+    "validate_bars",
+    "ingest_prices",
+    "ingest_failures",
+    "audit_summary",
+    "request_quality",
+    "feature_snapshot",
+    "latest_moves",
+]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
