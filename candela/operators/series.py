@@ -125,12 +125,18 @@ def latest_moves(prices: DataFrame) -> DataFrame:
     one-bar changes.
     """
     w = by_stock()
-    df = moving_averages(prices.select("Stock_ID", "Date", "Close"))
-    df = with_pct_changes(df)
-    df = df.withColumn("_next", F.lead("Date").over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Only the newest max(ns) + 1 bars feed the averages at the last two bars,
+    # so older history is cut first; the cut uses the same window ordering
+    # as the averages, so it costs no extra sort.
+    keep = max(MA_WINDOWS) + 1
+    df = prices.select("Stock_ID", "Date", "Close").withColumns(
+        {
+            "_rn": F.row_number().over(w),
+            "_n": F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
-    return df.where(F.col("_next").isNull() & (F.col("_n") >= 2)).select(
+    df = with_pct_changes(moving_averages(df.where(F.col("_rn") > F.col("_n") - keep)))
+    return df.where((F.col("_rn") == F.col("_n")) & (F.col("_n") >= 2)).select(
         "Stock_ID", "Date", *SERIES, *[f"{s}_delta_pct" for s in SERIES]
     )
 
