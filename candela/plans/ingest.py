@@ -188,7 +188,8 @@ def price_table_skip_symbol(
     request holding any stored key is dropped before the first round.
     """
     checkpoint_root(spark)
-    clean = clean_candidates(classified)
+    # Read three times below (eligibility, dates, final rows): validate once.
+    clean = clean_candidates(classified).checkpoint()
     order = F.struct("fetched_at", "fetch_id")
     per_request = clean.groupBy("Stock_ID", "fetch_id").agg(
         (F.sum("n_copies") == F.countDistinct("Date")).alias("eligible")
