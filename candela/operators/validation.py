@@ -140,19 +140,22 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
 def expand_copies(df: DataFrame, piece: int = COPY_PIECE) -> DataFrame:
     """Each row repeated ``n_copies`` times, without the count column.
 
-    A row is first cut into pieces of at most ``piece`` copies; the pieces
-    are spread over tasks by a hash of request, date and piece number, and
-    each task expands its own pieces.
+    Rows with at most ``piece`` copies expand where they are. A row with more
+    is first cut into pieces of at most ``piece`` copies; the pieces are
+    spread over tasks by a hash of request, date and piece number, and each
+    task expands its own pieces, so no task writes a hot row's copies alone.
     """
-    last_piece = ((F.col("n_copies") - F.lit(1)) / F.lit(piece)).cast("long")
-    pieces = df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece))).repartition(
-        "fetch_id", "Date", "_piece"
-    )
-    size = F.least(F.lit(piece).cast("long"), F.col("n_copies") - F.col("_piece") * F.lit(piece))
-    return (
-        pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
-        .drop("_piece", "_copy", "n_copies")
+    copies = F.col("n_copies")
+    small = df.where(copies <= piece).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+    last_piece = ((copies - F.lit(1)) / F.lit(piece)).cast("long")
+    pieces = (
+        df.where(copies > piece)
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+        .repartition("fetch_id", "Date", "_piece")
     )
+    size = F.least(F.lit(piece).cast("long"), copies - F.col("_piece") * F.lit(piece))
+    big = pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_piece")
+    return small.unionByName(big).drop("_copy", "n_copies")
 
 
 def classify_bars(raw: DataFrame, threshold: float = EXTREME_THRESHOLD) -> DataFrame:
