@@ -276,3 +276,33 @@ SELECT f.fetch_id, f.ticker, f.run_id, f.period, f.requested_at, f.status,
        coalesce(c.n_logic, 0) AS n_logic, coalesce(c.n_extreme, 0) AS n_extreme
 FROM fetches f LEFT JOIN counts c ON c.fetch_id = f.fetch_id"""
 )
+
+# The original conflict rule, walked batch by batch with a recursive query:
+# a batch (one fetch_id) is added when no two of its clean bars share a date
+# and none of its (Stock_ID, Date) keys is among those already added. The
+# walk is sequential over all batches, so it suits small test tables only.
+SKIP_SYMBOL_PRICE_TABLE_SQL = (
+    "WITH RECURSIVE "
+    + CLASSIFIED_BARS_CTE
+    + """, clean AS (
+  SELECT * FROM classified WHERE outcome = 'clean'
+), batches AS (
+  SELECT fetch_id, list(Stock_ID || '|' || CAST(Date AS VARCHAR)) AS keys,
+         count(*) = count(DISTINCT Date) AS eligible,
+         row_number() OVER (ORDER BY min(fetched_at), fetch_id) AS k
+  FROM clean GROUP BY fetch_id
+), walk(k, added_keys, added_ids) AS (
+  SELECT CAST(0 AS BIGINT), CAST([] AS VARCHAR[]), CAST([] AS BIGINT[])
+  UNION ALL
+  SELECT w.k + 1,
+         CASE WHEN b.eligible AND NOT list_has_any(w.added_keys, b.keys)
+              THEN list_concat(w.added_keys, b.keys) ELSE w.added_keys END,
+         CASE WHEN b.eligible AND NOT list_has_any(w.added_keys, b.keys)
+              THEN list_append(w.added_ids, b.fetch_id) ELSE w.added_ids END
+  FROM walk w JOIN batches b ON b.k = w.k + 1
+), accepted AS (
+  SELECT unnest(added_ids) AS fetch_id FROM walk WHERE k = (SELECT max(k) FROM walk)
+)
+SELECT Date, Stock_ID, Open, High, Low, Close, Volume, Type
+FROM clean WHERE fetch_id IN (SELECT fetch_id FROM accepted)"""
+)

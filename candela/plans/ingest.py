@@ -167,67 +167,69 @@ def price_table_skip_symbol(
 ) -> DataFrame:
     """The price table under the original conflict rule.
 
-    Requests apply in ``(fetched_at, fetch_id)`` order. A request adds all
-    its clean bars, or none if any of them hits a stored key or two of them
-    share a date. Whether a request is added depends on earlier decisions,
+    A batch is one ``fetch_id``; batches apply in ``(fetched_at, fetch_id)``
+    order (the earliest answer time in the batch). A batch adds all its clean
+    bars, or none if any of them hits a stored ``(Stock_ID, Date)`` or two of
+    them share a date. Whether a batch is added depends on earlier decisions,
     so the rule is resolved in rounds, each a few joins and aggregates:
 
-    * a pending request is *safe* when, on each of its dates, it is the
-      earliest pending request holding that date; no earlier pending request
-      can then block it, so it is added;
-    * pending requests that share a date with a newly added one are dropped,
+    * a pending batch is *safe* when, on each of its keys, it is the earliest
+      pending batch holding that key; no earlier pending batch can then block
+      it, so it is added;
+    * pending batches that share a key with a newly added one are dropped,
       because that one came first.
 
-    The earliest pending request of each stock is always safe, so every
-    round decides at least one request per stock that has any, and the
-    number of rounds is the largest number of requests one stock gets
-    added. No pairs of requests are formed: each date meets at most one
-    added request. Each round is checkpointed to cut the lineage.
+    The earliest pending batch is always safe, so every round adds at least
+    one, and in practice the number of rounds is the largest number of
+    requests one stock gets added. No pairs of batches are formed: each key
+    meets at most one added batch. Each round is checkpointed to cut the
+    lineage.
 
     With ``stored`` (``Stock_ID``, ``Date`` of rows already in the table), a
-    request holding any stored key is dropped before the first round.
+    batch holding any stored key is dropped before the first round.
     """
     checkpoint_root(spark)
-    # Read three times below (eligibility, dates, final rows): validate once.
+    # Read three times below (eligibility, keys, final rows): validate once.
     clean = clean_candidates(classified).checkpoint()
-    order = F.struct("fetched_at", "fetch_id")
-    per_request = clean.groupBy("Stock_ID", "fetch_id").agg(
-        (F.sum("n_copies") == F.countDistinct("Date")).alias("eligible")
+    batches = clean.groupBy("fetch_id").agg(
+        (F.sum("n_copies") == F.countDistinct("Date")).alias("eligible"),
+        F.min(F.struct("fetched_at", "fetch_id")).alias("ord"),
     )
-    eligible = per_request.where("eligible").select("Stock_ID", "fetch_id")
+    eligible = batches.where("eligible").select("fetch_id", "ord")
     if stored is not None:
         hits = clean.join(stored.select("Stock_ID", "Date"), ["Stock_ID", "Date"], "left_semi")
-        eligible = eligible.join(hits.select("Stock_ID", "fetch_id"), ["Stock_ID", "fetch_id"], "left_anti")
+        eligible = eligible.join(hits.select("fetch_id"), "fetch_id", "left_anti")
     pending = (
-        clean.join(eligible, ["Stock_ID", "fetch_id"], "left_semi")
-        .select("Stock_ID", "fetch_id", "Date", order.alias("ord"))
+        clean.select("fetch_id", "Stock_ID", "Date")
+        .distinct()
+        .join(eligible, "fetch_id")
         .checkpoint()
     )
     added_parts: list[DataFrame] = []
-    # A non-empty pending set always has a safe request, so every round adds.
+    # A non-empty pending set always has a safe batch, so every round adds.
     for _ in range(max_rounds if not pending.isEmpty() else 0):
-        first_on_date = pending.groupBy("Stock_ID", "Date").agg(F.min("ord").alias("first_ord"))
+        first_on_key = pending.groupBy("Stock_ID", "Date").agg(F.min("ord").alias("first_ord"))
         safe = (
-            pending.join(first_on_date, ["Stock_ID", "Date"])
-            .groupBy("Stock_ID", "fetch_id")
+            pending.join(first_on_key, ["Stock_ID", "Date"])
+            .groupBy("fetch_id")
             .agg(F.bool_and(F.col("ord") == F.col("first_ord")).alias("safe"))
             .where("safe")
-            .select("Stock_ID", "fetch_id")
+            .select("fetch_id")
             .checkpoint()
         )
         added_parts.append(safe)
-        added_dates = pending.join(safe, ["Stock_ID", "fetch_id"], "left_semi").select(
+        added_keys = pending.join(safe, "fetch_id", "left_semi").select(
             "Stock_ID", "Date", F.col("fetch_id").alias("added_id")
         )
         blocked = (
-            pending.join(added_dates, ["Stock_ID", "Date"])
+            pending.join(added_keys, ["Stock_ID", "Date"])
             .where(F.col("fetch_id") != F.col("added_id"))
-            .select("Stock_ID", "fetch_id")
+            .select("fetch_id")
             .distinct()
         )
         pending = (
-            pending.join(safe, ["Stock_ID", "fetch_id"], "left_anti")
-            .join(blocked, ["Stock_ID", "fetch_id"], "left_anti")
+            pending.join(safe, "fetch_id", "left_anti")
+            .join(blocked, "fetch_id", "left_anti")
             .checkpoint()
         )
         if pending.isEmpty():
@@ -237,40 +239,4 @@ def price_table_skip_symbol(
     added = added_parts[0]
     for part in added_parts[1:]:
         added = added.unionByName(part)
-    return clean.join(added, ["Stock_ID", "fetch_id"], "left_semi").select(PRICE_COLUMNS)
-
-
-def request_quality(classified: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One row per request: its metadata and how many of its bars got each outcome.
-
-    Counts are of landed rows, copies included. Requests without universe
-    bars are listed with zero counts, so failed downloads stay visible.
-    Outcomes are counted per request before the join, one row per request.
-    """
-    outcomes = {
-        "n_clean": OUTCOME_CLEAN,
-        "n_dropped": "dropped",
-        "n_missing": REASONS[0],
-        "n_logic": REASONS[1],
-        "n_extreme": REASONS[2],
-    }
-    counts = classified.groupBy("fetch_id").agg(
-        F.sum("n_copies").alias("n_rows"),
-        *[
-            F.sum(F.when(F.col("outcome") == value, F.col("n_copies")).otherwise(F.lit(0))).alias(name)
-            for name, value in outcomes.items()
-        ],
-    )
-    zero = F.lit(0).cast("bigint")
-    return fetches.select("fetch_id", "ticker", "run_id", "period", "requested_at", "status").join(
-        counts, "fetch_id", "left"
-    ).select(
-        "fetch_id",
-        "ticker",
-        "run_id",
-        "period",
-        "requested_at",
-        "status",
-        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ["n_rows", *outcomes]],
-    )
-
+    return clean.join(added, "fetch_id", "left_semi").select(PRICE_COLUMNS)

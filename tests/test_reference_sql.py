@@ -31,6 +31,7 @@ CASES = {
     "ingest_prices": (ing.ingest_prices, sqi.PRICE_TABLE_SQL),
     "ingest_failures": (ing.ingest_failures, sqi.INGEST_FAILURES_SQL),
     "upsert_prices": (ing.upsert_prices, sqi.UPSERT_PRICE_TABLE_SQL),
+    "ingest_skip_symbol": (ing.ingest_skip_symbol, sqi.SKIP_SYMBOL_PRICE_TABLE_SQL),
     "audit_summary": (ing.audit_summary, sqi.AUDIT_SUMMARY_SQL),
     "request_quality": (ing.request_quality, sqi.REQUEST_QUALITY_SQL),
     "append_prices": (tab.append_prices, sqi.APPENDED_PRICES_SQL),
