@@ -32,13 +32,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
-        present = set(df.columns)
-        return df.select(
-            [
-                (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in schema.fields
-            ]
-        )
+        found = {f.name: f.dataType for f in df.schema.fields}
+        tz = spark.conf.get("spark.sql.session.timeZone")
+        return df.select([_conform(f, found.get(f.name), tz).alias(f.name) for f in schema.fields])
     reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
     if fmt == "csv":
         return reader.option("header", "true").csv(path)
@@ -47,6 +43,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def _conform(field: T.StructField, found: T.DataType | None, tz: str) -> F.Column:
+    """The column cast to its declared type, NULL when the file lacks it.
+
+    A zone-less timestamp read as an instant (when the session does not infer
+    zone-less Parquet timestamps) keeps its wall clock: the instant is shown
+    in UTC, not in the session's time zone.
+    """
+    if found is None:
+        return F.lit(None).cast(field.dataType)
+    col = F.col(field.name)
+    if isinstance(field.dataType, T.TimestampNTZType) and isinstance(found, T.TimestampType):
+        return F.convert_timezone(F.lit(tz), F.lit("UTC"), col.cast("timestamp_ntz"))
+    return col.cast(field.dataType)
+
+
 def read_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The symbol registries of both markets."""
     return read_table(spark, path, LISTINGS_SCHEMA, fmt)

@@ -127,3 +127,19 @@ def test_many_copies_collapse_and_expand(spark):
     out = expand_copies(classified, piece=1000)
     assert out.count() == 10_001
     assert out.where(F.col("outcome") == REASON_EXTREME).count() == 10_000
+
+
+def test_zone_less_timestamps_keep_their_wall_clock(spark, sf01):
+    from candela.sources import read_raw_bars
+
+    path = f"{sf01}/raw_bars.parquet"
+    want = read_raw_bars(spark, path).agg(F.min("Date"), F.max("fetched_at")).collect()[0]
+    old_tz = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = read_raw_bars(spark, path).agg(F.min("Date"), F.max("fetched_at")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+        spark.conf.set("spark.sql.session.timeZone", old_tz)
+    assert got == want
