@@ -1,0 +1 @@
+"""DataFrame operators: universe, validation, series, features, labels, ranking and models."""
