@@ -240,3 +240,38 @@ def price_table_skip_symbol(
     for part in added_parts[1:]:
         added = added.unionByName(part)
     return clean.join(added, "fetch_id", "left_semi").select(PRICE_COLUMNS)
+
+
+def request_quality(classified: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row per request: its metadata and how many of its bars got each outcome.
+
+    Counts are of landed rows, copies included. Requests without universe
+    bars are listed with zero counts, so failed downloads stay visible.
+    Outcomes are counted per request before the join, one row per request.
+    """
+    outcomes = {
+        "n_clean": OUTCOME_CLEAN,
+        "n_dropped": "dropped",
+        "n_missing": REASONS[0],
+        "n_logic": REASONS[1],
+        "n_extreme": REASONS[2],
+    }
+    counts = classified.groupBy("fetch_id").agg(
+        F.sum("n_copies").alias("n_rows"),
+        *[
+            F.sum(F.when(F.col("outcome") == value, F.col("n_copies")).otherwise(F.lit(0))).alias(name)
+            for name, value in outcomes.items()
+        ],
+    )
+    zero = F.lit(0).cast("bigint")
+    return fetches.select("fetch_id", "ticker", "run_id", "period", "requested_at", "status").join(
+        counts, "fetch_id", "left"
+    ).select(
+        "fetch_id",
+        "ticker",
+        "run_id",
+        "period",
+        "requested_at",
+        "status",
+        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ["n_rows", *outcomes]],
+    )
