@@ -5,12 +5,13 @@ order, so no request can be judged when its first rows show up. Each
 micro-batch therefore:
 
 1. lands its universe rows under ``_landed/epoch=<id>/bucket=<b>``, where the
-   bucket is a hash of ``Stock_ID``; the folder is overwritten when a batch is
-   replayed after a restart, so landing is idempotent;
+   bucket is a hash of ``Stock_ID``, with an index of the buckets each
+   request reaches; both folders are overwritten when a batch is replayed
+   after a restart, so landing is idempotent;
 2. recomputes the price and audit rows of the buckets it touched from every
-   row landed so far for them, with the same set-based rules as the batch
-   ingest, and replaces just those buckets of the tables (dynamic partition
-   overwrite).
+   row landed so far for them, validating each of their requests whole, with
+   the same set-based rules as the batch ingest, and replaces just those
+   buckets of the tables (dynamic partition overwrite).
 
 A stock's rows all fall in one bucket, so after the last micro-batch every
 bucket holds exactly what the batch ingest computes for its stocks: an
@@ -42,29 +43,53 @@ def _bucket(buckets: int) -> F.Column:
 def ingest_micro_batch(
     spark: SparkSession, symbols: DataFrame, batch: DataFrame, epoch_id: int, location: str, buckets: int
 ) -> None:
-    """Land one micro-batch and refresh the table buckets it touched."""
+    """Land one micro-batch and refresh the table buckets it affects.
+
+    Besides the rows, each micro-batch lands a small index of which buckets
+    each request reaches. The buckets refreshed are all those reached by a
+    request that got new rows. A request is validated whole, so rows of the
+    refreshed buckets' requests that sit in other buckets are read too (only
+    the buckets the index names), and the result is kept for the refreshed
+    buckets' stocks only.
+    """
+    epoch = f"epoch={epoch_id:012d}"
     rows = restrict_to_universe(batch, symbols).withColumn("bucket", _bucket(buckets))
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/_landed/epoch={epoch_id:012d}")
-    # At most `buckets` values.
-    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-    if not touched:
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/_landed/{epoch}")
+    rows.select("fetch_id", "bucket").distinct().write.mode("overwrite").parquet(f"{location}/_index/{epoch}")
+    if rows.isEmpty():
         return
+    index = spark.read.parquet(f"{location}/_index")
+    # Buckets to refresh: every bucket a request with new rows reaches, since
+    # new rows can change how that request's earlier rows are judged.
+    # Both lists hold at most `buckets` values.
+    arrived = rows.select("fetch_id").distinct()
+    touched = [r.bucket for r in index.join(arrived, "fetch_id", "left_semi").select("bucket").distinct().collect()]
+    requests = index.where(F.col("bucket").isin(touched)).select("fetch_id").distinct()
+    reached = [r.bucket for r in index.join(requests, "fetch_id", "left_semi").select("bucket").distinct().collect()]
     landed = (
         spark.read.parquet(f"{location}/_landed")
-        .where(F.col("bucket").isin(touched))
+        .where(F.col("bucket").isin(reached))
+        .join(requests, "fetch_id", "left_semi")
         .select(*[F.col(f.name).cast(f.dataType) for f in RAW_BARS_SCHEMA.fields])
     )
     # Both tables read the same validated rows; keep them for the two writes.
     # A lost block is recomputed from the landed files.
-    classified = classify_bars(landed).persist()
+    classified = classify_bars(landed).where(_bucket(buckets).isin(touched)).persist()
     for name, table in (("prices", price_table(classified)), ("audit", audit_table(classified))):
+        table = table.withColumn("bucket", _bucket(buckets)).persist()
         (
-            table.withColumn("bucket", _bucket(buckets))
-            .write.mode("overwrite")
+            table.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(f"{location}/{name}")
         )
+        # A refreshed bucket left without rows (its last clean bar turned out
+        # to be a reject) is not replaced by the write above; empty it here.
+        present = {r.bucket for r in table.select("bucket").distinct().collect()}
+        for b in sorted(set(touched) - present):
+            empty = spark.createDataFrame([], table.drop("bucket").schema)
+            empty.write.mode("overwrite").parquet(f"{location}/{name}/bucket={b}")
+        table.unpersist()
     classified.unpersist()
 
 

@@ -93,3 +93,41 @@ def test_stream_in_split_batches_equals_batch_ingest(spark, scratch, sf01):
     assert _rows(read_stream_audit(spark, location).withColumn("Raw_Data", F.lit(None))) == _rows(
         audit_table(classified).withColumn("Raw_Data", F.lit(None))
     )
+
+
+def test_stream_validates_a_request_whole_across_buckets(spark, scratch):
+    import pyarrow as pa
+
+    from candela.schemas import LISTINGS_SCHEMA, RAW_BARS_SCHEMA
+    from candela.streaming.ingest import DEFAULT_BUCKETS
+
+    codes = [f"{i:04d}" for i in range(1000, 1100)]
+    probe = spark.createDataFrame([(c,) for c in codes], "Stock_ID string").select(
+        "Stock_ID", F.pmod(F.xxhash64("Stock_ID"), F.lit(DEFAULT_BUCKETS)).alias("b")
+    )
+    seen = {}
+    for r in probe.collect():
+        seen.setdefault(r.b, r.Stock_ID)
+    first, second = list(seen.values())[:2]
+    at = dt.datetime(2025, 3, 1)
+    # One request carrying bars of two stocks: the second stock's bar is an
+    # extreme move only when judged together with the first stock's bar.
+    rows = [
+        (1, first, "TW", dt.datetime(2025, 2, 3), 10.0, 10.0, 10.0, 10.0, 10.0, 5, at),
+        (1, second, "TW", dt.datetime(2025, 2, 4), 30.0, 30.0, 30.0, 30.0, 30.0, 5, at),
+    ]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    schema = pa.schema(
+        [("fetch_id", pa.int64()), ("Stock_ID", pa.string()), ("Type", pa.string()), ("Date", pa.timestamp("us")),
+         ("Open", pa.float64()), ("High", pa.float64()), ("Low", pa.float64()), ("Close", pa.float64()),
+         ("Adj_Close", pa.float64()), ("Volume", pa.int64()), ("fetched_at", pa.timestamp("us"))]
+    )
+    for i, row in enumerate(reversed(rows)):
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row))], schema), os.path.join(landing, f"raw_bars-{i}.parquet"))
+    listings = spark.createDataFrame([(c, "TW", "n", "stock", None, None) for c in (first, second)], LISTINGS_SCHEMA)
+    location = os.path.join(scratch, "tables")
+    start_ingest_stream(spark, listings, raw_bars_stream(spark, landing), location).awaitTermination()
+    classified = classify_bars(spark.createDataFrame(rows, RAW_BARS_SCHEMA))
+    assert _rows(read_stream_prices(spark, location)) == _rows(price_table(classified))
+    assert [r.Stock_ID for r in read_stream_audit(spark, location).collect()] == [second]
