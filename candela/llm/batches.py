@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from candela.session import new_location
+
 # Bytes of text worked on at once; bounds memory whatever the batch size.
 SLICE_BYTES = 8 << 20
 
@@ -40,3 +42,10 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared folder and read back, so that later steps don't repeat its work."""
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import language_id, piece_sampling
+from candela.llm import language_id, near_duplicates, piece_sampling
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,12 @@ def sample_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose two-word shingles agree to four fifths, and keep the first of each group."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), k=2, percent=80)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
