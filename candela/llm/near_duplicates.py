@@ -4,10 +4,12 @@ A document is the set of its word shingles. Each register of its sketch holds,
 on an exponential scale, the smallest of exponentially distributed hashes of
 the set. Registers of two sets merge by their larger value, and the more alike
 the sets are, the more registers agree. Documents that agree on a whole band of
-registers meet in a bucket. Within a bucket a few hubs are compared with all
-others: first by the likelihood of their registers, then by the sets
-themselves. What is still in separate components meets further hubs, twice as
-many each round, until all that share a bucket are joined or compared.
+registers meet in a bucket. All of a bucket are compared with its hub, the one
+that meets most others: first by the likelihood of their registers, then by the
+sets themselves. That joins most groups of copies with one comparison for each
+copy. Where a bucket still falls into separate components, the documents outside
+its largest one are looked up among the rest by their rarest shingles, which
+finds every link left without comparing all pairs.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from candela.llm.batches import SLICE_BYTES, add_columns, stored
 from candela.llm.components import components
 from candela.llm.key_filter import key_filter, passes
+from candela.llm.rarity import SLOTS, prefix, rarity_table
 from candela.llm.text import U64, byte_column, mix, shingle_hashes, slices, words
 
 BANDS, ROWS = 42, 6
@@ -122,6 +124,51 @@ def _likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return add_columns(joined, "likely double", compute).where(F.col("likely") >= threshold - MARGIN).select("a", "b")
 
 
+def _confirm(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` whose shingle sets share ``percent`` of their union."""
+    side = lambda end: full.select(F.col("id").alias(end), F.col("shingles").alias(f"s{end}"))
+    common = F.size(F.array_intersect("sa", "sb"))
+    similar = 100 * common >= percent * (F.size("sa") + F.size("sb") - common)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
+
+
+def _apart(buckets: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked although their bucket's hub left them in separate components."""
+    label = F.coalesce("component", "id").alias("component")
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+    labelled = buckets.join(sized, "id", "left").select("key", "id", label, F.coalesce("size", F.lit(1)).alias("size"))
+    split = labelled.groupBy("key").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    ).where("least <> most")
+    open_docs = labelled.join(split, "key").groupBy("id", "component").agg(
+        F.max(F.col("component") != F.col("main")).alias("probe")
+    )
+    sets = stored(full.join(open_docs, "id"), "open")
+    slot = F.col("shingle").bitwiseAND(SLOTS - 1).cast("int").alias("slot")
+    table = rarity_table(sets.select(F.explode("shingles").alias("shingle")).select(slot).groupBy("slot").agg(F.count("*").alias("n")))
+
+    def run(batches):
+        for batch in batches:
+            found = [prefix(table.value, np.array(x, np.int64).view(U64), percent) for x in batch.column("shingles").to_pylist()]
+            row = np.repeat(np.arange(batch.num_rows), [len(x) for x in found])
+            token = np.concatenate([np.zeros(0, U64), *found]).view(np.int64)
+            kept = [batch.column(c).take(pa.array(row)) for c in ("id", "component", "probe", "size")]
+            yield pa.RecordBatch.from_arrays([pa.array(token), *kept], names=["token", "id", "component", "probe", "size"])
+
+    tokens = stored(
+        sets.select("shingles", "id", "component", "probe", F.size("shingles").alias("size"))
+        .mapInArrow(run, "token bigint, id bigint, component bigint, probe boolean, size int"), "tokens",
+    )
+    probes = tokens.where("probe").select("token", *(F.col(c).alias(f"p_{c}") for c in ("id", "component", "size")))
+    near = (F.col("component") != F.col("p_component")) & (
+        100 * F.least("size", "p_size") >= percent * F.greatest("size", "p_size")
+    )
+    return tokens.join(probes, "token").where(near).select(
+        F.least("id", "p_id").alias("a"), F.greatest("id", "p_id").alias("b")
+    ).distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k: int = 2, percent: int = 80) -> DataFrame:
     """``(id, n_shingles, component)`` for every document; a component is named by its smallest id.
 
@@ -131,7 +178,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     without words, or null, has none and is linked with nothing. Keys are
     distinct integers. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     sketches = stored(_sketches(docs, k), "sketches")
     sets = stored(
@@ -140,10 +186,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
         "sets",
     )
     keys = _band_keys(sets)
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    rest = stored(keys.join(shared, "key"), "buckets")
+    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = stored(keys.join(shared, "key"), "buckets")
 
-    wanted = key_filter(rest.select(F.xxhash64("id").alias("place")).distinct(), "place")
+    wanted = key_filter(buckets.select(F.xxhash64("id").alias("place")).distinct(), "place")
 
     def shingles(batches):
         for batch in batches:
@@ -156,30 +202,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
                 )
 
     full = stored(docs.withColumn("place", F.xxhash64("id")).mapInArrow(shingles, "id bigint, shingles array<bigint>"), "shingles")
-    side = lambda end: full.select(F.col("id").alias(end), F.col("shingles").alias(f"s{end}"))
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    groups = spark.createDataFrame([], "id bigint, component bigint")
-    hubs = 1
-    while not rest.isEmpty():
-        labelled = rest.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(hubs)), "id"))
-        hub = stored(labelled.withColumn("rank", rank).where(F.col("rank") <= hubs).drop("rank"), "hubs")
-        pairs = (
-            labelled.join(hub.select("key", F.col("id").alias("hub"), F.col("component").alias("other")), "key")
-            .where("component <> other").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        )
-        common = F.size(F.array_intersect("sa", "sb"))
-        found = (
-            _likely(pairs, sets, percent / 100).join(side("a"), "a").join(side("b"), "b")
-            .where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
-        )
-        links = stored(links.unionByName(found), "links")
-        groups = stored(components(links), "groups")
-        rest = rest.join(hub.select("key", "id"), ["key", "id"], "left_anti")
-        labelled = rest.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        apart = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        rest = stored(rest.join(apart.select("key"), "key"), "buckets")
-        hubs *= 2
+    met = buckets.groupBy("id").agg(F.sum("members").alias("met"))
+    hub = buckets.join(met, "id").groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
+    pairs = buckets.join(hub, "key").where("id <> hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
+    )
+    links = stored(_confirm(_likely(pairs.distinct(), sets, percent / 100), full, percent), "links")
+    groups = stored(components(links), "groups")
+    more = _confirm(_apart(buckets, groups, full, percent), full, percent)
+    groups = stored(components(links.unionByName(more)), "groups")
     named = sets.join(groups, "id", "left").where("copies > 1 or component is not null").select(
         "name_a", "name_b", "n", F.coalesce("component", "id").alias("component")
     )
