@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import language_id, near_duplicates, piece_sampling
+from candela.llm import decontamination, language_id, line_dedup, near_duplicates, piece_sampling, token_file, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,29 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and the first word of the match."""
+    found = decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "first_word", "windows")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, each without the lines that an earlier line of the corpus matches."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, equal payloads once, and list the records read back from them."""
+    archives = warc.write_archives(_table(spark, folder, "pages"))
+    return warc.read_archives(archives, payload=False).select(
+        F.col("id").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), "refers_to",
+    )
+
+
+def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to binary files in key order, and sum up what is read back from them."""
+    found = token_file.read_tokens(token_file.write_tokens(_table(spark, folder, "documents")))
+    return found.withColumnRenamed("id", "doc_id")
