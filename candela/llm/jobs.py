@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import decontamination, language_id, line_dedup, near_duplicates, piece_sampling, token_file, warc
+from candela.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    ordinal_quality,
+    piece_sampling,
+    token_file,
+    vector_links,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +73,21 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to binary files in key order, and sum up what is read back from them."""
     found = token_file.read_tokens(token_file.write_tokens(_table(spark, folder, "documents")))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade every document as toxic (0), poor (1) or good (2), and keep those more likely good than not."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1)
+    model = ordinal_quality.train(docs, labels.select("doc_id", grade.alias("grade")))
+    found = ordinal_quality.grade(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link embeddings of the same label whose cosine is 0.93 or more, and keep the first of each group."""
+    found = vector_links.link_vectors(_table(spark, folder, "embeddings"), threshold=0.93)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )

@@ -7,9 +7,11 @@ table, so a join or an exact check has to follow. Its size never grows.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import arrow_udf
 
 BITS = 1 << 25
 
@@ -30,3 +32,17 @@ def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which 64-bit ``keys`` may be wanted."""
     place = (keys.view(np.uint64) & np.uint64(BITS - 1)).astype(np.int64)
     return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def may_be_in(keys: DataFrame, key: str, column: Column) -> Column:
+    """A condition that holds for every row whose ``column`` is in ``keys``, and for few others.
+
+    Put before a join, it keeps most rows without a partner from being moved.
+    """
+    table = key_filter(keys.select(F.xxhash64(key).alias("place")).distinct(), "place")
+
+    @arrow_udf("boolean")
+    def check(place: pa.Array) -> pa.Array:
+        return pa.array(passes(table.value, place.to_numpy()))
+
+    return check(F.xxhash64(column))

@@ -13,10 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import arrow_udf
 
 from candela.llm.batches import SLICE_BYTES, stored
-from candela.llm.key_filter import key_filter, passes
+from candela.llm.key_filter import key_filter, may_be_in, passes
 from candela.llm.rarity import SLOTS, rarity_table
 from candela.llm.text import U64, byte_column, mix, slices, words
 
@@ -176,15 +175,11 @@ def remove_repeated_lines(
     lines = stored(
         repeated_lines(docs, key, text, percent, least_words).groupBy("id").agg(F.collect_set("line").alias("_gone")), "removed"
     )
-    affected = key_filter(lines.select(F.xxhash64("id").alias("place")), "place")
-
-    @arrow_udf("boolean")
-    def maybe(place: pa.Array) -> pa.Array:
-        return pa.array(passes(affected.value, place.to_numpy()))
-
     # Only texts that may lose a line are moved to meet their list of lines.
     columns = [c for c in docs.columns if c.lower() != "lines_removed"]
-    checked = docs.select(*columns, F.col(key).cast("bigint").alias("_id")).withColumn("_maybe", maybe(F.xxhash64("_id")))
+    checked = docs.select(*columns, F.col(key).cast("bigint").alias("_id")).withColumn(
+        "_maybe", may_be_in(lines, "id", F.col("_id"))
+    )
     kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_gone", i))
     cut = checked.where("_maybe").join(lines.withColumnRenamed("id", "_id"), "_id", "left").withColumn(
         text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
