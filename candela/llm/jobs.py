@@ -12,6 +12,7 @@ from candela.llm import (
     near_duplicates,
     ordinal_quality,
     piece_sampling,
+    substring_dedup,
     token_file,
     vector_links,
     warc,
@@ -91,3 +92,9 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every 200-byte string that occurs more than once out of all documents, and sum up what is left."""
+    found = substring_dedup.remove_repeated_strings(_table(spark, folder, "documents"), length=200)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
