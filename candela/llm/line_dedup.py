@@ -152,9 +152,12 @@ def _matched_later(kinds: DataFrame, percent: int) -> DataFrame:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("tokens", "e_tokens"))
+        pairs = stored(pairs.select("at", "e_at").distinct(), "pairs")
+        ends = pairs.select("at").union(pairs.select("e_at")).distinct()
+        needed = tokens.where(may_be_in(ends, "at", F.col("at")))
         return (
-            pairs.select("at", "e_at").distinct().join(tokens, "at")
-            .join(tokens.select(F.col("at").alias("e_at"), F.col("tokens").alias("e_tokens")), "e_at")
+            pairs.join(needed, "at")
+            .join(needed.select(F.col("at").alias("e_at"), F.col("tokens").alias("e_tokens")), "e_at")
             .where(100 * common >= percent * (F.size("tokens") + F.size("e_tokens") - common)).select("at").distinct()
         )
 

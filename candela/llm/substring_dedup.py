@@ -27,7 +27,7 @@ from candela.llm.repeats import anchors
 from candela.llm.text import U64, byte_column, gather, mix, slices
 
 GRAM = 64
-_SHORT = U64(24)  # marks keep 40 bits: they only select
+_SHORT = U64(32)  # marks keep 32 bits: they only select
 
 
 class SuffixIndex:
@@ -46,9 +46,9 @@ class SuffixIndex:
                 for i, j in slices(offsets, SLICE_BYTES):
                     at = offsets[i : j + 1] - offsets[i]
                     for _, _, mark, _ in anchors(data[offsets[i] : offsets[j]], at, length, gram):
-                        yield pa.RecordBatch.from_arrays([pa.array((mark >> _SHORT).view(np.int64))], names=["mark"])
+                        yield pa.RecordBatch.from_arrays([pa.array((mark >> _SHORT).astype(np.int32))], names=["mark"])
 
-        return docs.select("text").mapInArrow(run, "mark bigint")
+        return docs.select("text").mapInArrow(run, "mark int")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch of texts; returns the marks that it shares with itself or with an earlier batch."""
@@ -76,7 +76,7 @@ def _place(ids: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array(_place_key(ids.to_numpy(), starts.to_numpy()))
 
 
-_RUNS = "mark bigint, whole bigint, n int, id bigint, start bigint"
+_RUNS = "mark int, whole bigint, n int, id bigint, start bigint"
 
 
 def _runs(texts: DataFrame, length: int, gram: int, wanted=None) -> DataFrame:
@@ -95,7 +95,7 @@ def _runs(texts: DataFrame, length: int, gram: int, wanted=None) -> DataFrame:
                         start, n, mark, whole = start[hit], n[hit], mark[hit], whole[hit]
                     row = np.searchsorted(at, start, "right") - 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(mark.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(n.astype(np.int32)),
+                        [pa.array(mark.astype(np.int32)), pa.array(whole.view(np.int64)), pa.array(n.astype(np.int32)),
                          pa.array(ids[i + row]), pa.array(begin[i + row] + start - at[row])],
                         names=["mark", "whole", "n", "id", "start"],
                     )

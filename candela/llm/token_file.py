@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
@@ -110,16 +111,19 @@ class WordEncoder:
     Words seen are remembered up to ``limit``; then the memory starts anew.
     """
 
-    def __init__(self, content: bytes, limit: int = 1_500_000):
+    def __init__(self, content: bytes, limit: int = 1_000_000):
         self.tokenizer, self.limit = Tokenizer.from_str(content.decode()), limit
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keys, self.ids, self.first = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self.place = np.zeros(0, np.int64)
 
     def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.concatenate([np.zeros(0, np.uint32), *(np.array(x, np.uint32) for x in found)]) if len(found) < 1000 else np.fromiter(
-            (i for x in found for i in x), np.uint32), np.array([len(x) for x in found], np.int64)
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(texts), 20_000):  # the library's own objects are large
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[k : k + 20_000], add_special_tokens=False)]
+            sizes.append(np.array([len(x) for x in found], np.int64))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         ids, sizes = self._library(texts)
