@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from candela.llm.batches import SLICE_BYTES, add_columns, vocabulary_file
+from candela.llm.batches import SMALL_SLICE_BYTES, add_columns, vocabulary_file
 from candela.llm.lattice import Lattice, load_pieces
 from candela.llm.text import U64, byte_column, slices
 from candela.session import new_location
@@ -86,7 +86,7 @@ def train(
                     data, offsets = byte_column(rows.column("text"))
                     seeds = rows.column("seed").to_numpy().view(U64) + U64(turn)
                     seen = np.zeros(len(pieces.pieces), np.int64)
-                    for i, j in slices(offsets, SLICE_BYTES):
+                    for i, j in slices(offsets, SMALL_SLICE_BYTES):
                         at = offsets[i : j + 1] - offsets[i]
                         lattice = Lattice(data[offsets[i] : offsets[j]], at, pieces)
                         _, share = lattice.forward(shared.value[:, k : k + 1])
@@ -120,7 +120,7 @@ def classify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         pieces = load_pieces(vocabulary)
         data, offsets = byte_column(batch.column(text))
         total = np.zeros((batch.num_rows, max(1, len(languages))))
-        for i, j in slices(offsets, SLICE_BYTES):
+        for i, j in slices(offsets, SMALL_SLICE_BYTES):
             at = offsets[i : j + 1] - offsets[i]
             lattice = Lattice(data[offsets[i] : offsets[j]], at, pieces)
             if len(lattice.unit_of):

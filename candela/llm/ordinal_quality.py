@@ -56,7 +56,7 @@ def _features(column: pa.Array):
         yield i, j, both % SLOTS, np.searchsorted(both, np.arange(j - i + 1) * SLOTS)
 
 
-def fit(slots: np.ndarray, first: np.ndarray, grades: np.ndarray, rounds: int = 200, penalty: float = 1e-5) -> OrdinalModel:
+def fit(slots: np.ndarray, first: np.ndarray, grades: np.ndarray, rounds: int = 200, penalty: float = 1e-3) -> OrdinalModel:
     """Maximise the penalised likelihood of the grades by adaptive gradient steps."""
     top = int(grades.max(initial=0))
     weights, size = np.zeros(SLOTS), np.diff(first)

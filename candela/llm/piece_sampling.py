@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.batches import SLICE_BYTES, add_columns, vocabulary_file
+from candela.llm.batches import SMALL_SLICE_BYTES, add_columns, vocabulary_file
 from candela.llm.lattice import Lattice, load_pieces
 from candela.llm.text import U64, byte_column, gather, slices
 
@@ -40,7 +40,7 @@ def encode(
         )
         seeds = batch.column("_seed").to_numpy().view(U64)
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for i, j in slices(offsets, SLICE_BYTES):
+        for i, j in slices(offsets, SMALL_SLICE_BYTES):
             at = offsets[i : j + 1] - offsets[i]
             lattice = Lattice(data[offsets[i] : offsets[j]], at, pieces)
             found, first = lattice.sample(lattice.forward(weights)[1], seeds[i:j], at)
@@ -61,17 +61,17 @@ def decode(docs: DataFrame, ids: str = "piece_ids", out: str = "decoded", vocabu
         table, at = load_pieces(vocabulary).flat
         column = batch.column(ids)
         parts = []
-        for i in range(0, max(1, batch.num_rows), 1000):
-            rows = column.slice(i, 1000)
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+        for i, j in slices(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), SMALL_SLICE_BYTES // 4):
+            rows, size = column.slice(i, j - i), sizes[i:j]
             flat = rows.flatten().to_numpy()
             data, offsets = gather(table, at[flat], at[flat + 1])
-            size = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
             bounds = offsets[np.concatenate([[0], np.cumsum(size)])]
             spelt = pa.Array.from_buffers(
                 pa.large_string(), len(rows), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
             )
             spelt = pc.utf8_replace_slice(spelt, 0, 1, "")
             parts.append(pc.if_else(rows.is_null(), None, spelt).cast(pa.string()))
-        return [pa.concat_arrays(parts)]
+        return [pa.concat_arrays(parts) if parts else pa.array([], pa.string())]
 
     return add_columns(docs, f"`{out}` string", compute)
