@@ -80,6 +80,11 @@ def _partition_factor(width: int):
     return factor
 
 
+# Singular values of the scaled inputs below this part of the largest come from
+# inputs that depend on one another.
+_DEPENDENT = 1e-12
+
+
 def fit_least_squares(df: DataFrame, inputs: Sequence[str], label: str) -> LinearFit:
     """Minimum-norm least squares of ``label`` on ``inputs`` with an intercept."""
     inputs = list(inputs)
@@ -109,12 +114,19 @@ def _solve(r: np.ndarray, inputs: list[str], n_rows: int) -> LinearFit:
     rxy = r[1 : p + 1, p + 1]
     # rxx' rxx is the centred Gram matrix, so the intercept is left out of the
     # norm that breaks ties between solutions of a rank-deficient system.
-    u, s, vt = np.linalg.svd(rxx, full_matrices=False)
-    tol = np.finfo(np.float64).eps * max(n_rows, p) * (s.max() if s.size else 0.0)
-    keep = s > tol
-    beta = vt[keep].T @ ((u[:, keep].T @ rxy) / s[keep])
+    # Dependence is judged on columns of unit length and doesn't change with
+    # the number of rows.
+    length = np.linalg.norm(rxx, axis=0)
+    length[length == 0] = 1.0
+    u, s, vt = np.linalg.svd(rxx / length)
+    rank = int((s > _DEPENDENT * (s.max() if s.size else 0.0)).sum())
+    beta = vt[:rank].T @ ((u[:, :rank].T @ rxy) / s[:rank]) / length
+    if rank < p:
+        # Take out what changes no fitted value; the shortest solution is left.
+        free, _ = np.linalg.qr((vt[rank:] / length).T)
+        beta -= free @ (free.T @ beta)
     intercept = (r1y - r1x @ beta) / r11
-    return LinearFit(tuple(inputs), float(intercept), tuple(float(b) for b in beta), n_rows, int(keep.sum()))
+    return LinearFit(tuple(inputs), float(intercept), tuple(float(b) for b in beta), n_rows, rank)
 
 
 def model_coefficients(spark: SparkSession, fit: LinearFit) -> DataFrame:

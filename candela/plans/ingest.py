@@ -163,7 +163,6 @@ def price_table_skip_symbol(
     spark: SparkSession,
     classified: DataFrame,
     stored: DataFrame | None = None,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """The price table under the original conflict rule.
 
@@ -207,7 +206,7 @@ def price_table_skip_symbol(
     )
     added_parts: list[DataFrame] = []
     # A non-empty pending set always has a safe batch, so every round adds.
-    for _ in range(max_rounds if not pending.isEmpty() else 0):
+    while not pending.isEmpty():
         first_on_key = pending.groupBy("Stock_ID", "Date").agg(F.min("ord").alias("first_ord"))
         safe = (
             pending.join(first_on_key, ["Stock_ID", "Date"])
@@ -232,8 +231,6 @@ def price_table_skip_symbol(
             .join(blocked, "fetch_id", "left_anti")
             .checkpoint()
         )
-        if pending.isEmpty():
-            break
     if not added_parts:
         return clean.select(PRICE_COLUMNS).limit(0)
     added = added_parts[0]

@@ -96,3 +96,16 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(9)
     ranks = sorted((r.k, r.rank) for r in global_rank(df, [F.col("k")]).collect())
     assert [r for _, r in ranks] == list(range(1, 1001))
+
+
+def test_repeated_rows_leave_the_fit_unchanged(spark):
+    """Inputs of very different sizes keep their rank however many rows there are."""
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((40, 4)) * [1e-3, 1.0, 1e4, 1e7]
+    y = x @ [2e3, -1.0, 3e-4, 1e-7] + rng.standard_normal(40)
+    names = ["a", "b", "c", "d"]
+    df = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], [*names, "y"])
+    many = df.crossJoin(spark.range(20_000).select()).repartition(8)
+    once, again = fit_least_squares(df, names, "y"), fit_least_squares(many, names, "y")
+    assert once.rank == again.rank == 4
+    assert np.allclose(once.coefficients, again.coefficients, rtol=1e-6)
