@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +17,14 @@ SLICE_BYTES = 8 << 20
 SMALL_SLICE_BYTES = 2 << 20
 
 
+def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES``, so that what is made from them stays small too."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def add_columns(
     df: DataFrame, new: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], drop: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -31,7 +39,7 @@ def add_columns(
     names = [f.name for f in (*kept, *fields)]
 
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *compute(batch)], names=names)
 
     return df.mapInArrow(run, T.StructType([*kept, *fields]))
