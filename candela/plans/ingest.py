@@ -19,6 +19,8 @@ rounds of joins (``price_table_skip_symbol``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,24 +57,25 @@ def clean_candidates(classified: DataFrame) -> DataFrame:
     )
 
 
-def first_clean_per_key(clean: DataFrame) -> DataFrame:
-    """For each ``(Stock_ID, Date)``, the clean copy of the earliest request."""
-    bar = F.struct(*[F.col(c) for c in PRICE_COLUMNS])
+def _one_per_key(clean: DataFrame, choose: Callable[[F.Column, F.Column], F.Column]) -> DataFrame:
+    """One bar for each ``(Stock_ID, Date)``. The keys stay plain grouping columns, so filters on them move below."""
+    keys = ["Stock_ID", "Date"]
+    bar = F.struct(*[F.col(c) for c in PRICE_COLUMNS if c not in keys])
     return (
-        clean.groupBy("Stock_ID", "Date")
-        .agg(F.min_by(bar, _apply_order()).alias("bar"))
-        .select("bar.*")
+        clean.groupBy(*keys)
+        .agg(choose(bar, _apply_order()).alias("bar"))
+        .select(*[F.col(c if c in keys else f"bar.{c}") for c in PRICE_COLUMNS])
     )
 
 
+def first_clean_per_key(clean: DataFrame) -> DataFrame:
+    """For each ``(Stock_ID, Date)``, the clean copy of the earliest request."""
+    return _one_per_key(clean, F.min_by)
+
+
 def latest_clean_per_key(clean: DataFrame) -> DataFrame:
     """For each ``(Stock_ID, Date)``, the clean copy of the latest request."""
-    bar = F.struct(*[F.col(c) for c in PRICE_COLUMNS])
-    return (
-        clean.groupBy("Stock_ID", "Date")
-        .agg(F.max_by(bar, _apply_order()).alias("bar"))
-        .select("bar.*")
-    )
+    return _one_per_key(clean, F.max_by)
 
 
 def price_table(classified: DataFrame) -> DataFrame:

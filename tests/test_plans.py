@@ -25,3 +25,9 @@ def test_ingest_needs_no_python(spark, sf01):
     plan = _plan(common.prices(spark, sf01))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema" in plan
+
+
+def test_date_filter_moves_below_the_price_shuffle(spark, sf01):
+    prices = common.prices(spark, sf01).where("Date >= DATE '2025-01-02'")
+    plan = prices._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [Stock_ID") < plan.index("2025-01-02")
