@@ -21,10 +21,10 @@ def key_filter(keys: DataFrame, key: str) -> Broadcast:
     place = F.col(key).bitwiseAND(BITS - 1)
     bits = (
         keys.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     )
     table = np.zeros(BITS >> 6, np.int64)
-    table[bits["word"]] = bits["bits"]
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
 

@@ -21,9 +21,9 @@ SLOTS = 1 << 20
 
 def rarity_table(counts: DataFrame) -> Broadcast:
     """Send the summed counts ``(slot, n)`` to all executors as one dense array."""
-    rows = counts.groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rows = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(SLOTS, np.int64)
-    table[rows["slot"]] = rows["n"]
+    table[rows["slot"].to_numpy()] = rows["n"].to_numpy()
     return counts.sparkSession.sparkContext.broadcast(table)
 
 
