@@ -3,7 +3,7 @@
 Requests are taken in ``fetched_at`` order, in chunks covering a fixed span
 of answer time (``chunk_days``). Each chunk is appended as one committed
 chunk of the store (``candela.sources.store``): data first, then the commit
-file listing its requests. A run skips requests that are already committed
+files listing its answers. A run skips answers that are already committed
 and carries on with the first chunk that is not. A chunk that was being
 written when the run stopped has no commit file; the next run writes it
 again into the same folders, which replaces whatever the stopped run left.
@@ -18,6 +18,7 @@ instead of validating all requests again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,55 +59,60 @@ def _name_chunks(spark: SparkSession, location: str, bucketed: DataFrame) -> lis
 def pending_chunks(
     spark: SparkSession, classified: DataFrame, location: str, chunk_days: int = 30
 ) -> tuple[DataFrame, list[PendingChunk]]:
-    """The not yet committed requests' bars, and their chunks in time order.
+    """The not yet committed answers' bars, and their chunks in time order.
 
     A chunk's name is its time bucket plus the number of chunks of that
     bucket already committed, so a chunk cut short keeps its name on the
     next run, while requests landing later in an old bucket get a new one.
     """
     store.create_tables(spark, location)
-    done = store.committed(spark, location).select("fetch_id")
-    todo = _bucketed(classified.join(done, "fetch_id", "left_anti"), chunk_days)
+    todo = _bucketed(store.not_committed(spark, location, classified), chunk_days)
     return todo, _name_chunks(spark, location, todo)
 
 
-def restartable_ingest(
+def ingest_chunks(
     spark: SparkSession,
     listings: DataFrame,
     raw: DataFrame,
     location: str,
     chunk_days: int = 30,
-    max_chunks: int | None = None,
     on_conflict: str = "skip_rows",
-) -> list[str]:
-    """Ingest pending requests chunk by chunk; return the chunks committed now.
+) -> Iterator[str]:
+    """Ingest pending answers chunk by chunk, giving each chunk's name once it is committed.
 
-    ``max_chunks`` bounds the work of one run, for example to fit a
-    maintenance window; the next run resumes where this one stopped. A run
-    first compares request ids with the commit files, so a run with nothing
-    pending reads only those ids.
+    A caller may stop after any chunk, for example when a maintenance window
+    ends; the next run resumes there. A run first compares the landed answers
+    with the commit files, so a run with nothing pending reads only those.
+    Requests are validated whole, also when some of their answers are stored.
     """
     store.create_tables(spark, location)
-    done = store.committed(spark, location).select("fetch_id")
     landed = restrict_to_universe(raw, universe(listings))
-    if landed.select("fetch_id").distinct().join(done, "fetch_id", "left_anti").isEmpty():
-        return []
-    classified = classify_bars(landed)
-    todo = _bucketed(classified.join(done, "fetch_id", "left_anti"), chunk_days)
+    if store.not_committed(spark, location, landed.select("fetch_id", "fetched_at").distinct()).isEmpty():
+        return
+    todo = _bucketed(store.not_committed(spark, location, classify_bars(landed)), chunk_days)
     staging = f"{location}/_staging/run-{uuid.uuid4().hex[:12]}"
-    todo.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    chunks = _name_chunks(spark, location, staged)
-    if max_chunks is not None:
-        chunks = chunks[:max_chunks]
-    written = []
-    for chunk in chunks:
-        batch = staged.where(F.col("_bucket") == chunk.bucket).drop("_bucket")
-        store.write_chunk_data(spark, location, batch, chunk.name, on_conflict)
-        store.commit_chunk(location, batch, chunk.name)
-        written.append(chunk.name)
-    _remove(spark, staging)
-    return written
+    try:
+        todo.write.partitionBy("_bucket").parquet(staging)
+        staged = spark.read.parquet(staging)
+        for chunk in _name_chunks(spark, location, staged):
+            batch = staged.where(F.col("_bucket") == chunk.bucket).drop("_bucket")
+            store.write_chunk_data(spark, location, batch, chunk.name, on_conflict)
+            store.commit_chunk(location, batch, chunk.name)
+            yield chunk.name
+    finally:
+        _remove(spark, staging)
+
+
+def restartable_ingest(
+    spark: SparkSession,
+    listings: DataFrame,
+    raw: DataFrame,
+    location: str,
+    chunk_days: int = 30,
+    on_conflict: str = "skip_rows",
+) -> list[str]:
+    """Ingest everything pending; return the names of the chunks committed now."""
+    return list(ingest_chunks(spark, listings, raw, location, chunk_days, on_conflict))
 
 
 def _remove(spark: SparkSession, path: str) -> None:

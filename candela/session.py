@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,14 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables and checkpoints of this package live below it, so every
-    executor can read them after a restart. Only when the setting is absent,
-    as in a local session, is a fresh folder created and registered.
+    executor can read them after a restart. A local session without the
+    setting gets a fresh folder; on a cluster its absence is an error, since
+    executors can't see a folder of the driver's machine.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="candela-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:

@@ -125,14 +125,18 @@ def read_stream_audit(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/audit").select(AUDIT_COLUMNS)
 
 
-def raw_bars_stream(spark: SparkSession, folder: str, pattern: str = "raw_bars*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Landed bar files of ``folder`` read as a stream, ``files_per_batch`` at a time."""
-    return (
-        spark.readStream.schema(RAW_BARS_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def raw_bars_stream(
+    spark: SparkSession, folder: str, pattern: str = "raw_bars*.parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Landed bars of ``folder`` read as a stream.
+
+    Each match of ``pattern`` is one file or a folder of part files. A
+    micro-batch takes all files that are new, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(RAW_BARS_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def ingest_stream_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from candela.operators.validation import classify_bars
 from candela.plans.ingest import audit_table, classify_universe_bars, price_table
-from candela.plans.restart import restartable_ingest
+from candela.plans.restart import ingest_chunks, restartable_ingest
+from candela.schemas import LISTINGS_SCHEMA
 from candela.sources import read_listings, read_raw_bars, store
 from candela.streaming.ingest import raw_bars_stream, read_stream_audit, read_stream_prices, start_ingest_stream
 from tests.conftest import raw_rows
@@ -64,8 +65,10 @@ def test_uncommitted_chunk_is_invisible_and_repaired(spark, scratch, sf01):
     listings = read_listings(spark, f"{sf01}/listings.parquet")
     raw = read_raw_bars(spark, f"{sf01}/raw_bars.parquet")
     classified = classify_universe_bars(listings, raw)
-    written = restartable_ingest(spark, listings, raw, scratch, chunk_days=60, max_chunks=1)
-    assert len(written) == 1
+    run = ingest_chunks(spark, listings, raw, scratch, chunk_days=60)
+    next(run)
+    run.close()
+    assert os.listdir(os.path.join(scratch, "_staging")) == []
     # A stopped run: data of every pending request written, commit missing.
     store.write_chunk_data(spark, scratch, classified, "t99999999-000")
     assert store.read_prices(spark, scratch).count() < price_table(classified).count()
@@ -75,6 +78,43 @@ def test_uncommitted_chunk_is_invisible_and_repaired(spark, scratch, sf01):
     assert _rows(store.read_audit(spark, scratch)) == _rows(audit_table(classified))
 
 
+def _two_answers(spark):
+    """One request, made up for the test, whose last bar is an extreme move and was answered a month later."""
+    at1, at2 = dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)
+    closes = [(1, 10.0, at1), (2, 11.0, at2), (3, 30.0, at2)]
+    return raw_rows(spark, [(1, "1001", "TW", _day(d), c, c, c, c, 1, at) for d, c, at in closes])
+
+
+def test_appends_between_two_answers_of_a_request(spark, scratch):
+    classified = classify_bars(_two_answers(spark))
+    early = F.col("fetched_at") < F.lit("2025-02-15").cast("timestamp_ntz")
+    store.append_batch(spark, scratch, classified.where(early), "a")
+    store.append_batch(spark, scratch, classified, "b")
+    assert _rows(store.read_prices(spark, scratch)) == _rows(price_table(classified))
+    assert _rows(store.read_audit(spark, scratch)) == _rows(audit_table(classified))
+
+
+def test_stop_between_two_answers_of_a_request(spark, scratch):
+    raw = _two_answers(spark)
+    listings = spark.createDataFrame([("1001", "TW", "n", "stock", None, None)], LISTINGS_SCHEMA)
+    run = ingest_chunks(spark, listings, raw, scratch, chunk_days=10)
+    next(run)
+    run.close()
+    assert store.read_prices(spark, scratch).count() == 1
+    assert len(restartable_ingest(spark, listings, raw, scratch, chunk_days=10)) == 1
+    classified = classify_bars(raw)
+    assert _rows(store.read_prices(spark, scratch)) == _rows(price_table(classified))
+    assert _rows(store.read_audit(spark, scratch)) == _rows(audit_table(classified))
+
+
+def test_stream_reads_a_table_of_part_files(spark, scratch):
+    raw = _two_answers(spark)
+    raw.repartition(3).write.parquet(f"{scratch}/landing/raw_bars.parquet")
+    listings = spark.createDataFrame([("1001", "TW", "n", "stock", None, None)], LISTINGS_SCHEMA)
+    start_ingest_stream(spark, listings, raw_bars_stream(spark, f"{scratch}/landing"), f"{scratch}/tables", buckets=4).awaitTermination()
+    assert _rows(read_stream_prices(spark, f"{scratch}/tables")) == _rows(price_table(classify_bars(raw)))
+
+
 def test_stream_in_split_batches_equals_batch_ingest(spark, scratch, sf01):
     # Split the landed table into files holding parts of requests, latest requests first.
     table = pq.read_table(f"{sf01}/raw_bars.parquet")
@@ -87,7 +127,7 @@ def test_stream_in_split_batches_equals_batch_ingest(spark, scratch, sf01):
     listings = read_listings(spark, f"{sf01}/listings.parquet")
     location = os.path.join(scratch, "tables")
     for _ in range(2):
-        start_ingest_stream(spark, listings, raw_bars_stream(spark, landing), location, buckets=8).awaitTermination()
+        start_ingest_stream(spark, listings, raw_bars_stream(spark, landing, files_per_batch=1), location, buckets=8).awaitTermination()
     classified = classify_universe_bars(listings, read_raw_bars(spark, f"{sf01}/raw_bars.parquet"))
     assert _rows(read_stream_prices(spark, location)) == _rows(price_table(classified))
     assert _rows(read_stream_audit(spark, location).withColumn("Raw_Data", F.lit(None))) == _rows(
@@ -98,7 +138,7 @@ def test_stream_in_split_batches_equals_batch_ingest(spark, scratch, sf01):
 def test_stream_validates_a_request_whole_across_buckets(spark, scratch):
     import pyarrow as pa
 
-    from candela.schemas import LISTINGS_SCHEMA, RAW_BARS_SCHEMA
+    from candela.schemas import RAW_BARS_SCHEMA
     from candela.streaming.ingest import DEFAULT_BUCKETS
 
     codes = [f"{i:04d}" for i in range(1000, 1100)]
@@ -127,7 +167,7 @@ def test_stream_validates_a_request_whole_across_buckets(spark, scratch):
         pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row))], schema), os.path.join(landing, f"raw_bars-{i}.parquet"))
     listings = spark.createDataFrame([(c, "TW", "n", "stock", None, None) for c in (first, second)], LISTINGS_SCHEMA)
     location = os.path.join(scratch, "tables")
-    start_ingest_stream(spark, listings, raw_bars_stream(spark, landing), location).awaitTermination()
+    start_ingest_stream(spark, listings, raw_bars_stream(spark, landing, files_per_batch=1), location).awaitTermination()
     classified = classify_bars(spark.createDataFrame(rows, RAW_BARS_SCHEMA))
     assert _rows(read_stream_prices(spark, location)) == _rows(price_table(classified))
     assert [r.Stock_ID for r in read_stream_audit(spark, location).collect()] == [second]
