@@ -8,8 +8,8 @@ registers meet in a bucket. All of a bucket are compared with its hub, the one
 that meets most others: first by the likelihood of their registers, then by the
 sets themselves. That joins most groups of copies with one comparison for each
 copy. Where a bucket still falls into separate components, the documents outside
-its largest one are looked up among the rest by their rarest shingles, which
-finds every link left without comparing all pairs.
+its largest one are looked up among those they could have met by their rarest
+shingles, which finds every link left without comparing all pairs.
 """
 
 from __future__ import annotations
@@ -132,8 +132,11 @@ def _confirm(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
 
 
-def _apart(buckets: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be linked although their bucket's hub left them in separate components."""
+def _apart(buckets: DataFrame, groups: DataFrame, regions: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked although their bucket's hub left them in separate components.
+
+    Documents of one bucket are always in the same region, so only those of one region are looked up together.
+    """
     label = F.coalesce("component", "id").alias("component")
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
     labelled = buckets.join(sized, "id", "left").select("key", "id", label, F.coalesce("size", F.lit(1)).alias("size"))
@@ -144,27 +147,37 @@ def _apart(buckets: DataFrame, groups: DataFrame, full: DataFrame, percent: int)
     open_docs = labelled.join(split, "key").groupBy("id", "component").agg(
         F.max(F.col("component") != F.col("main")).alias("probe")
     )
-    sets = stored(full.join(open_docs, "id"), "open")
+    region = regions.select("id", F.col("component").alias("region"))
+    sets = stored(full.join(open_docs, "id").join(region, "id"), "open")
     slot = F.col("shingle").bitwiseAND(SLOTS - 1).cast("int").alias("slot")
     table = rarity_table(sets.select(F.explode("shingles").alias("shingle")).select(slot).groupBy("slot").agg(F.count("*").alias("n")))
 
+    names = ["region", "id", "component", "probe", "size"]
+
     def run(batches):
         for batch in batches:
             found = [prefix(table.value, np.array(x, np.int64).view(U64), percent) for x in batch.column("shingles").to_pylist()]
             row = np.repeat(np.arange(batch.num_rows), [len(x) for x in found])
             token = np.concatenate([np.zeros(0, U64), *found]).view(np.int64)
-            kept = [batch.column(c).take(pa.array(row)) for c in ("id", "component", "probe", "size")]
-            yield pa.RecordBatch.from_arrays([pa.array(token), *kept], names=["token", "id", "component", "probe", "size"])
+            place = np.concatenate([np.zeros(0, np.int32), *(np.arange(len(x), dtype=np.int32) for x in found)])
+            kept = [batch.column(c).take(pa.array(row)) for c in names]
+            yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(place), *kept], names=["token", "place", *names])
 
     tokens = stored(
-        sets.select("shingles", "id", "component", "probe", F.size("shingles").alias("size"))
-        .mapInArrow(run, "token bigint, id bigint, component bigint, probe boolean, size int"), "tokens",
+        sets.withColumn("size", F.size("shingles")).select("shingles", *names)
+        .mapInArrow(run, "token bigint, place int, region bigint, id bigint, component bigint, probe boolean, size int"), "tokens",
+    )
+    probes = tokens.where("probe").select(
+        "region", "token", *(F.col(c).alias(f"p_{c}") for c in ("id", "component", "size", "place"))
     )
-    probes = tokens.where("probe").select("token", *(F.col(c).alias(f"p_{c}") for c in ("id", "component", "size")))
-    near = (F.col("component") != F.col("p_component")) & (
-        100 * F.least("size", "p_size") >= percent * F.greatest("size", "p_size")
+    # From the first shingle two sets share, no more than the shorter rest can be common.
+    rest = F.least(F.col("size") - F.col("place"), F.col("p_size") - F.col("p_place"))
+    near = (
+        (F.col("component") != F.col("p_component"))
+        & (100 * F.least("size", "p_size") >= percent * F.greatest("size", "p_size"))
+        & ((100 + percent) * rest.cast("bigint") >= percent * (F.col("size") + F.col("p_size")).cast("bigint"))
     )
-    return tokens.join(probes, "token").where(near).select(
+    return tokens.join(probes, ["region", "token"]).where(near).select(
         F.least("id", "p_id").alias("a"), F.greatest("id", "p_id").alias("b")
     ).distinct()
 
@@ -204,12 +217,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
     full = stored(docs.withColumn("place", F.xxhash64("id")).mapInArrow(shingles, "id bigint, shingles array<bigint>"), "shingles")
     met = buckets.groupBy("id").agg(F.sum("members").alias("met"))
     hub = buckets.join(met, "id").groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
-    pairs = buckets.join(hub, "key").where("id <> hub").select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
+    pairs = stored(
+        buckets.join(hub, "key").where("id <> hub")
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs",
     )
-    links = stored(_confirm(_likely(pairs.distinct(), sets, percent / 100), full, percent), "links")
+    links = stored(_confirm(_likely(pairs, sets, percent / 100), full, percent), "links")
     groups = stored(components(links), "groups")
-    more = _confirm(_apart(buckets, groups, full, percent), full, percent)
+    more = _confirm(_apart(buckets, groups, components(pairs), full, percent), full, percent)
     groups = stored(components(links.unionByName(more)), "groups")
     named = sets.join(groups, "id", "left").where("copies > 1 or component is not null").select(
         "name_a", "name_b", "n", F.coalesce("component", "id").alias("component")
