@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.batches import SLICE_BYTES, stored
+from candela.llm.batches import SLICE_BYTES, passing_tables, stored
 from candela.llm.key_filter import key_filter, may_be_in, passes
 from candela.llm.rarity import SLOTS, rarity_table
 from candela.llm.text import U64, byte_column, mix, slices, words
@@ -45,100 +46,141 @@ def _lines(column: pa.Array, least: int):
             yield i + row[keep], line[keep], bounds, hashes[chosen]
 
 
-def _tokens(bounds: np.ndarray, hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ranks(table: np.ndarray) -> np.ndarray:
+    """Steps of rarity from the words' counts, few enough for 8 bits."""
+    return np.minimum(np.log2(np.maximum(table, 1)) * 8, 255).astype(np.uint8)
+
+
+def _tokens(bounds: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words of each line from rare to common as 44-bit tokens, and where each line's tokens start."""
-    count = table[(hashes & U64(SLOTS - 1)).astype(np.int64)]
-    rank = np.minimum(np.log2(np.maximum(count, 1)) * 8, 255).astype(U64)
+    rank = ranks[(hashes & U64(SLOTS - 1)).astype(np.int64)].astype(U64)
     line = np.repeat(np.arange(len(bounds) - 1, dtype=U64), np.diff(bounds))
-    both = np.unique((line << U64(44)) | (rank << U64(36)) | (hashes >> U64(28)))
+    both = (line << U64(44)) | (rank << U64(36)) | (hashes >> U64(28))
+    both.sort()
+    both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
     first = np.append(np.searchsorted(both, np.arange(len(bounds) - 1, dtype=U64) << U64(44)), len(both))
     return both & U64((1 << 44) - 1), first
 
 
-def _prefix(first: np.ndarray, percent: int) -> np.ndarray:
-    """Which tokens belong to their line's prefix."""
-    size = np.diff(first)
-    place = np.arange(first[-1]) - np.repeat(first[:-1], size)
-    return place < np.repeat(size + (-size * percent // 100) + 1, size)
-
-
-def repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = 5
-) -> DataFrame:
-    """``(id, line)`` of every line that an earlier one matches; lines are ordered by key, then place, from 0.
+def _lists(tokens: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.ListArray:
+    """The ``size`` tokens from each place in ``first``."""
+    at = np.concatenate([[0], np.cumsum(size)])
+    chosen = tokens[np.arange(at[-1]) + np.repeat(first - at[:-1], size)]
+    return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(chosen.view(np.int64)))
 
-    Two lines match when their sets of words share at least ``percent`` of
-    their union. Lines of fewer than ``least_words`` words are too short to
-    tell repetition from chance and never match.
-    """
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
 
+def _rarity(texts: DataFrame, least: int) -> Broadcast:
     def count(batches):
         seen = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for _, _, _, hashes in _lines(batch.column("text"), least_words):
+            for _, _, _, hashes in _lines(batch.column("text"), least):
                 seen += np.bincount((hashes & U64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
         slot = np.flatnonzero(seen)
         for k in range(0, len(slot), 100_000):
             part = slot[k : k + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part])], names=["slot", "n"])
 
-    rarity = rarity_table(texts.select("text").mapInArrow(count, "slot int, n bigint"))
+    return rarity_table(texts.select("text").mapInArrow(count, "slot int, n bigint"))
 
-    def prefixes(batches):
-        for batch in batches:
-            for _, _, bounds, hashes in _lines(batch.column("text"), least_words):
-                tokens, first = _tokens(bounds, hashes, rarity.value)
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[_prefix(first, percent)].view(np.int64))], names=["token"])
 
-    met = texts.select("text").mapInArrow(prefixes, "token bigint").groupBy("token").agg(F.count("*").alias("n"))
-    shared = key_filter(met.where("n > 1"), "token")
+def _outlines(texts: DataFrame, rarity: Broadcast, least: int, percent: int) -> DataFrame:
+    """Of every line its place, two values that name its set of words, the set's size and its prefix."""
 
-    def candidates(batches):
+    def run(batches):
+        ranks = _ranks(rarity.value)
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            for row, line, bounds, hashes in _lines(batch.column("text"), least_words):
-                tokens, first = _tokens(bounds, hashes, rarity.value)
-                hit = np.logical_or.reduceat(_prefix(first, percent) & passes(shared.value, tokens), first[:-1]) if len(row) else []
-                keep = np.flatnonzero(hit)
-                parity = np.bitwise_xor.reduceat(U64(1) << (tokens & U64(63)), first[:-1])[keep] if len(keep) else tokens[:0]
-                name = [np.add.reduceat(mix(tokens + U64(k)), first[:-1])[keep].view(np.int64) if len(keep) else [] for k in (1, 2)]
-                size = np.diff(first)[keep]
-                at = np.concatenate([[0], np.cumsum(size)])
-                chosen = tokens[np.arange(at[-1]) + np.repeat(first[keep] - at[:-1], size)].view(np.int64)
+            for row, line, bounds, hashes in _lines(batch.column("text"), least):
+                if not len(row):
+                    continue
+                tokens, first = _tokens(bounds, hashes, ranks)
+                size = np.diff(first)
+                name = np.add.reduceat(mix(tokens), first[:-1])
+                parity = np.bitwise_xor.reduceat(U64(1) << (tokens & U64(63)), first[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row[keep]]), pa.array(line[keep].astype(np.int32)), *(pa.array(n, pa.int64()) for n in name),
-                     pa.array(parity.view(np.int64)), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(chosen))],
-                    names=["id", "line", "name_a", "name_b", "parity", "tokens"],
+                    [pa.array(ids[row]), pa.array(line.astype(np.int32)), pa.array(name.view(np.int64)), pa.array(parity.view(np.int64)),
+                     pa.array(size.astype(np.int32)), _lists(tokens, first[:-1], size + (-size * percent // 100) + 1)],
+                    names=["id", "line", "name", "parity", "size", "prefix"],
                 )
 
-    seen = stored(
-        texts.mapInArrow(candidates, "id bigint, line int, name_a bigint, name_b bigint, parity bigint, tokens array<bigint>"),
-        "lines",
-    )
-    kinds = stored(
-        seen.groupBy("name_a", "name_b").agg(
-            F.min(F.struct("id", "line")).alias("at"), F.any_value("parity").alias("parity"), F.any_value("tokens").alias("tokens")
-        ), "kinds",
-    )
-    later = _matched_later(kinds, percent)
-    gone = kinds.join(later, "at", "left").select("name_a", "name_b", "at", F.coalesce("matched", F.lit(False)).alias("matched"))
-    repeated = F.col("matched") | (F.struct("id", "line") != F.col("at"))
-    return seen.join(gone, ["name_a", "name_b"]).where(repeated).select("id", "line")
+    return texts.mapInArrow(run, "id bigint, line int, name bigint, parity bigint, size int, prefix array<bigint>")
+
+
+_STEP = 40503  # sets the keys of a text's lines apart
 
 
-def _matched_later(kinds: DataFrame, percent: int) -> DataFrame:
-    """``(at, matched)`` of the line sets that match an earlier one.
+def _sets(texts: DataFrame, rarity: Broadcast, least: int, wanted: DataFrame) -> DataFrame:
+    """``(at, tokens)`` for at least the lines ``at`` of ``wanted``; texts without such lines are not split."""
+    text_key = F.xxhash64("at.id")
+    line_key = text_key.bitwiseXOR(F.col("at.line").cast("bigint") * _STEP)
+    table = key_filter(wanted.select(F.explode(F.array(text_key, line_key)).alias("key")).distinct(), "key")
+
+    def run(batches):
+        ranks = _ranks(rarity.value)
+        for batch in batches:
+            batch = batch.filter(pa.array(passes(table.value, batch.column("key").to_numpy())))
+            ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
+            for row, line, bounds, hashes in _lines(batch.column("text"), least):
+                tokens, first = _tokens(bounds, hashes, ranks)
+                keep = np.flatnonzero(passes(table.value, keys[row] ^ (line * _STEP)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row[keep]]), pa.array(line[keep].astype(np.int32)), _lists(tokens, first[keep], np.diff(first)[keep])],
+                    names=["id", "line", "tokens"],
+                )
+
+    found = texts.withColumn("key", F.xxhash64("id")).mapInArrow(run, "id bigint, line int, tokens array<bigint>")
+    return found.select(F.struct("id", "line").alias("at"), "tokens")
+
+
+def repeated_lines(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = 5
+) -> DataFrame:
+    """``(id, line)`` of every line that an earlier one matches; lines are ordered by key, then place, from 0.
+
+    Two lines match when their sets of words share at least ``percent`` of
+    their union. Lines of fewer than ``least_words`` words are too short to
+    tell repetition from chance and never match.
 
     Every set is compared with the earliest that shares a prefix word; that
     settles groups of near copies. Only sets left over meet all earlier ones.
     """
-    size = F.size("tokens")
-    prefix = F.expr(f"slice(tokens, 1, size(tokens) - CAST(ceil(size(tokens) * {percent} / 100) AS INT) + 1)")
-    places = stored(
-        kinds.select("at", "parity", size.alias("size"), F.posexplode(prefix).alias("place", "token")), "places"
-    )
-    early = lambda df: df.select("token", *(F.col(c).alias(f"e_{c}") for c in ("at", "parity", "size", "place")))
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
+    rarity = _rarity(texts, least_words)
+    with passing_tables(docs.sparkSession) as keep:
+        seen = keep(_outlines(texts, rarity, least_words, percent), "lines")
+        kinds = keep(
+            seen.groupBy("name", "parity").agg(
+                F.min(F.struct("id", "line")).alias("at"), F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix")
+            ), "kinds",
+        )
+
+        def confirmed(pairs: DataFrame) -> DataFrame:
+            pairs = keep(pairs.select("at", "e_at").distinct(), "pairs")
+            sets = keep(_sets(texts, rarity, least_words, pairs.select("at").union(pairs.select("e_at"))), "sets")
+            common = F.size(F.array_intersect("tokens", "e_tokens"))
+            return keep(
+                pairs.join(sets, "at").join(sets.select(F.col("at").alias("e_at"), F.col("tokens").alias("e_tokens")), "e_at")
+                .where(100 * common >= percent * (F.size("tokens") + F.size("e_tokens") - common)).select("at").distinct(),
+                "matched",
+            )
+
+        places = _places(kinds)
+        first = places.groupBy("token").agg(F.min(F.struct("at", "parity", "size", "place")).alias("f"), F.count("*").alias("n"))
+        settled = confirmed(_possible(places, first.where("n > 1").select("token", "f.*"), percent))
+        rest = _places(kinds.join(settled, "at", "left_anti"))
+        matched = settled.union(confirmed(_possible(rest, places, percent))).withColumn("matched", F.lit(True))
+        gone = kinds.join(matched, "at", "left").select("name", "parity", "at", F.coalesce("matched", F.lit(False)).alias("matched"))
+        repeated = F.col("matched") | (F.struct("id", "line") != F.col("at"))
+        return stored(seen.join(gone, ["name", "parity"]).where(repeated).select("id", "line"), "repeated")
+
+
+def _places(kinds: DataFrame) -> DataFrame:
+    """One row for each prefix word of each set, with its place among the set's words."""
+    return kinds.select("at", "parity", "size", F.posexplode("prefix").alias("place", "token"))
+
+
+def _possible(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(at, e_at)`` that share a prefix word and that sizes, places and parities don't rule out."""
     # Sets of sizes a and b match if they share need = percent (a + b) / (100 + percent) words.
     need = percent * (F.col("size") + F.col("e_size")) / (100 + percent)
     # Counted from the first word they share, no more than the shorter rest can be common.
@@ -148,23 +190,8 @@ def _matched_later(kinds: DataFrame, percent: int) -> DataFrame:
         (F.col("e_at") < F.col("at")) & (100 * F.least("size", "e_size") >= percent * F.greatest("size", "e_size"))
         & (rest_size >= need - 1e-6) & (apart <= F.col("size") + F.col("e_size") - 2 * need + 1e-6)
     )
-    tokens = kinds.select("at", "tokens")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("tokens", "e_tokens"))
-        pairs = stored(pairs.select("at", "e_at").distinct(), "pairs")
-        ends = pairs.select("at").union(pairs.select("e_at")).distinct()
-        needed = tokens.where(may_be_in(ends, "at", F.col("at")))
-        return (
-            pairs.join(needed, "at")
-            .join(needed.select(F.col("at").alias("e_at"), F.col("tokens").alias("e_tokens")), "e_at")
-            .where(100 * common >= percent * (F.size("tokens") + F.size("e_tokens") - common)).select("at").distinct()
-        )
-
-    first = places.groupBy("token").agg(F.min(F.struct("at", "parity", "size", "place")).alias("f")).select("token", "f.*")
-    settled = stored(confirmed(places.join(early(first), "token").where(possible)), "settled")
-    rest = places.join(settled, "at", "left_anti")
-    return settled.union(confirmed(rest.join(early(places), "token").where(possible))).withColumn("matched", F.lit(True))
+    earlier = earlier.select("token", *(F.col(c).alias(f"e_{c}") for c in ("at", "parity", "size", "place")))
+    return later.join(earlier, "token").where(possible)
 
 
 def remove_repeated_lines(
