@@ -58,15 +58,20 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """``df`` read back from ``path``. The shuffle files of the write are freed at once; nothing reads them again."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES, None)
-    conf.set(_FREE_SHUFFLES, "true")
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action inside the block as soon as it ends, for results that are kept elsewhere."""
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
-        conf.unset(_FREE_SHUFFLES) if before is None else conf.set(_FREE_SHUFFLES, before)
+        spark.conf.unset(_FREE_SHUFFLES) if before is None else spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with freed_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
+from candela.llm.batches import freed_shuffles
+
 BITS = 1 << 25
 
 
 def key_filter(keys: DataFrame, key: str) -> Broadcast:
     """The filter of a column of well-mixed 64-bit keys, sent to all executors."""
     place = F.col(key).bitwiseAND(BITS - 1)
-    bits = (
-        keys.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    )
+    words = keys.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))").alias("bit"))
+    with freed_shuffles(keys.sparkSession):
+        bits = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(BITS >> 6, np.int64)
     table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(table.view(np.uint8))

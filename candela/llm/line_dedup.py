@@ -141,8 +141,9 @@ def repeated_lines(
     their union. Lines of fewer than ``least_words`` words are too short to
     tell repetition from chance and never match.
 
-    Every set is compared with the earliest that shares a prefix word; that
-    settles groups of near copies. Only sets left over meet all earlier ones.
+    Every set is first compared with the earliest that shares one of its rarest
+    words; that settles groups of near copies. Of the other pairs, only those
+    are compared whose later set is still open.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     rarity = _rarity(texts, least_words)
@@ -155,43 +156,56 @@ def repeated_lines(
         )
 
         def confirmed(pairs: DataFrame) -> DataFrame:
-            pairs = keep(pairs.select("at", "e_at").distinct(), "pairs")
-            sets = keep(_sets(texts, rarity, least_words, pairs.select("at").union(pairs.select("e_at"))), "sets")
-            common = F.size(F.array_intersect("tokens", "e_tokens"))
-            return keep(
-                pairs.join(sets, "at").join(sets.select(F.col("at").alias("e_at"), F.col("tokens").alias("e_tokens")), "e_at")
-                .where(100 * common >= percent * (F.size("tokens") + F.size("e_tokens") - common)).select("at").distinct(),
-                "matched",
-            )
-
-        places = _places(kinds)
-        first = places.groupBy("token").agg(F.min(F.struct("at", "parity", "size", "place")).alias("f"), F.count("*").alias("n"))
-        settled = confirmed(_possible(places, first.where("n > 1").select("token", "f.*"), percent))
-        rest = _places(kinds.join(settled, "at", "left_anti"))
-        matched = settled.union(confirmed(_possible(rest, places, percent))).withColumn("matched", F.lit(True))
+            with passing_tables(docs.sparkSession) as keep_pairs:
+                pairs = keep_pairs(pairs.select("late", "early").distinct(), "pairs")
+                ends = pairs.select(F.col("late").alias("at")).union(pairs.select("early"))
+                sets = keep_pairs(_sets(texts, rarity, least_words, ends), "sets")
+                one = lambda end: sets.select(F.col("at").alias(end), F.col("tokens").alias(f"{end}_set"))
+                common = F.size(F.array_intersect("late_set", "early_set"))
+                similar = 100 * common >= percent * (F.size("late_set") + F.size("early_set") - common)
+                found = pairs.join(one("late"), "late").join(one("early"), "early").where(similar)
+                return keep(found.select(F.col("late").alias("at"), F.lit(True).alias("matched")).distinct(), "matched")
+
+        places = _places(kinds.withColumn("settled", F.lit(False)), percent)
+        rarest = places.where("rarest")
+        first = rarest.groupBy("token").agg(F.min(F.struct("at", "parity", "size", "place", "settled")).alias("f"), F.count("*").alias("n"))
+        settled = confirmed(_possible(rarest, first.where("n > 1").select("token", "f.*"), percent))
+        marked = keep(kinds.join(settled, "at", "left").withColumn("settled", F.col("matched").isNotNull()).drop("matched"), "marked")
+        places = _places(marked, percent)
+        smaller = F.col("size") <= F.col("e_size")
+        matched = settled.union(confirmed(_possible(places.where("rarest"), places, percent).where(smaller)))
         gone = kinds.join(matched, "at", "left").select("name", "parity", "at", F.coalesce("matched", F.lit(False)).alias("matched"))
         repeated = F.col("matched") | (F.struct("id", "line") != F.col("at"))
         return stored(seen.join(gone, ["name", "parity"]).where(repeated).select("id", "line"), "repeated")
 
 
-def _places(kinds: DataFrame) -> DataFrame:
-    """One row for each prefix word of each set, with its place among the set's words."""
-    return kinds.select("at", "parity", "size", F.posexplode("prefix").alias("place", "token"))
+def _places(kinds: DataFrame, percent: int) -> DataFrame:
+    """One row for each prefix word of each set, with its place among the set's words.
 
+    The ``rarest`` ones are the shorter prefix that is enough to meet a set of at least the same size.
+    """
+    left = (F.col("size") - F.col("place")).cast("bigint")
+    return kinds.select("at", "parity", "size", "settled", F.posexplode("prefix").alias("place", "token")).withColumn(
+        "rarest", 2 * percent * F.col("size").cast("bigint") <= (100 + percent) * left
+    )
 
-def _possible(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(at, e_at)`` that share a prefix word and that sizes, places and parities don't rule out."""
+
+def _possible(one: DataFrame, other: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a prefix word, with the later set open, and that sizes, places and parities don't rule out."""
     # Sets of sizes a and b match if they share need = percent (a + b) / (100 + percent) words.
     need = percent * (F.col("size") + F.col("e_size")) / (100 + percent)
     # Counted from the first word they share, no more than the shorter rest can be common.
     rest_size = F.least(F.col("size") - F.col("place"), F.col("e_size") - F.col("e_place"))
     apart = F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity")))
     possible = (
-        (F.col("e_at") < F.col("at")) & (100 * F.least("size", "e_size") >= percent * F.greatest("size", "e_size"))
+        (F.col("at") != F.col("e_at")) & ~F.when(F.col("at") > F.col("e_at"), F.col("settled")).otherwise(F.col("e_settled"))
+        & (100 * F.least("size", "e_size") >= percent * F.greatest("size", "e_size"))
         & (rest_size >= need - 1e-6) & (apart <= F.col("size") + F.col("e_size") - 2 * need + 1e-6)
     )
-    earlier = earlier.select("token", *(F.col(c).alias(f"e_{c}") for c in ("at", "parity", "size", "place")))
-    return later.join(earlier, "token").where(possible)
+    other = other.select("token", *(F.col(c).alias(f"e_{c}") for c in ("at", "parity", "size", "place", "settled")))
+    return one.join(other, "token").where(possible).withColumns(
+        {"late": F.greatest("at", "e_at"), "early": F.least("at", "e_at")}
+    )
 
 
 def remove_repeated_lines(
