@@ -21,6 +21,7 @@ from candela.llm.rarity import SLOTS, rarity_table
 from candela.llm.text import U64, byte_column, mix, slices, words
 
 _LINES = 1 << 20
+_SHORT = 64
 
 
 def _lines(column: pa.Array, least: int):
@@ -69,6 +70,22 @@ def _lists(tokens: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(chosen.view(np.int64)))
 
 
+def _shapes(tokens: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each line with more than ``_SHORT`` words, the parities of its tokens in 1,024 classes; null for others.
+
+    Where the 64 parities of long lines all look alike, these still differ.
+    """
+    size = np.diff(first)
+    long = size > _SHORT
+    line = np.repeat(np.cumsum(long) - 1, size)
+    inside = np.repeat(long, size)
+    chosen = tokens[inside]
+    shape = np.zeros(np.count_nonzero(long) * 16, np.uint64)
+    np.bitwise_xor.at(shape, line[inside] * 16 + ((chosen >> U64(6)) & U64(15)).astype(np.int64), U64(1) << (chosen & U64(63)))
+    at = np.concatenate([[0], np.cumsum(long * 16)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(at), pa.array(shape.view(np.int64)), mask=pa.array(~long))
+
+
 def _rarity(texts: DataFrame, least: int) -> Broadcast:
     def count(batches):
         seen = np.zeros(SLOTS, np.int64)
@@ -84,7 +101,7 @@ def _rarity(texts: DataFrame, least: int) -> Broadcast:
 
 
 def _outlines(texts: DataFrame, rarity: Broadcast, least: int, percent: int) -> DataFrame:
-    """Of every line its place, two values that name its set of words, the set's size and its prefix."""
+    """Of every line its place, two values that name its set of words, the set's size, its prefix and its shape."""
 
     def run(batches):
         ranks = _ranks(rarity.value)
@@ -99,11 +116,13 @@ def _outlines(texts: DataFrame, rarity: Broadcast, least: int, percent: int) ->
                 parity = np.bitwise_xor.reduceat(U64(1) << (tokens & U64(63)), first[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[row]), pa.array(line.astype(np.int32)), pa.array(name.view(np.int64)), pa.array(parity.view(np.int64)),
-                     pa.array(size.astype(np.int32)), _lists(tokens, first[:-1], size + (-size * percent // 100) + 1)],
-                    names=["id", "line", "name", "parity", "size", "prefix"],
+                     pa.array(size.astype(np.int32)), _lists(tokens, first[:-1], size + (-size * percent // 100) + 1),
+                     _shapes(tokens, first)],
+                    names=["id", "line", "name", "parity", "size", "prefix", "shape"],
                 )
 
-    return texts.mapInArrow(run, "id bigint, line int, name bigint, parity bigint, size int, prefix array<bigint>")
+    schema = "id bigint, line int, name bigint, parity bigint, size int, prefix array<bigint>, shape array<bigint>"
+    return texts.mapInArrow(run, schema)
 
 
 _STEP = 40503  # sets the keys of a text's lines apart
@@ -151,13 +170,13 @@ def repeated_lines(
         seen = keep(_outlines(texts, rarity, least_words, percent), "lines")
         kinds = keep(
             seen.groupBy("name", "parity").agg(
-                F.min(F.struct("id", "line")).alias("at"), F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix")
+                F.min(F.struct("id", "line")).alias("at"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "shape"))
             ), "kinds",
         )
 
         def confirmed(pairs: DataFrame) -> DataFrame:
             with passing_tables(docs.sparkSession) as keep_pairs:
-                pairs = keep_pairs(pairs.select("late", "early").distinct(), "pairs")
+                pairs = keep_pairs(_alike(pairs.select("late", "early", "most_apart").distinct(), kinds), "pairs")
                 ends = pairs.select(F.col("late").alias("at")).union(pairs.select("early"))
                 sets = keep_pairs(_sets(texts, rarity, least_words, ends), "sets")
                 one = lambda end: sets.select(F.col("at").alias(end), F.col("tokens").alias(f"{end}_set"))
@@ -170,7 +189,7 @@ def repeated_lines(
         rarest = places.where("rarest")
         first = rarest.groupBy("token").agg(F.min(F.struct("at", "parity", "size", "place", "settled")).alias("f"), F.count("*").alias("n"))
         settled = confirmed(_possible(rarest, first.where("n > 1").select("token", "f.*"), percent))
-        marked = keep(kinds.join(settled, "at", "left").withColumn("settled", F.col("matched").isNotNull()).drop("matched"), "marked")
+        marked = keep(kinds.join(settled, "at", "left").withColumn("settled", F.col("matched").isNotNull()).drop("matched", "shape"), "marked")
         places = _places(marked, percent)
         smaller = F.col("size") <= F.col("e_size")
         matched = settled.union(confirmed(_possible(places.where("rarest"), places, percent).where(smaller)))
@@ -204,8 +223,22 @@ def _possible(one: DataFrame, other: DataFrame, percent: int) -> DataFrame:
     )
     other = other.select("token", *(F.col(c).alias(f"e_{c}") for c in ("at", "parity", "size", "place", "settled")))
     return one.join(other, "token").where(possible).withColumns(
-        {"late": F.greatest("at", "e_at"), "early": F.least("at", "e_at")}
+        {
+            "late": F.greatest("at", "e_at"), "early": F.least("at", "e_at"),
+            "most_apart": F.floor(F.col("size") + F.col("e_size") - 2 * need + 1e-6).cast("int"),
+        }
+    )
+
+
+def _alike(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The pairs ``(late, early)`` whose shapes, where both have one, differ in no more places than their words may."""
+    shapes = kinds.where("shape is not null")
+    one = lambda end: shapes.select(F.col("at").alias(end), F.col("shape").alias(f"{end}_shape"))
+    apart = F.aggregate(
+        F.zip_with("late_shape", "early_shape", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n
     )
+    both = pairs.join(one("late"), "late", "left").join(one("early"), "early", "left")
+    return both.where(F.coalesce(apart <= F.col("most_apart"), F.lit(True))).select("late", "early")
 
 
 def remove_repeated_lines(

@@ -38,6 +38,8 @@ def test_near_duplicates_match_brute_force(spark):
 def test_repeated_lines_match_brute_force(spark):
     line = prose(3, 30)
     texts = [*ODD, f"{line}\n{prose(4, 20)}\nshort line", f"{prose(5, 9)}\n{line}", f"{changed(line, [2, 7])}\n{line} more\nshort line", changed(line, list(range(12))), line]
+    long = prose(13, 300)
+    texts += [long, changed(long, list(range(0, 300, 10))), changed(long, list(range(0, 300, 4))), " ".join(long.split(" ")[:245])]
     seen, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
