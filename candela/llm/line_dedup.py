@@ -21,7 +21,7 @@ from candela.llm.rarity import SLOTS, rarity_table
 from candela.llm.text import U64, byte_column, mix, slices, words
 
 _LINES = 1 << 20
-_SHORT = 64
+_SHORT = 96
 
 
 def _lines(column: pa.Array, least: int):
@@ -167,12 +167,14 @@ def repeated_lines(
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     rarity = _rarity(texts, least_words)
     with passing_tables(docs.sparkSession) as keep:
-        seen = keep(_outlines(texts, rarity, least_words, percent), "lines")
-        kinds = keep(
-            seen.groupBy("name", "parity").agg(
-                F.min(F.struct("id", "line")).alias("at"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "shape"))
-            ), "kinds",
-        )
+        with passing_tables(docs.sparkSession) as keep_outlines:
+            lines = keep_outlines(_outlines(texts, rarity, least_words, percent), "outlines")
+            seen = keep(lines.select("id", "line", "name", "parity"), "lines")
+            kinds = keep(
+                lines.groupBy("name", "parity").agg(
+                    F.min(F.struct("id", "line")).alias("at"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "shape"))
+                ), "kinds",
+            )
 
         def confirmed(pairs: DataFrame) -> DataFrame:
             with passing_tables(docs.sparkSession) as keep_pairs:
