@@ -16,8 +16,14 @@ from candela.llm.key_filter import without
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a text in any language: null, empty, or without letters."""
-    found = language_id.classify(docs, language_id.train(docs))
+    """Drop documents without a text in any language: null, empty, or without letters.
+
+    Without a single labelled document no language can be learned; the same documents go then.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.classify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from candela.llm import language_id, ordinal_quality, piece_sampling, token_file, warc
 from candela.llm.batches import vocabulary_file
+from corpus_pipeline import known_language
 from tests.llm.common import ODD, documents, prose
 
 
@@ -90,6 +91,12 @@ def test_languages_are_told_apart(spark):
     assert [r["lang_pred"] == "und" for r in odd] == [True, True, True, False]
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(i, t, None) for i, t in enumerate([None, "", "12 !?", "abc", "日本語", prose(1, 30)])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r["doc_id"] for r in known_language(spark, docs, "").collect()) == [3, 4, 5]
+
+
 def test_grades_follow_held_out_labels(spark):
     # Invented marks stand for poor and bad texts.
     mark = ["awful words", "dull words", ""]
