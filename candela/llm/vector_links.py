@@ -5,8 +5,9 @@ vectors with similar random codes and improve by comparing the neighbours of
 each vector with one another. Groups of near copies fill their lists with
 links; such a list is too short to hold them all, so it is enlarged to the whole
 connected group, which is compared in blocks. A bounded set of vectors is
-compared with all others to audit the recall; if it is too low, all lists double
-and the search goes on.
+compared with all others to audit the recall, apart for vectors with few and
+with many links; if it is too low for any, new random codes are drawn, all lists
+double and the search goes on.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql.window import Window
 from candela.llm.batches import stored
 from candela.llm.components import components
 
-TABLES, CODE_BITS, BLOCK = 8, 14, 128
+# Codes are long enough to order the vectors of a large table too, not only to part them into groups.
+TABLES, CODE_BITS, BLOCK = 8, 30, 128
 AUDITED, RECALL = 1000, 0.99
 _PAIRS = "a bigint, b bigint, near float"
 # Single precision decides where to look; doubles decide what is a link.
@@ -89,8 +91,8 @@ def _groups(batches, columns: list[str]):
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _seeds(vectors: DataFrame, k: int) -> DataFrame:
-    """First lists: the nearest of those that stand beside a vector when all are sorted by random sign codes."""
+def _seeds(vectors: DataFrame, k: int, draw: int) -> DataFrame:
+    """The nearest of those that stand beside a vector when all are sorted by random sign codes, others for each ``draw``."""
 
     def codes(batches):
         for batch in batches:
@@ -99,7 +101,7 @@ def _seeds(vectors: DataFrame, k: int) -> DataFrame:
             for label in set(batch.column("label").to_pylist()):
                 part = batch.filter(pa.array([x == label for x in batch.column("label").to_pylist()]))
                 rows = _matrix(part.column("unit"))
-                planes = np.random.Generator(np.random.PCG64(5)).standard_normal((rows.shape[1], TABLES * CODE_BITS))
+                planes = np.random.Generator(np.random.PCG64(5 + draw)).standard_normal((rows.shape[1], TABLES * CODE_BITS))
                 signs = (rows @ planes > 0).reshape(len(rows), TABLES, CODE_BITS) @ (1 << np.arange(CODE_BITS)[::-1])
                 for t in range(TABLES):
                     yield pa.RecordBatch.from_arrays(
@@ -167,6 +169,21 @@ def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
     return vectors.mapInArrow(run, "a bigint, b bigint").where("a <> b")
 
 
+def _recall(audit: DataFrame, groups: DataFrame) -> float:
+    """The share of an audited vector's links that ``groups`` join, where it is lowest.
+
+    It is the mean over vectors with about as many links (up to twice), so that
+    a large group, which has most of the links, can't hide what small ones lack.
+    """
+    name = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"c{end}"))
+    joined = F.coalesce(F.col("ca") == F.col("cb"), F.lit(False)).cast("int")
+    each = audit.join(name("a"), "a", "left").join(name("b"), "b", "left").groupBy("a").agg(
+        F.floor(F.log2(F.count("*"))).alias("size"), F.avg(joined).alias("share")
+    )
+    worst = each.groupBy("size").agg(F.avg("share").alias("share")).agg(F.min("share")).first()[0]
+    return 1.0 if worst is None else worst
+
+
 def _count_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``(id, other, n)``: links of each vector in its group, counted by blocks in double precision.
 
@@ -208,9 +225,9 @@ def link_vectors(
     component, and one without a label have no links.
     """
     valid = _valid(vectors, key, vector, label)
-    lists = stored(_best(_seeds(valid, k // 2), k), "lists")
+    lists = stored(_best(_seeds(valid, k // 2, 0), k), "lists")
     audit = stored(_audit(valid, threshold), "audit")
-    expected, found = audit.count(), -1
+    draw, found = 0, -1
     while True:
         lists = _descend(lists, valid, k)
         close = lists.where(F.col("near") >= threshold - _SLACK).select("a", "b")
@@ -218,12 +235,10 @@ def link_vectors(
         if now > found:
             found = now
             continue
-        groups = components(close)
-        name = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"c{end}"))
-        joined = audit.join(name("a"), "a").join(name("b"), "b").where("ca = cb").count()
-        if joined >= RECALL * expected:
+        if _recall(audit, components(close)) >= RECALL:
             break
-        k, found = 2 * k, -1
+        k, draw, found = 2 * k, draw + 1, -1
+        lists = stored(_best(lists.unionByName(_seeds(valid, k // 2, draw)), k), "lists")
     groups = stored(components(close.unionByName(audit)), "groups")
     counts = _count_links(valid, groups, threshold)
     linked = counts.groupBy("id").agg(F.sum("n").alias("n_links"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from candela.llm import vector_links
 from candela.llm.decontamination import find_leaks
 from candela.llm.line_dedup import remove_repeated_lines
 from candela.llm.near_duplicates import near_duplicates
@@ -104,3 +105,18 @@ def test_vector_links_match_brute_force(spark):
     component = _components(ids, linked)
     expected = {i: (sum(bool(linked(i, j)) for j in ids), component[i]) for i in ids}
     assert {r["id"]: (r["n_links"], r["component"]) for r in link_vectors(table, 0.93).collect()} == expected
+
+
+def test_a_large_group_of_vectors_does_not_hide_missed_pairs(spark, monkeypatch):
+    # So small a search misses pairs of this table at first, as the usual one does in large tables.
+    for name, value in {"TABLES": 2, "BLOCK": 16, "AUDITED": 300}.items():
+        monkeypatch.setattr(vector_links, name, value)
+    rng = np.random.default_rng(1)
+    pairs = np.repeat(rng.standard_normal((600, 32)), 2, axis=0) + 0.16 * rng.standard_normal((1200, 32))
+    group = rng.standard_normal(32) + 0.01 * rng.standard_normal((600, 32))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate([*pairs, *group])], "vec_id bigint, embedding array<double>, label int")
+    unit = pairs / np.linalg.norm(pairs, axis=1, keepdims=True)
+    linked = {2 * i for i in np.flatnonzero((unit[::2] * unit[1::2]).sum(axis=1) >= 0.93)}
+    component = {r["id"]: r["component"] for r in link_vectors(table, 0.93, k=4).collect()}
+    assert len(linked) > 500
+    assert sum(component[i + 1] == i for i in linked) >= 0.97 * len(linked)
