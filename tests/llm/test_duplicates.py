@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 from candela.llm import vector_links
@@ -90,6 +92,20 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert found == {(n, 0), (n + 1, 0), (n + 3, 0), (n + 5, 3)}
 
 
+def test_leaks_of_short_items_are_found_whatever_words_changed(spark):
+    items, texts, expected = [], [], set()
+    for n in range(1, 17):
+        item = " ".join(f"word{n}x{i}" for i in range(n))
+        items.append((n, item))
+        allowed = n - -(-80 * n // 100)
+        for places in [*combinations(range(n), allowed), range(allowed + 1)]:
+            if len(places) == allowed:
+                expected.add((len(texts), n))
+            texts.append(f"some {changed(item, places)} more")
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["id"], r["item"]) for r in found.collect()} == expected
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(0)
     points = rng.standard_normal((60, 16))
