@@ -114,9 +114,11 @@ def _outlines(texts: DataFrame, rarity: Broadcast, least: int, percent: int) ->
                 size = np.diff(first)
                 name = np.add.reduceat(mix(tokens), first[:-1])
                 parity = np.bitwise_xor.reduceat(U64(1) << (tokens & U64(63)), first[:-1])
+                # One word more or less is already too much for the smallest sets; only equal ones match, which needs no prefix.
+                prefix = np.where(100 * size < percent * (size + 1), 0, size + (-size * percent // 100) + 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[row]), pa.array(line.astype(np.int32)), pa.array(name.view(np.int64)), pa.array(parity.view(np.int64)),
-                     pa.array(size.astype(np.int32)), _lists(tokens, first[:-1], size + (-size * percent // 100) + 1),
+                     pa.array(size.astype(np.int32)), _lists(tokens, first[:-1], prefix),
                      _shapes(tokens, first)],
                     names=["id", "line", "name", "parity", "size", "prefix", "shape"],
                 )
@@ -152,13 +154,13 @@ def _sets(texts: DataFrame, rarity: Broadcast, least: int, wanted: DataFrame) ->
 
 
 def repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = 5
+    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = 1
 ) -> DataFrame:
     """``(id, line)`` of every line that an earlier one matches; lines are ordered by key, then place, from 0.
 
     Two lines match when their sets of words share at least ``percent`` of
-    their union. Lines of fewer than ``least_words`` words are too short to
-    tell repetition from chance and never match.
+    their union. Lines without words never match, nor do those of fewer than
+    ``least_words``.
 
     Every set is first compared with the earliest that shares one of its rarest
     words; that settles groups of near copies. Of the other pairs, only those
@@ -244,7 +246,7 @@ def _alike(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = 5
+    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = 1
 ) -> DataFrame:
     """``docs`` without the lines that an earlier line matches, and ``lines_removed``.
 

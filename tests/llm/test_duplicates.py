@@ -43,14 +43,15 @@ def test_repeated_lines_match_brute_force(spark):
     texts = [*ODD, f"{line}\n{prose(4, 20)}\nshort line", f"{prose(5, 9)}\n{line}", f"{changed(line, [2, 7])}\n{line} more\nshort line", changed(line, list(range(12))), line]
     long = prose(13, 300)
     texts += [long, changed(long, list(range(0, 300, 10))), changed(long, list(range(0, 300, 4))), " ".join(long.split(" ")[:245])]
+    texts += ["All rights reserved.\na b c d\nnext", "x y z\nall rights reserved.\n\na b c d e\nNext", "x y z w\nreserved. all rights\na b c\n"]
     seen, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
         for part in (text or "").split("\n"):
             words = split_words(part)
             now = set(words)
-            repeated = len(words) >= 5 and any(100 * len(now & s) >= 80 * len(now | s) for s in seen)
-            if len(words) >= 5:
+            repeated = words and any(100 * len(now & s) >= 80 * len(now | s) for s in seen)
+            if words:
                 seen.append(now)
             if not repeated:
                 kept.append(part)
