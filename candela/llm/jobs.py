@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from candela.llm import (
     decontamination,
+    importance_sampling,
     language_id,
     line_dedup,
     near_duplicates,
     ordinal_quality,
+    phrase_mining,
     piece_sampling,
     substring_dedup,
     token_file,
+    url_templates,
     vector_links,
     warc,
 )
@@ -98,3 +101,30 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """Cut every 200-byte string that occurs more than once out of all documents, and sum up what is left."""
     found = substring_dedup.remove_repeated_strings(_table(spark, folder, "documents"), length=200)
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrase_mining.mine_phrases(_table(spark, folder, "documents"))
+
+
+# Hosts and paths whose pages are known to be wanted or not; the longest that fits decides.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the rules, and by the templates learnt from them where none fits."""
+    found = url_templates.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+    return found.withColumnRenamed("id", "page_id")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's texts, and draw a quarter of the longer ones."""
+    found = importance_sampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
