@@ -12,7 +12,7 @@ where a phrase ends are counted, and the tasks' counts summed.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -117,34 +117,33 @@ def _frequent(texts: DataFrame, size: int, shorter: Broadcast | None, least: int
     ).select("phrase")
 
 
-def _spell(texts: DataFrame, size: int, shorter: Broadcast | None, frequent: Broadcast) -> DataFrame:
-    """The distinct phrases of ``size`` words whose hashes passed, as text."""
+def _spell(texts: DataFrame, frequent: list[Broadcast]) -> DataFrame:
+    """``(lang, phrase)`` of the distinct phrases whose hashes passed; the filters are those of one word, of two, and so on."""
 
     def spell(batches):
         for words, languages in _read(batches):
-            first, value = _phrases(words, size, shorter)
-            first = first[passes(frequent.value, value)]
             data, at = words.spelt()
-            chars, bounds = gather(data, at[first], at[first + size] - 1)
-            phrases = pa.Array.from_buffers(
-                pa.string(), len(first), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(chars)]
-            )
-            table = pa.table({"lang": languages.take(pa.array(words.row[first])), "phrase": phrases})
-            yield from table.group_by(["lang", "phrase"]).aggregate([]).to_batches()
+            found = []
+            for size, passing in enumerate(frequent, 1):
+                first, value = _phrases(words, size, frequent[size - 2])
+                first = first[passes(passing.value, value)]
+                chars, bounds = gather(data, at[first], at[first + size] - 1)
+                phrases = pa.Array.from_buffers(
+                    pa.string(), len(first), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(chars)]
+                )
+                found.append(pa.table({"lang": languages.take(pa.array(words.row[first])), "phrase": phrases}))
+            yield from pa.concat_tables(found).group_by(["lang", "phrase"]).aggregate([]).to_batches()
 
     return texts.mapInArrow(spell, "lang string, phrase string").distinct()
 
 
-def candidates(texts: DataFrame, longest: int, least: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def candidates(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """``(lang, phrase)`` of every phrase up to ``longest`` words that may occur ``least`` times."""
-    found, shorter = None, None
+    frequent: list[Broadcast] = []
     for size in range(1, longest + 1):
-        hashes = keep(_frequent(texts, size, shorter, least), f"frequent-{size}")
-        frequent = key_filter(hashes, "phrase")
-        spelt = keep(_spell(texts, size, shorter, frequent), f"phrases-{size}")
-        found = spelt if found is None else found.unionByName(spelt)
-        shorter = frequent
-    return found
+        hashes = _frequent(texts, size, frequent[-1] if frequent else None, least)
+        frequent.append(key_filter(hashes, "phrase"))
+    return _spell(texts, frequent)
 
 
 def _follow(trie: ByteTrie, state: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -236,7 +235,7 @@ def _part_of_longer(counts: DataFrame, least: int) -> DataFrame:
 
 def mine_phrases(
     docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30, top: int = 2000,
-    covered: int = 80, per_trie: int = 500_000,
+    covered: int = 80, per_trie: int = 1_000_000,
 ) -> DataFrame:
     """The ``top`` collocations of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
@@ -254,7 +253,7 @@ def mine_phrases(
     language = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     texts = docs.select(F.col(text).alias("text"), language.alias("lang"), F.xxhash64(language).alias("lang_key"))
     with passing_tables(spark) as passing:
-        counts = passing(count_phrases(texts, candidates(texts, longest, least, passing), per_trie), "counts")
+        counts = passing(count_phrases(texts, passing(candidates(texts, longest, least), "candidates"), per_trie), "counts")
         phrases = counts.where(F.col("phrase").isNotNull())
         scored = _scored(phrases, least).join(_part_of_longer(phrases, least), ["lang", "phrase"], "left")
         left = scored.where(F.col("longer").isNull() | (F.col("longer") * F.lit(100).cast("decimal(20,0)") < F.col("a") * covered))
