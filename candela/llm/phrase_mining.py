@@ -11,7 +11,6 @@ where a phrase ends are counted, and the tasks' counts summed.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -30,6 +29,8 @@ from candela.llm.text import LOWER_VALUES, U64, byte_column, gather, mix, run_ha
 
 # Bytes of text worked on at a time.
 WINDOW = 2 << 20
+# Counts that a task sends in one row.
+BLOCK = 4096
 
 # Marks that no phrase crosses: . , ; : ! ? and the line breaks 10 to 13.
 BREAK = np.zeros(256, bool)
@@ -158,45 +159,59 @@ def _follow(trie: ByteTrie, state: np.ndarray, data: np.ndarray, at: np.ndarray)
     return np.concatenate(found)
 
 
+def _summed(counts: DataFrame, keys: Broadcast) -> DataFrame:
+    """Add up the tasks' blocks of counts, and name the phrase of each."""
+
+    def add(batches):
+        blocks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, n in zip(batch.column("block").to_pylist(), batch.column("n")):
+                blocks[block] = blocks.get(block, 0) + np.frombuffer(n.as_buffer(), np.int64)
+        for block, n in blocks.items():
+            rows = keys.value.slice(block * BLOCK, BLOCK)
+            yield from rows.append_column("n", pa.array(n[: len(rows)])).combine_chunks().to_batches()
+
+    return counts.repartition("block").mapInArrow(add, "lang string, phrase string, n bigint")
+
+
 def count_phrases(texts: DataFrame, phrases: DataFrame, per_trie: int) -> DataFrame:
     """How often each of the ``phrases`` occurs: ``lang``, ``phrase`` and ``n``.
 
     The row of a null phrase has the number of all words of the language. A trie
     holds about ``per_trie`` phrases; for each trie the texts are read once.
     """
+    spark = texts.sparkSession
+    languages = phrases.select("lang").distinct().toArrow()["lang"].combine_chunks()
+    sizes = pa.table({"lang": languages, "phrase": pa.nulls(len(languages), pa.string())})
     tries = max(1, -(-phrases.count() // per_trie))
     counts = []
     for k in range(tries):
         shard = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == k)
         keys = shard.select("lang", "phrase").toArrow().combine_chunks()
-        names = pc.unique(keys["lang"])
-        number = pc.index_in(keys["lang"], names).to_numpy().astype(">u4")
+        number = pc.index_in(keys["lang"], languages).to_numpy().astype(">u4")
         prefix = pa.Array.from_buffers(pa.binary(4), len(number), [None, pa.py_buffer(number.tobytes())])
         phrase = pa.concat_arrays(keys["phrase"].chunks or [pa.array([], pa.string())])
         trie = build_trie(pc.binary_join_element_wise(prefix.cast(pa.binary()), phrase.cast(pa.binary()), b""))
-        roots = np.array([trie.find(i.to_bytes(4, "big")) for i in range(len(names))] + [-1])
-        shared = texts.sparkSession.sparkContext.broadcast((trie, roots, names, keys))
+        roots = np.array([trie.find(i.to_bytes(4, "big")) for i in range(len(languages))] + [-1])
+        shared = spark.sparkContext.broadcast((trie, roots, languages, len(keys)))
 
-        def count(batches, shared=shared, count_words=k == 0):
-            trie, roots, names, keys = shared.value
-            total, sizes = np.zeros(keys.num_rows, np.int64), Counter()
+        def count(batches, shared=shared):
+            trie, roots, names, size = shared.value
+            # One place for each phrase, and behind them one for each language and one for all others.
+            total = np.zeros(-(-(size + len(roots)) // BLOCK) * BLOCK, np.int64)
             for words, languages in _read(batches):
-                if count_words:
-                    in_row = np.bincount(words.row, minlength=len(languages))
-                    for language in languages.unique():
-                        rows = pc.equal(languages, language).to_numpy(zero_copy_only=False)
-                        sizes[language.as_py()] += int(in_row[rows].sum())
-                root = roots[pc.fill_null(pc.index_in(languages, names), len(names)).to_numpy()]
-                total += np.bincount(_follow(trie, root[words.row], *words.spelt()), minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield from keys.take(pa.array(seen)).append_column("n", pa.array(total[seen])).to_batches()
+                language = pc.fill_null(pc.index_in(languages, names), len(names)).to_numpy()[words.row]
+                total += np.bincount(_follow(trie, roots[language], *words.spelt()), minlength=len(total))
+                total += np.bincount(size + language, minlength=len(total))
+            blocks = total.reshape(-1, BLOCK)
+            seen = np.flatnonzero(blocks.any(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sizes.keys(), pa.string()), pa.nulls(len(sizes), pa.string()), pa.array(sizes.values(), pa.int64())],
-                names=["lang", "phrase", "n"],
+                [pa.array(seen), pa.array([blocks[i].tobytes() for i in seen], pa.binary())], names=["block", "n"]
             )
 
-        found = texts.mapInArrow(count, "lang string, phrase string, n bigint")
-        counts.append(found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+        named = pa.concat_tables([keys, sizes.cast(keys.schema)])
+        found = _summed(texts.mapInArrow(count, "block bigint, n binary"), spark.sparkContext.broadcast(named))
+        counts.append(found.where(F.col("phrase").isNotNull()) if k else found)
     return reduce(DataFrame.unionByName, counts)
 
 
