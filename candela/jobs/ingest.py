@@ -8,7 +8,10 @@ from candela.jobs import common
 from candela.operators import universe as uni
 from candela.operators import validation as val
 from candela.plans import ingest as plan
-from candela.sources import read_raw_bars
+from candela.plans import merge
+from candela.schemas import PRICE_COLUMNS
+from candela.session import new_location
+from candela.sources import read_raw_bars, store
 
 
 def read_raw_bars_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,14 +93,29 @@ def audit_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return val.audit_payload(rejects).select("fetch_id", "Stock_ID", "Date", "Reason", "Raw_Data")
 
 
+def _ingested(spark: SparkSession, sf_dir: str, on_conflict: str = "skip_rows") -> str:
+    """Validate every landed request and append it to new price and audit tables; return their location."""
+    location = new_location(spark, "ingest")
+    store.append_batch(spark, location, common.classified(spark, sf_dir), "landed", on_conflict)
+    return location
+
+
+def ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write both tables from every landed request, and report per ticker what was stored or why it failed."""
+    location = _ingested(spark, sf_dir)
+    symbols = uni.universe(common.listings(spark, sf_dir))
+    tables = store.read_prices(spark, location), store.read_audit(spark, location)
+    return plan.ingest_report(symbols, common.raw_bars(spark, sf_dir), *tables)
+
+
 def ingest_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The price table of an ingest of every landed request."""
-    return common.prices(spark, sf_dir)
+    """Write both tables from every landed request; the stored price table."""
+    return store.read_prices(spark, _ingested(spark, sf_dir))
 
 
 def ingest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The audit table of an ingest of every landed request."""
-    return plan.audit_table(common.classified(spark, sf_dir))
+    """Write both tables from every landed request; the stored audit table."""
+    return store.read_audit(spark, _ingested(spark, sf_dir))
 
 
 def ingest_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,13 +126,25 @@ def ingest_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_skip_symbol(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The price table under the rule that a conflicting request adds nothing."""
-    return plan.price_table_skip_symbol(spark, common.classified(spark, sf_dir))
+    """Write both tables by the rule that a conflicting request adds no bars; the stored price table."""
+    return store.read_prices(spark, _ingested(spark, sf_dir, "skip_symbol"))
 
 
 def upsert_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The price table when later requests replace stored rows."""
-    return plan.upsert_price_table(common.classified(spark, sf_dir))
+    """Merge every landed request, later ones replacing stored rows, and log rejected bars; the stored price table."""
+    location = new_location(spark, "upsert")
+    classified = common.classified(spark, sf_dir).persist()
+    merge.merge_prices(spark, location, classified)
+    merge.log_audit(spark, location, classified)
+    classified.unpersist()
+    return merge.merged_prices(spark, location).read().select(PRICE_COLUMNS)
+
+
+def upsert_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the rejected bars of every landed request, later payloads replacing logged ones; the stored log."""
+    location = new_location(spark, "upsert-audit")
+    merge.merge_audit(spark, location, common.classified(spark, sf_dir))
+    return merge.merged_audit(spark, location).read().drop("fetch_id")
 
 
 def audit_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

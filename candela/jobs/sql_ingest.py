@@ -278,7 +278,7 @@ FROM fetches f LEFT JOIN counts c ON c.fetch_id = f.fetch_id"""
 )
 
 # The original conflict rule, walked batch by batch with a recursive query:
-# a batch (one fetch_id) is added when no two of its clean bars share a date
+# a batch (one fetch_id) is added when no two of its clean bars share a stock and date
 # and none of its (Stock_ID, Date) keys is among those already added. The
 # walk is sequential over all batches, so it suits small test tables only.
 SKIP_SYMBOL_PRICE_TABLE_SQL = (
@@ -287,10 +287,11 @@ SKIP_SYMBOL_PRICE_TABLE_SQL = (
     + """, clean AS (
   SELECT * FROM classified WHERE outcome = 'clean'
 ), batches AS (
-  SELECT fetch_id, list(Stock_ID || '|' || CAST(Date AS VARCHAR)) AS keys,
-         count(*) = count(DISTINCT Date) AS eligible,
+  SELECT fetch_id, list(Stock_ID || '|' || CAST(Date AS VARCHAR)) FILTER (outcome = 'clean') AS keys,
+         count(*) FILTER (outcome = 'clean')
+           = count(DISTINCT (Stock_ID, Date)) FILTER (outcome = 'clean') AS eligible,
          row_number() OVER (ORDER BY min(fetched_at), fetch_id) AS k
-  FROM clean GROUP BY fetch_id
+  FROM classified GROUP BY fetch_id
 ), walk(k, added_keys, added_ids) AS (
   SELECT CAST(0 AS BIGINT), CAST([] AS VARCHAR[]), CAST([] AS BIGINT[])
   UNION ALL
@@ -306,3 +307,61 @@ SKIP_SYMBOL_PRICE_TABLE_SQL = (
 SELECT Date, Stock_ID, Open, High, Low, Close, Volume, Type
 FROM clean WHERE fetch_id IN (SELECT fetch_id FROM accepted)"""
 )
+
+# Per universe ticker: its rows in both tables, and why it has no usable data.
+INGEST_REPORT_SQL = (
+    "WITH "
+    + PRICE_TABLE_CTE
+    + """, audit AS (
+  SELECT DISTINCT Date, Stock_ID, outcome AS Reason FROM classified
+  WHERE outcome NOT IN ('clean', 'dropped')
+), landed AS (
+  SELECT Stock_ID, Type, count(Date) AS n_dated FROM raw_bars GROUP BY 1, 2
+)
+SELECT u.Stock_ID, u.Type,
+       (SELECT count(*) FROM prices p WHERE p.Stock_ID = u.Stock_ID) AS n_prices,
+       (SELECT count(*) FROM audit a WHERE a.Stock_ID = u.Stock_ID) AS n_rejected,
+       CASE WHEN l.n_dated IS NULL THEN 'no_data' WHEN l.n_dated = 0 THEN 'malformed' END AS status
+FROM universe u LEFT JOIN landed l ON l.Stock_ID = u.Stock_ID AND l.Type = u.Type"""
+)
+
+# What the requests answered at or after the cut change in a merged table.
+MERGED_CHANGES_SQL = (
+    "WITH "
+    + CLASSIFIED_BARS_CTE
+    + """, ranked AS (
+  SELECT *, fetched_at >= TIMESTAMP '2025-12-05 18:30:00' AS late
+  FROM classified WHERE outcome = 'clean'
+), merged AS (
+  SELECT * FROM ranked
+  QUALIFY row_number() OVER (PARTITION BY Stock_ID, Date ORDER BY fetched_at DESC, fetch_id DESC,
+    Open DESC, High DESC, Low DESC, Close DESC, Volume DESC NULLS LAST) = 1
+), stored AS (
+  SELECT * FROM ranked WHERE NOT late
+  QUALIFY row_number() OVER (PARTITION BY Stock_ID, Date ORDER BY fetched_at DESC, fetch_id DESC,
+    Open DESC, High DESC, Low DESC, Close DESC, Volume DESC NULLS LAST) = 1
+)
+SELECT m.Date, m.Stock_ID, m.Open, m.High, m.Low, m.Close, m.Volume, m.Type,
+       CASE WHEN s.Date IS NULL THEN 'insert' ELSE 'update' END AS change,
+       s.Close AS old_Close, s.Volume AS old_Volume
+FROM merged m LEFT JOIN stored s ON s.Stock_ID = m.Stock_ID AND s.Date = m.Date
+WHERE s.Date IS NULL OR (m.Open, m.High, m.Low, m.Close, m.Volume, m.Type)
+  IS DISTINCT FROM (s.Open, s.High, s.Low, s.Close, s.Volume, s.Type)"""
+)
+
+# The price table's bars by calendar year.
+PRICES_BY_YEAR_SQL = (
+    "WITH "
+    + PRICE_TABLE_CTE
+    + """SELECT CAST(year(Date) AS INTEGER) AS year, count(*) AS n_bars, count(DISTINCT Stock_ID) AS n_stocks,
+       min(Date) AS first_date, max(Date) AS last_date
+FROM prices GROUP BY 1"""
+)
+
+# The keys of the merged audit log, each with the answer time of its latest request.
+MERGED_AUDIT_KEYS_SQL = (
+    "WITH "
+    + CLASSIFIED_BARS_CTE
+    + """SELECT Date, Stock_ID, outcome AS Reason, max(fetched_at) AS fetched_at FROM classified
+WHERE outcome NOT IN ('clean', 'dropped') GROUP BY 1, 2, 3"""
+)

@@ -19,7 +19,7 @@ rounds of joins (``price_table_skip_symbol``).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,14 +57,16 @@ def clean_candidates(classified: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_key(clean: DataFrame, choose: Callable[[F.Column, F.Column], F.Column]) -> DataFrame:
+def _one_per_key(
+    clean: DataFrame, choose: Callable[[F.Column, F.Column], F.Column], columns: Sequence[str] = PRICE_COLUMNS
+) -> DataFrame:
     """One bar for each ``(Stock_ID, Date)``. The keys stay plain grouping columns, so filters on them move below."""
     keys = ["Stock_ID", "Date"]
-    bar = F.struct(*[F.col(c) for c in PRICE_COLUMNS if c not in keys])
+    bar = F.struct(*[F.col(c) for c in columns if c not in keys])
     return (
         clean.groupBy(*keys)
         .agg(choose(bar, _apply_order()).alias("bar"))
-        .select(*[F.col(c if c in keys else f"bar.{c}") for c in PRICE_COLUMNS])
+        .select(*[F.col(c if c in keys else f"bar.{c}") for c in columns])
     )
 
 
@@ -73,9 +75,9 @@ def first_clean_per_key(clean: DataFrame) -> DataFrame:
     return _one_per_key(clean, F.min_by)
 
 
-def latest_clean_per_key(clean: DataFrame) -> DataFrame:
+def latest_clean_per_key(clean: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """For each ``(Stock_ID, Date)``, the clean copy of the latest request."""
-    return _one_per_key(clean, F.max_by)
+    return _one_per_key(clean, F.max_by, columns)
 
 
 def price_table(classified: DataFrame) -> DataFrame:
@@ -109,6 +111,16 @@ def first_audit_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_audit_per_key(rows: DataFrame) -> DataFrame:
+    """One audit row per ``(Date, Stock_ID, Reason)``, from the latest request, with its ``fetched_at``."""
+    order = F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("Raw_Data"))
+    return (
+        rows.groupBy("Date", "Stock_ID", "Reason")
+        .agg(F.max(order).alias("last"))
+        .select("Date", "Stock_ID", "Reason", "last.Raw_Data", "last.fetched_at", "last.fetch_id")
+    )
+
+
 def audit_table(classified: DataFrame) -> DataFrame:
     """The audit table an ingest of all requests leaves."""
     return first_audit_per_key(audit_rows(classified))
@@ -128,6 +140,30 @@ def audit_summary(audit: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(symbols: DataFrame, raw: DataFrame) -> DataFrame:
+    """``symbols`` with ``status``: ``no_data`` without a landed row, ``malformed`` without a dated one, else null."""
+    landed = raw.groupBy("Stock_ID", "Type").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("Date").alias("n_dated")
+    )
+    status = F.when(F.col("n_rows").isNull(), F.lit("no_data")).when(
+        F.col("n_dated") == 0, F.lit("malformed")
+    )
+    return symbols.join(landed, ["Stock_ID", "Type"], "left").select(*symbols.columns, status.alias("status"))
+
+
+def ingest_report(symbols: DataFrame, raw: DataFrame, prices: DataFrame, audit: DataFrame) -> DataFrame:
+    """One row per universe code: its rows in the price and audit tables, and why it has no usable data.
+
+    ``status`` is that of ``ingest_failures``, null for a ticker without a failure. The tables are
+    counted per code before they are joined.
+    """
+    report = _with_status(symbols, raw)
+    for table, name in ((prices, "n_prices"), (audit, "n_rejected")):
+        rows = table.groupBy("Stock_ID").agg(F.count(F.lit(1)).alias(name))
+        report = report.join(rows, "Stock_ID", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))
+    return report.select("Stock_ID", "Type", "n_prices", "n_rejected", "status")
+
+
 def ingest_failures(listings: DataFrame, raw: DataFrame, fetches: DataFrame) -> DataFrame:
     """Universe tickers whose landed data yields no usable bars, and why.
 
@@ -138,27 +174,21 @@ def ingest_failures(listings: DataFrame, raw: DataFrame, fetches: DataFrame) ->
     are joined, so a ticker polled many times costs one row in the join.
     """
     symbols = ticker_symbol(universe(listings))
-    landed = raw.groupBy("Stock_ID", "Type").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("Date").alias("n_dated")
-    )
     requests = fetches.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.max_by("status", F.struct("requested_at", "fetch_id")).alias("last_status"),
     )
-    status = F.when(F.col("n_rows").isNull(), F.lit("no_data")).when(
-        F.col("n_dated") == 0, F.lit("malformed")
-    )
     return (
-        symbols.join(landed, ["Stock_ID", "Type"], "left")
+        _with_status(symbols, raw)
+        .where(F.col("status").isNotNull())
         .join(requests, "ticker", "left")
         .select(
             "Stock_ID",
             "Type",
-            status.alias("status"),
+            "status",
             F.coalesce(F.col("n_requests"), F.lit(0)).cast("bigint").alias("n_requests"),
             "last_status",
         )
-        .where(F.col("status").isNotNull())
     )
 
 
@@ -170,9 +200,9 @@ def price_table_skip_symbol(
     """The price table under the original conflict rule.
 
     A batch is one ``fetch_id``; batches apply in ``(fetched_at, fetch_id)``
-    order (the earliest answer time in the batch). A batch adds all its clean
+    order, by the earliest answer time among all rows of the batch, rejected ones included. A batch adds all its clean
     bars, or none if any of them hits a stored ``(Stock_ID, Date)`` or two of
-    them share a date. Whether a batch is added depends on earlier decisions,
+    them share one. Whether a batch is added depends on earlier decisions,
     so the rule is resolved in rounds, each a few joins and aggregates:
 
     * a pending batch is *safe* when, on each of its keys, it is the earliest
@@ -187,20 +217,33 @@ def price_table_skip_symbol(
     meets at most one added batch. Each round is checkpointed to cut the
     lineage.
 
+    Of batches with the same set of keys only the earliest can ever be added:
+    what blocks it blocks the others, and else it blocks them itself. The
+    others leave before the first round, so a stock polled all day brings one batch to the rounds
+    for each day it has new bars. Sets are compared by two 64-bit hashes.
+
     With ``stored`` (``Stock_ID``, ``Date`` of rows already in the table), a
     batch holding any stored key is dropped before the first round.
     """
     checkpoint_root(spark)
     # Read three times below (eligibility, keys, final rows): validate once.
     clean = clean_candidates(classified).checkpoint()
+    answered = classified.groupBy("fetch_id").agg(F.min("fetched_at").alias("answered"))
+    key = F.struct("Stock_ID", "Date")
     batches = clean.groupBy("fetch_id").agg(
-        (F.sum("n_copies") == F.countDistinct("Date")).alias("eligible"),
-        F.min(F.struct("fetched_at", "fetch_id")).alias("ord"),
+        F.sum("n_copies").alias("n_bars"),
+        F.countDistinct(key).alias("n_keys"),
+        *[F.expr(f"bit_xor(xxhash64({seed}, Stock_ID, Date))").alias(f"set_{seed}") for seed in (0, 1)],
     )
-    eligible = batches.where("eligible").select("fetch_id", "ord")
+    eligible = batches.where("n_bars = n_keys").join(answered, "fetch_id")
     if stored is not None:
         hits = clean.join(stored.select("Stock_ID", "Date"), ["Stock_ID", "Date"], "left_semi")
         eligible = eligible.join(hits.select("fetch_id"), "fetch_id", "left_anti")
+    eligible = (
+        eligible.groupBy("n_keys", "set_0", "set_1")
+        .agg(F.min(F.struct("answered", "fetch_id")).alias("ord"))
+        .select("ord.fetch_id", "ord")
+    )
     pending = (
         clean.select("fetch_id", "Stock_ID", "Date")
         .distinct()

@@ -72,6 +72,41 @@ def test_rules_match_replay(spark):
         assert _table(price_table_skip_symbol(spark, classified)) == _replay(rows, "skip_symbol")
 
 
+def _mixed_requests(seed: int):
+    """Made-up requests of several stocks and answer times, some with a rejected bar answered first."""
+    rng = random.Random(seed)
+    rows = []
+    for fid in range(1, 40):
+        first = dt.datetime(2025, 6, 1) + dt.timedelta(hours=rng.randrange(0, 900))
+        for stock in rng.sample(["1001", "1002", "1003", "1004"], rng.randrange(1, 3)):
+            start = rng.randrange(0, 25)
+            for day in range(start, start + rng.randrange(1, 4)):
+                at = first + dt.timedelta(hours=rng.randrange(0, 400))
+                rows.append((fid, stock, "TW", D0 + dt.timedelta(days=day), 100.0, 101.0, 99.0, 100.0, fid, at))
+        if rng.random() < 0.4:
+            early = first - dt.timedelta(hours=rng.randrange(0, 600))
+            rows.append((fid, "1001", "TW", D0, 100.0, 1.0, 99.0, 100.0, fid, early))
+        if rng.random() < 0.2:
+            rows.append(rows[-1])
+    return rows
+
+
+def test_skip_symbol_with_several_stocks_and_answers_in_a_request(spark):
+    for seed in range(4):
+        rows = _mixed_requests(seed)
+        requests = {}
+        for r in rows:
+            requests.setdefault(r[0], []).append(r)
+        stored = {}
+        for _, request in sorted(requests.items(), key=lambda q: (min(r[9] for r in q[1]), q[0])):
+            keys = [(r[1], r[3]) for r in request if r[5] >= r[4]]
+            if len(set(keys)) == len(keys) and not any(k in stored for k in keys):
+                stored.update(dict.fromkeys(keys, request[0][0]))
+        got = price_table_skip_symbol(spark, classify_bars(raw_rows(spark, rows))).collect()
+        assert len(got) == len(stored)
+        assert {(r.Stock_ID, r.Date): r.Volume for r in got} == stored
+
+
 def test_skip_symbol_with_stored_keys(spark):
     rows = _requests(5)
     classified = classify_bars(raw_rows(spark, rows))

@@ -32,6 +32,9 @@ CASES = {
     "ingest_failures": (ing.ingest_failures, sqi.INGEST_FAILURES_SQL),
     "upsert_prices": (ing.upsert_prices, sqi.UPSERT_PRICE_TABLE_SQL),
     "ingest_skip_symbol": (ing.ingest_skip_symbol, sqi.SKIP_SYMBOL_PRICE_TABLE_SQL),
+    "ingest": (ing.ingest, sqi.INGEST_REPORT_SQL),
+    "merge_prices": (tab.merge_prices, sqi.MERGED_CHANGES_SQL),
+    "compact_prices": (tab.compact_prices, sqi.PRICES_BY_YEAR_SQL),
     "audit_summary": (ing.audit_summary, sqi.AUDIT_SUMMARY_SQL),
     "request_quality": (ing.request_quality, sqi.REQUEST_QUALITY_SQL),
     "append_prices": (tab.append_prices, sqi.APPENDED_PRICES_SQL),
@@ -78,6 +81,9 @@ CASES = {
 
 # The folder with nulls, repeated rows and repeated keys, for the core jobs.
 ODD_CASES = [
+    "ingest",
+    "ingest_skip_symbol",
+    "merge_prices",
     "validate_bars",
     "ingest_prices",
     "ingest_failures",
@@ -100,3 +106,10 @@ def test_job_equals_reference_sql_on_odd_rows(spark, data_root, name):
     job, sql = CASES[name]
     folder = f"{data_root}/odd"
     assert compare(job(spark, folder).toPandas(), duckdb_result(sql, folder)) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_audit_keeps_the_latest_payload(spark, data_root, folder):
+    got = ing.upsert_audit(spark, f"{data_root}/{folder}").toPandas()
+    assert (got.pop("Raw_Data").str.contains('"Reason"')).all()
+    assert compare(got, duckdb_result(sqi.MERGED_AUDIT_KEYS_SQL, f"{data_root}/{folder}")) is None

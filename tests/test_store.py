@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from candela.operators.validation import classify_bars
-from candela.plans.ingest import audit_table, classify_universe_bars, price_table
+from candela.plans.ingest import audit_table, classify_universe_bars, price_table, upsert_price_table
+from candela.plans.merge import merge_prices, merged_prices
 from candela.plans.restart import ingest_chunks, restartable_ingest
-from candela.schemas import LISTINGS_SCHEMA
+from candela.schemas import LISTINGS_SCHEMA, PRICE_COLUMNS
 from candela.sources import read_listings, read_raw_bars, store
 from candela.streaming.ingest import raw_bars_stream, read_stream_audit, read_stream_prices, start_ingest_stream
 from tests.conftest import raw_rows
@@ -54,6 +55,14 @@ def test_overlapping_append_skip_rows(spark, scratch):
     assert stored == {_day(1): 10.0, _day(2): 10.0, _day(3): 11.0}
 
 
+def test_two_batches_under_one_name_both_arrive(spark, scratch):
+    first, second = _overlap(spark)
+    store.append_batch(spark, scratch, first, "2025-02-01")
+    added, _ = store.append_batch(spark, scratch, second, "2025-02-01")
+    assert [r.Date for r in added.collect()] == [_day(3)]
+    assert store.read_prices(spark, scratch).count() == 3
+
+
 def test_overlapping_append_skip_symbol(spark, scratch):
     first, second = _overlap(spark)
     store.append_batch(spark, scratch, first, "a", on_conflict="skip_symbol")
@@ -171,3 +180,56 @@ def test_stream_validates_a_request_whole_across_buckets(spark, scratch):
     classified = classify_bars(spark.createDataFrame(rows, RAW_BARS_SCHEMA))
     assert _rows(read_stream_prices(spark, location)) == _rows(price_table(classified))
     assert [r.Stock_ID for r in read_stream_audit(spark, location).collect()] == [second]
+
+
+def _years(spark, fid, at, close, years):
+    """One made-up request with a bar in January of each year."""
+    days = [dt.date(y, 1, 2) for y in years]
+    return classify_bars(raw_rows(spark, [(fid, "1001", "TW", d, close, close, close, close, fid, at) for d in days]))
+
+
+def test_compacted_table_is_read_by_year(spark, scratch):
+    batches = [
+        _years(spark, 1, dt.datetime(2025, 2, 1), 10.0, [2023, 2024]),
+        _years(spark, 2, dt.datetime(2025, 3, 1), 11.0, [2024, 2025]),
+    ]
+    for i, batch in enumerate(batches):
+        store.append_batch(spark, scratch, batch, f"c{i}")
+    before = _rows(store.read_prices(spark, scratch))
+    report = _rows(store.compact(spark, scratch))
+    assert [r[:3] for r in report] == [(2023, 1, 1), (2024, 1, 1), (2025, 1, 1)]
+    assert _rows(store.compact(spark, scratch)) == report
+    assert _rows(store.read_prices(spark, scratch)) == before
+    one = store.read_prices(spark, scratch, years=[2024])
+    assert [r.Date.year for r in one.collect()] == [2024]
+    assert all("year=2024" in f for f in one.inputFiles())
+    # Later appends see the compacted keys, and a second compaction leaves other years' files alone.
+    old_files = set(store.compacted(spark, scratch).read([2023]).inputFiles())
+    added, _ = store.append_batch(spark, scratch, _years(spark, 3, dt.datetime(2026, 4, 1), 12.0, [2024, 2026]), "c2")
+    assert [r.Date.year for r in added.collect()] == [2026]
+    assert store.read_prices(spark, scratch).count() == 4
+    assert [r[0] for r in _rows(store.compact(spark, scratch))] == [2023, 2024, 2025, 2026]
+    assert set(store.compacted(spark, scratch).read([2023]).inputFiles()) == old_files
+
+
+def test_merge_rewrites_only_the_years_it_changes(spark, scratch):
+    first = _years(spark, 1, dt.datetime(2025, 2, 1), 10.0, [2023, 2024])
+    assert {r.change for r in merge_prices(spark, scratch, first).collect()} == {"insert"}
+    untouched = set(merged_prices(spark, scratch).read([2023]).inputFiles())
+    second = _years(spark, 2, dt.datetime(2025, 3, 1), 12.0, [2024, 2025])
+    changes = {r.Date.year: (r.change, r.old_Close, r.Close) for r in merge_prices(spark, scratch, second).collect()}
+    assert changes == {2024: ("update", 10.0, 12.0), 2025: ("insert", None, 12.0)}
+    assert merge_prices(spark, scratch, second).count() == 0
+    # An earlier answer that arrives late does not replace a later one.
+    assert merge_prices(spark, scratch, first).count() == 0
+    assert {r.Date.year: r.Close for r in merged_prices(spark, scratch).read().collect()} == {2023: 10.0, 2024: 12.0, 2025: 12.0}
+    assert set(merged_prices(spark, scratch).read([2023]).inputFiles()) == untouched
+
+
+def test_merged_table_equals_the_upsert_of_all_requests(spark, scratch, sf01):
+    classified = classify_universe_bars(
+        read_listings(spark, f"{sf01}/listings.parquet"), read_raw_bars(spark, f"{sf01}/raw_bars.parquet")
+    ).checkpoint()
+    for start, end in (("2000-01-01", "2025-11-01"), ("2025-11-01", "2025-12-05"), ("2025-12-05", "2030-01-01")):
+        merge_prices(spark, scratch, classified.where(f"fetched_at >= '{start}' and fetched_at < '{end}'"))
+    assert _rows(merged_prices(spark, scratch).read().select(PRICE_COLUMNS)) == _rows(upsert_price_table(classified))
