@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.jobs import common
 from candela.operators import labels as lab
+from candela.operators.dated_features import feature_snapshots, trading_days
 from candela.operators.features import feature_snapshot
 from candela.operators.models import model_coefficients
 from candela.operators.ranking import split_train_test as split_rows
+from candela.plans import backtest as bt
 from candela.plans import forecast as fc
 from candela.session import checkpoint_root, new_location
 from candela.sources import read_price_table
@@ -106,3 +108,37 @@ def forecast_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = read_price_table(spark, f"{location}/prices")
     result = fc.forecast_run(spark, stored, common.PRED_DATE, output=location, days=common.LOOKBACK_DAYS)
     return result.scores
+
+
+def _stored_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The price table, written once because several steps read it."""
+    location = new_location(spark, "prices")
+    common.prices(spark, sf_dir).write.parquet(location)
+    return read_price_table(spark, location)
+
+
+def feature_snapshot_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feature snapshot for every trading day, each with its own one-year lookback."""
+    prices = _stored_prices(spark, sf_dir)
+    return feature_snapshots(prices, trading_days(prices), common.LOOKBACK_DAYS)
+
+
+def feature_signal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How strongly each feature goes with the next return, over all trading days."""
+    prices = _stored_prices(spark, sf_dir)
+    return bt.feature_signal(feature_snapshots(prices, trading_days(prices), common.LOOKBACK_DAYS), prices)
+
+
+def rolling_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Error of the close model month by month, each fitted on the months before."""
+    return bt.rolling_backtest(spark, _stored_prices(spark, sf_dir), new_location(spark, "backtest"), common.LOOKBACK_DAYS)
+
+
+def stock_choice_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly return of the stocks with the best forecasts, beside that of all stocks."""
+    return bt.stock_choice_backtest(spark, _stored_prices(spark, sf_dir), new_location(spark, "choices"), common.LOOKBACK_DAYS)
+
+
+def forecast_next_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stocks ranked by their forecast return for the day after the last stored bar."""
+    return bt.forecast_next_day(spark, _stored_prices(spark, sf_dir), common.LOOKBACK_DAYS)

@@ -10,6 +10,7 @@ single sort; Spark prunes the window expressions a projection does not use.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -227,7 +228,7 @@ def stock_stats(state: DataFrame) -> DataFrame:
     return state.select("Stock_ID", "max_Close", "avg_volume_20", "max_close_20", "min_close_20")
 
 
-def raw_features(state: DataFrame) -> DataFrame:
+def raw_features(state: DataFrame, keys: Sequence[str] = ("Stock_ID",)) -> DataFrame:
     """Every snapshot feature except the bias ratio, before missing values are filled.
 
     Only stocks with three bars or more and both latest volumes present get
@@ -235,7 +236,7 @@ def raw_features(state: DataFrame) -> DataFrame:
     kept beside the features.
     """
     return state.where((F.col("n_bars") >= 3) & _has_volumes()).select(
-        "Stock_ID",
+        *keys,
         "Date",
         "Close",
         "Volume",
@@ -290,6 +291,11 @@ def select_features(features: DataFrame) -> DataFrame:
     return features.select(SNAPSHOT_COLUMNS)
 
 
+def finished_features(state: DataFrame, keys: Sequence[str] = ("Stock_ID",)) -> DataFrame:
+    """All snapshot features of each state row, undefined ones as 0, beside ``keys`` and helper columns."""
+    return add_bias_ratio(fill_features(raw_features(state, keys)))
+
+
 def feature_snapshot(prices: DataFrame, pred_date: dt.date, days: int = 365) -> DataFrame:
     """One row of 32 technical features per stock for ``pred_date``.
 
@@ -297,8 +303,7 @@ def feature_snapshot(prices: DataFrame, pred_date: dt.date, days: int = 365) ->
     on or after ``pred_date`` never change it. A stock needs three bars in
     the lookback and volumes on its last two bars.
     """
-    state = lookback_state(prices, pred_date, days)
-    return select_features(add_bias_ratio(fill_features(raw_features(state))))
+    return select_features(finished_features(lookback_state(prices, pred_date, days)))
 
 
 def bar_changes(prices: DataFrame, pred_date: dt.date, days: int = 365) -> DataFrame:
@@ -327,6 +332,7 @@ __all__ = [
     "drop_incomplete",
     "feature_snapshot",
     "fill_features",
+    "finished_features",
     "latest_pct_change",
     "latest_state",
     "lookback_state",

@@ -6,11 +6,15 @@ coefficients, the intercept excluded, have the smallest Euclidean norm.
 
 It runs as a tall-skinny QR: each partition factors its block of rows
 ``[1, X, y]`` with NumPy inside a ``mapInPandas`` task and emits only the
-small triangular factor (at most ``p + 2`` rows). The driver stacks those
-factors (their number is bounded by the partition count, not the rows),
-factors them once more and solves a ``p``-by-``p`` system with an SVD. The
-QR route keeps the precision of the data, where normal equations would
-square its condition number.
+small triangular factor (at most ``p + 2`` rows). Executors stack the factors
+of 256 partitions and factor them again, and then those results, so the driver
+gets one factor however many partitions there are. It solves a ``p``-by-``p`` system
+with an SVD. The QR route keeps the precision of the data, where normal
+equations would square its condition number.
+
+Rows can be factored by group, such as the month of a backtest. Factors of
+groups merge like those of partitions, which gives the fit of all rows up to
+each month without reading a row twice (``running_fits``).
 
 Scoring is a column expression, ``intercept + sum(coef * x)``, so it stays in
 generated code on the executors.
@@ -18,11 +22,13 @@ generated code on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,55 +64,91 @@ def design_matrix(df: DataFrame, inputs: Sequence[str], label: str, keep: Sequen
     return df.select(cols).dropna(subset=[*inputs, label])
 
 
-def _partition_factor(width: int):
-    def factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Fold Arrow batches into one running factor, so a task holds one
-        # batch and a (p + 2)-square matrix at a time.
-        r, n = None, 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            a = np.hstack([np.ones((len(batch), 1)), batch.to_numpy(dtype=np.float64)])
-            n += len(batch)
-            r = np.linalg.qr(a if r is None else np.vstack([r, a]), mode="r")
-        if r is None:
-            return
-        out = pd.DataFrame(r, columns=[f"r{i}" for i in range(width)])
-        # The row count travels on the factor's first row only.
-        out["n"] = np.zeros(len(out), dtype=np.int64)
-        out.loc[0, "n"] = n
-        yield out
-
-    return factor
+# Partitions whose factors one executor task merges.
+_MERGED_AT_ONCE = 256
 
 
-# Singular values of the scaled inputs below this part of the largest come from
-# inputs that depend on one another.
-_DEPENDENT = 1e-12
+def _factor(*blocks: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.vstack(blocks), mode="r")
+
+
+def _partition_factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One factor for each group of a partition; a task holds a batch and one small matrix a group."""
+    factors: dict[object, np.ndarray] = {}
+    sizes: Counter = Counter()
+    for batch in batches:
+        for group, rows in batch.groupby("group"):
+            block = np.hstack([np.ones((len(rows), 1)), rows.drop(columns="group").to_numpy(dtype=np.float64)])
+            factors[group] = _factor(factors[group], block) if group in factors else _factor(block)
+            sizes[group] += len(rows)
+    if not factors:
+        return
+    part = TaskContext.get().partitionId() // _MERGED_AT_ONCE
+    yield pd.DataFrame(
+        {"group": list(factors), "part": part, "n": [sizes[g] for g in factors], "r": [r.ravel() for r in factors.values()]}
+    )
+
+
+def group_factors(df: DataFrame, inputs: Sequence[str], label: str, group: Column) -> DataFrame:
+    """``(group, n, r)``: the rows of each group and their triangular factor, written row by row.
+
+    Rows with a NULL input or label are left out. The number of groups is taken to be small, some thousands.
+    """
+    width = len(inputs) + 2
+    data = design_matrix(df.withColumn("group", group), inputs, label, keep=("group",))
+    kind = data.schema["group"].dataType
+    schema = T.StructType(
+        [T.StructField("group", kind), T.StructField("part", T.LongType()), T.StructField("n", T.LongType()),
+         T.StructField("r", T.ArrayType(T.DoubleType()))]
+    )
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = _factor(*[np.reshape(r, (-1, width)) for r in rows["r"]])
+        return pd.DataFrame({"group": rows["group"][:1], "part": 0, "n": rows["n"].sum(), "r": [whole.ravel()]})
+
+    parts = data.mapInPandas(_partition_factors, schema)
+    some = parts.groupBy("group", "part").applyInPandas(merge, schema)
+    return some.groupBy("group").applyInPandas(merge, schema).drop("part")
 
 
 def fit_least_squares(df: DataFrame, inputs: Sequence[str], label: str) -> LinearFit:
     """Minimum-norm least squares of ``label`` on ``inputs`` with an intercept."""
     inputs = list(inputs)
-    p = len(inputs)
-    width = p + 2
-    data = design_matrix(df, inputs, label, keep=()).select(*inputs, label)
-    schema = T.StructType(
-        [T.StructField(f"r{i}", T.DoubleType()) for i in range(width)] + [T.StructField("n", T.LongType())]
-    )
-    factors = data.mapInPandas(_partition_factor(width), schema)
-    # Bounded: at most p + 2 rows per partition of the training rows.
-    pdf = factors.toPandas()
-    if pdf.empty:
+    rows = group_factors(df, inputs, label, F.lit(0)).collect()
+    if not rows:
         raise ValueError("no complete rows to fit")
-    r_blocks = pdf[[f"r{i}" for i in range(width)]].to_numpy()
-    n_rows = int(pdf["n"].sum())
-    r = np.linalg.qr(r_blocks, mode="r")
-    return _solve(r, inputs, n_rows)
+    return _solve(np.reshape(rows[0]["r"], (-1, len(inputs) + 2)), inputs, rows[0]["n"])
+
+
+def running_fits(
+    df: DataFrame, inputs: Sequence[str], label: str, group: Column, ends: Iterable[object]
+) -> list[tuple[object, LinearFit]]:
+    """For each of ``ends``, the fit of the rows of all groups before it; none where there are no such rows.
+
+    The driver gets one factor a group and merges them one after another.
+    """
+    inputs = list(inputs)
+    factors = sorted(group_factors(df, inputs, label, group).collect(), key=lambda r: r["group"], reverse=True)
+    fits, before, n = [], np.zeros((0, len(inputs) + 2)), 0
+    for end in sorted(ends):
+        while factors and factors[-1]["group"] < end:
+            row = factors.pop()
+            before, n = _factor(before, np.reshape(row["r"], (-1, len(inputs) + 2))), n + row["n"]
+        if n:
+            fits.append((end, _solve(before, inputs, n)))
+    return fits
+
+
+# Singular values of the scaled inputs below this part of the largest come from
+# inputs that depend on one another.
+_DEPENDENT = 1e-12
+# An input whose values deviate less than this from their mean is constant but for rounding.
+_CONSTANT = 1e-10
 
 
 def _solve(r: np.ndarray, inputs: list[str], n_rows: int) -> LinearFit:
     p = len(inputs)
+    r = np.vstack([r, np.zeros((max(0, p + 2 - len(r)), p + 2))])  # fewer rows than inputs
     r11 = r[0, 0]
     r1x = r[0, 1 : p + 1]
     r1y = r[0, p + 1]
@@ -117,7 +159,9 @@ def _solve(r: np.ndarray, inputs: list[str], n_rows: int) -> LinearFit:
     # Dependence is judged on columns of unit length and doesn't change with
     # the number of rows.
     length = np.linalg.norm(rxx, axis=0)
-    length[length == 0] = 1.0
+    constant = length <= _CONSTANT * np.sqrt(n_rows)
+    rxx = np.where(constant, 0.0, rxx)
+    length[constant] = 1.0
     u, s, vt = np.linalg.svd(rxx / length)
     rank = int((s > _DEPENDENT * (s.max() if s.size else 0.0)).sum())
     beta = vt[:rank].T @ ((u[:, :rank].T @ rxy) / s[:rank]) / length
