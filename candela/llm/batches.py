@@ -15,7 +15,7 @@ from candela.session import new_location
 # Bytes of text worked on at once; bounds memory whatever the batch size.
 SLICE_BYTES = 8 << 20
 # The same for work that needs many values for each byte, such as a piece lattice.
-SMALL_SLICE_BYTES = 2 << 20
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
+from candela.llm.byte_trie import ByteTrie, build_trie
 from candela.llm.text import U64, distinct, gather, mix, run_hashes
 
 # Weight that each byte of a piece adds in the forward pass, so that sums over
@@ -30,22 +32,11 @@ class Pieces:
     first_byte_id: int
 
     @cached_property
-    def trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """Children by node and byte (0: none), and the piece that ends at each node (-1: none)."""
-        children: dict[tuple[int, int], int] = {}
-        ends = {}
-        for i, piece in enumerate(self.pieces):
-            node = 0
-            for b in piece if not self.first_byte_id <= i < self.first_byte_id + 256 else b"":
-                node = children.setdefault((node, b), len(children) + 1)
-            if node:
-                ends[node] = i
-        table = np.zeros((len(children) + 1, 256), np.int32)
-        keys = np.array(list(children), np.int64).reshape(-1, 2)
-        table[keys[:, 0], keys[:, 1]] = np.arange(1, len(children) + 1)
-        piece_at = np.full(len(children) + 1, -1, np.int32)
-        piece_at[list(ends)] = list(ends.values())
-        return table, piece_at
+    def trie(self) -> tuple[ByteTrie, np.ndarray]:
+        """A trie of the pieces that are more than a single-byte piece, and the id of each of its keys."""
+        single = range(self.first_byte_id, self.first_byte_id + 256)
+        known = {piece: i for i, piece in enumerate(self.pieces) if piece and i not in single}
+        return build_trie(pa.array(known, pa.binary())), np.array(list(known.values()), np.int32)
 
     @cached_property
     def joined(self) -> np.ndarray:
@@ -120,24 +111,23 @@ class Lattice:
         self._link(text, at)
 
     def _link(self, text: np.ndarray, at: np.ndarray) -> None:
-        table, piece_at = self.pieces.trie
+        trie, ids = self.pieces.trie
         unit = np.repeat(np.arange(len(self.sizes)), self.sizes)
         stop = at[1:][unit]
         found = []
-        pos, node, length = np.arange(len(text)), np.zeros(len(text), np.int32), 0
+        pos, node, length = np.arange(len(text)), np.full(len(text), trie.root, np.int32), 0
         char = np.flatnonzero((text & 0xC0) != 0x80)
         known = np.zeros(len(text), bool)  # the character that starts here is a piece itself
         width = np.diff(np.append(char, len(text)))
         size = np.zeros(len(text), np.int64)
         size[char] = width
         while len(pos):
-            node = table[node, text[pos + length]]
+            node, live = trie.step(node, text[pos + length])
             length += 1
-            live = node > 0
             pos, node = pos[live], node[live]
-            piece = piece_at[node]
+            piece = trie.key_at[node]
             hit = piece >= 0
-            found.append((pos[hit], length, piece[hit]))
+            found.append((pos[hit], length, ids[piece[hit]]))
             known[pos[hit][size[pos[hit]] == length]] = True
             more = pos + length < stop[pos]
             pos, node = pos[more], node[more]

@@ -14,6 +14,8 @@ strings, so the result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,20 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.functions import arrow_udf
 
-from candela.llm.batches import SLICE_BYTES, stored
+from candela.llm.batches import SLICE_BYTES, passing_tables, stored
 from candela.llm.key_filter import key_filter, may_be_in, passes
 from candela.llm.repeats import anchors
 from candela.llm.text import U64, byte_column, gather, mix, slices
 
 GRAM = 64
+Keep = Callable[[DataFrame, str], DataFrame]
 _SHORT = U64(32)  # marks keep 32 bits: they only select
 
 
 class SuffixIndex:
-    """The arrays of all batches added so far, at most one a level."""
+    """The arrays of all batches added so far, at most one a level; ``keep`` writes them."""
 
-    def __init__(self, length: int, gram: int = GRAM):
-        self.length, self.gram = length, gram
+    def __init__(self, keep: Keep, length: int, gram: int = GRAM):
+        self.keep, self.length, self.gram = keep, length, gram
         self.levels: dict[int, DataFrame] = {}
 
     def _marks(self, docs: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ class SuffixIndex:
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch of texts; returns the marks that it shares with itself or with an earlier batch."""
-        array = stored(self._marks(docs).groupBy("mark").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("mark"), "array")
+        array = self.keep(self._marks(docs).groupBy("mark").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("mark"), "array")
         met = array.where("again").select("mark")
         level = 0
         for other in [k for k in self.levels if k != level]:
@@ -60,7 +63,7 @@ class SuffixIndex:
         while level in self.levels:
             older = self.levels.pop(level)
             both = array.select("mark", F.lit(1).alias("n")).unionByName(older.select("mark", F.lit(1).alias("n")))
-            array = stored(both.groupBy("mark").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("mark"), "array")
+            array = self.keep(both.groupBy("mark").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("mark"), "array")
             met = met.unionByName(array.where("again").select("mark"))
             level += 1
         self.levels[level] = array
@@ -126,32 +129,35 @@ def _cut_out(texts: DataFrame, places: DataFrame, length: int, gram: int) -> Dat
                         [pa.array(ids[i + row[hit]]), pa.array(place[hit]), cut], names=["id", "begin", "text"]
                     )
 
-    return stored(texts.select("id", "begin", "text").mapInArrow(run, "id bigint, begin bigint, text binary"), "cuts")
+    return texts.select("id", "begin", "text").mapInArrow(run, "id bigint, begin bigint, text binary")
 
 
-def repeated_strings(docs: DataFrame, length: int, batches: int = 3) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int, keep: Keep, batches: int = 3) -> DataFrame:
     """``(id, start, n)``: every string of ``length`` bytes that also starts elsewhere, as runs of ``n`` starts.
 
-    ``docs`` has an integer ``id`` and a ``text``. Runs may overlap or repeat.
+    ``docs`` has an integer ``id`` and a ``text``. Runs may overlap or repeat. ``keep`` writes what the
+    result reads; tables of single steps are deleted as soon as the step is done.
     """
-    index = SuffixIndex(length)
-    part = F.pmod(F.xxhash64("id"), F.lit(batches))
-    met = [index.add(docs.where(part == k)) for k in range(batches)]
-    wanted = key_filter(stored(_union(met).distinct(), "met"), "mark")
+    with passing_tables(docs.sparkSession) as passing:
+        index = SuffixIndex(passing, length)
+        part = F.pmod(F.xxhash64("id"), F.lit(batches))
+        met = [index.add(docs.where(part == k)) for k in range(batches)]
+        wanted = key_filter(passing(_union(met).distinct(), "met"), "mark")
     texts, found = docs.withColumn("begin", F.lit(0).cast("bigint")), []
     for gram in (GRAM, length - length // 10, length):
-        runs = stored(_runs(texts, length, gram, wanted), "runs")
-        name = ["mark", "whole", "n"]
-        # Both values come from the same row: neither is ever null.
-        kinds = stored(
-            runs.groupBy(*name).agg(F.count("*").alias("copies"), F.first("id").alias("id"), F.first("start").alias("start")), "kinds"
-        )
-        found.append(runs.join(kinds.where("copies > 1").select(*name), name, "left_semi").select("id", "start", "n"))
-        if gram == length:
-            break
-        mixed = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
-        places = kinds.join(mixed.where("kinds > 1 and least = 1"), "mark").select("id", "start")
-        texts, wanted = _cut_out(texts, places, length, gram), None
+        with passing_tables(docs.sparkSession) as passing:
+            runs = passing(_runs(texts, length, gram, wanted), "runs")
+            name = ["mark", "whole", "n"]
+            # Both values come from the same row: neither is ever null.
+            kinds = passing(
+                runs.groupBy(*name).agg(F.count("*").alias("copies"), F.first("id").alias("id"), F.first("start").alias("start")), "kinds"
+            )
+            again = runs.join(kinds.where("copies > 1").select(*name), name, "left_semi").select("id", "start", "n")
+            found.append(keep(again, "found"))
+            if gram < length:
+                mixed = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
+                places = kinds.join(mixed.where("kinds > 1 and least = 1"), "mark").select("id", "start")
+                texts, wanted = keep(_cut_out(texts, places, length, gram), "cuts"), None
     return _union(found)
 
 
@@ -170,9 +176,9 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     the input, so every copy goes, the first one too. A null text is empty.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    runs = stored(
-        repeated_strings(rows, length).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeated"
-    )
+    with passing_tables(docs.sparkSession) as passing:
+        found = repeated_strings(rows, length, passing)
+        runs = stored(found.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeated")
 
     def cut(batches):
         for batch in batches:
