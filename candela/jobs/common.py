@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candela.operators.validation import EXTREME_THRESHOLD
+from candela.operators.validation import EXTREME_THRESHOLD, requests_with
 from candela.plans.ingest import classify_universe_bars, price_table
 from candela.sources import read_fetches, read_listings, read_raw_bars
 
@@ -48,3 +49,10 @@ def classified(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price table an ingest of every landed request builds."""
     return price_table(classified(spark, sf_dir))
+
+
+def prices_of(spark: SparkSession, sf_dir: str, stock_id: str) -> DataFrame:
+    """One stock's rows of the price table, from the requests that returned the stock."""
+    wanted = requests_with(raw_bars(spark, sf_dir), stock_id)
+    classified = classify_universe_bars(listings(spark, sf_dir), wanted, EXTREME_THRESHOLD)
+    return price_table(classified.where(F.col("Stock_ID") == stock_id))

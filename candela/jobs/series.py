@@ -50,7 +50,7 @@ def moving_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stock_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One stock's last five years with averages over its full history."""
-    table = ser.with_ma_table(common.prices(spark, sf_dir))
+    table = ser.with_ma_table(common.prices_of(spark, sf_dir, common.CHART_STOCK))
     return ser.stock_history(table, common.CHART_STOCK, common.CHART_END, common.HISTORY_DAYS)
 
 
@@ -61,7 +61,7 @@ def price_series_long(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_chart_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chart data of one stock over the last year, in long form."""
-    table = ser.with_ma_table(common.prices(spark, sf_dir))
+    table = ser.with_ma_table(common.prices_of(spark, sf_dir, common.CHART_STOCK))
     one = ser.stock_history(table, common.CHART_STOCK, common.CHART_END, common.CHART_DAYS)
     return ser.price_series_long(one, keys=("Date",))
 

@@ -158,6 +158,15 @@ def expand_copies(df: DataFrame, piece: int = COPY_PIECE) -> DataFrame:
     return small.unionByName(big).drop("_copy", "n_copies")
 
 
+def requests_with(raw: DataFrame, stock_id: str) -> DataFrame:
+    """All bars of the requests that returned a bar of one stock.
+
+    A bar is judged within its request, so these are the rows that stock's validation needs.
+    The search for the requests reads one column behind a filter that reaches the scan.
+    """
+    return raw.join(raw.where(F.col("Stock_ID") == stock_id).select("fetch_id").distinct(), "fetch_id", "left_semi")
+
+
 def classify_bars(raw: DataFrame, threshold: float = EXTREME_THRESHOLD) -> DataFrame:
     """Each distinct landed row with ``outcome``: ``clean``, ``dropped`` or a reason.
 

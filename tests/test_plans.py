@@ -31,3 +31,8 @@ def test_date_filter_moves_below_the_price_shuffle(spark, sf01):
     prices = common.prices(spark, sf01).where("Date >= DATE '2025-01-02'")
     plan = prices._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [Stock_ID") < plan.index("2025-01-02")
+
+
+def test_one_stock_read_filters_the_scan(spark, sf01):
+    plan = _plan(common.prices_of(spark, sf01, "2599"))
+    assert "EqualTo(Stock_ID,2599)" in plan
