@@ -9,10 +9,13 @@ full. Equal sets count as one until the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.batches import SLICE_BYTES, passing_tables, stored
@@ -22,6 +25,7 @@ from candela.llm.text import U64, byte_column, mix, slices, words
 
 _LINES = 1 << 20
 _SHORT = 96
+_RANGES = 4
 
 
 def _lines(column: pa.Array, least: int):
@@ -178,9 +182,12 @@ def repeated_lines(
                 ), "kinds",
             )
 
-        def confirmed(pairs: DataFrame) -> DataFrame:
+        def confirmed(pairs_in: Callable[[Column], DataFrame]) -> DataFrame:
             with passing_tables(docs.sparkSession) as keep_pairs:
-                pairs = keep_pairs(_alike(pairs.select("late", "early", "most_apart").distinct(), kinds), "pairs")
+                # One range of words after another, so that the shuffles of one are gone before the next.
+                ranges = [F.pmod("token", F.lit(_RANGES)) == k for k in range(_RANGES)]
+                parts = [keep_pairs(pairs_in(r).select("late", "early", "most_apart").distinct(), "range") for r in ranges]
+                pairs = keep_pairs(_alike(reduce(DataFrame.unionByName, parts).distinct(), kinds), "pairs")
                 ends = pairs.select(F.col("late").alias("at")).union(pairs.select("early"))
                 sets = keep_pairs(_sets(texts, rarity, least_words, ends), "sets")
                 one = lambda end: sets.select(F.col("at").alias(end), F.col("tokens").alias(f"{end}_set"))
@@ -189,14 +196,22 @@ def repeated_lines(
                 found = pairs.join(one("late"), "late").join(one("early"), "early").where(similar)
                 return keep(found.select(F.col("late").alias("at"), F.lit(True).alias("matched")).distinct(), "matched")
 
-        places = _places(kinds.withColumn("settled", F.lit(False)), percent)
-        rarest = places.where("rarest")
-        first = rarest.groupBy("token").agg(F.min(F.struct("at", "parity", "size", "place", "settled")).alias("f"), F.count("*").alias("n"))
-        settled = confirmed(_possible(rarest, first.where("n > 1").select("token", "f.*"), percent))
+        open_places = _places(kinds.withColumn("settled", F.lit(False)), percent)
+
+        def with_first(part: Column) -> DataFrame:
+            rarest = open_places.where("rarest").where(part)
+            first = rarest.groupBy("token").agg(
+                F.min(F.struct("at", "parity", "size", "place", "settled")).alias("f"), F.count("*").alias("n")
+            )
+            return _possible(rarest, first.where("n > 1").select("token", "f.*"), percent)
+
+        settled = confirmed(with_first)
         marked = keep(kinds.join(settled, "at", "left").withColumn("settled", F.col("matched").isNotNull()).drop("matched", "shape"), "marked")
         places = _places(marked, percent)
         smaller = F.col("size") <= F.col("e_size")
-        matched = settled.union(confirmed(_possible(places.where("rarest"), places, percent).where(smaller)))
+        matched = settled.union(
+            confirmed(lambda part: _possible(places.where("rarest").where(part), places.where(part), percent).where(smaller))
+        )
         gone = kinds.join(matched, "at", "left").select("name", "parity", "at", F.coalesce("matched", F.lit(False)).alias("matched"))
         repeated = F.col("matched") | (F.struct("id", "line") != F.col("at"))
         return stored(seen.join(gone, ["name", "parity"]).where(repeated).select("id", "line"), "repeated")
