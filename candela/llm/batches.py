@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 from candela.session import new_location
 
 # Bytes of text worked on at once; bounds memory whatever the batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # The same for work that needs many values for each byte, such as a piece lattice.
-SMALL_SLICE_BYTES = 1 << 20
+SMALL_SLICE_BYTES = 1 << 19
 
 
 def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
