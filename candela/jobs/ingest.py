@@ -93,7 +93,7 @@ def audit_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return val.audit_payload(rejects).select("fetch_id", "Stock_ID", "Date", "Reason", "Raw_Data")
 
 
-def _ingested(spark: SparkSession, sf_dir: str, on_conflict: str = "skip_rows") -> str:
+def ingested(spark: SparkSession, sf_dir: str, on_conflict: str = "skip_rows") -> str:
     """Validate every landed request and append it to new price and audit tables; return their location."""
     location = new_location(spark, "ingest")
     store.append_batch(spark, location, common.classified(spark, sf_dir), "landed", on_conflict)
@@ -102,7 +102,7 @@ def _ingested(spark: SparkSession, sf_dir: str, on_conflict: str = "skip_rows")
 
 def ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write both tables from every landed request, and report per ticker what was stored or why it failed."""
-    location = _ingested(spark, sf_dir)
+    location = ingested(spark, sf_dir)
     symbols = uni.universe(common.listings(spark, sf_dir))
     tables = store.read_prices(spark, location), store.read_audit(spark, location)
     return plan.ingest_report(symbols, common.raw_bars(spark, sf_dir), *tables)
@@ -110,12 +110,12 @@ def ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write both tables from every landed request; the stored price table."""
-    return store.read_prices(spark, _ingested(spark, sf_dir))
+    return store.read_prices(spark, ingested(spark, sf_dir))
 
 
 def ingest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write both tables from every landed request; the stored audit table."""
-    return store.read_audit(spark, _ingested(spark, sf_dir))
+    return store.read_audit(spark, ingested(spark, sf_dir))
 
 
 def ingest_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def ingest_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_skip_symbol(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write both tables by the rule that a conflicting request adds no bars; the stored price table."""
-    return store.read_prices(spark, _ingested(spark, sf_dir, "skip_symbol"))
+    return store.read_prices(spark, ingested(spark, sf_dir, "skip_symbol"))
 
 
 def upsert_prices(spark: SparkSession, sf_dir: str) -> DataFrame:

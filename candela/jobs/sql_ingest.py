@@ -365,3 +365,67 @@ MERGED_AUDIT_KEYS_SQL = (
     + """SELECT Date, Stock_ID, outcome AS Reason, max(fetched_at) AS fetched_at FROM classified
 WHERE outcome NOT IN ('clean', 'dropped') GROUP BY 1, 2, 3"""
 )
+
+# Every version of a bar: the answers of a day in order, where a value changed.
+PRICE_VERSIONS_SQL = (
+    "WITH "
+    + CLASSIFIED_BARS_CTE
+    + """, answers AS (
+  SELECT *, (Open, High, Low, Close, Volume) AS bar FROM classified WHERE outcome = 'clean'
+  QUALIFY row_number() OVER (PARTITION BY Stock_ID, Date, fetched_at ORDER BY fetch_id DESC,
+    Open DESC, High DESC, Low DESC, Close DESC, Volume DESC NULLS LAST) = 1
+), opened AS (
+  SELECT * FROM answers
+  WINDOW w AS (PARTITION BY Stock_ID, Date ORDER BY fetched_at)
+  QUALIFY row_number() OVER w = 1 OR bar IS DISTINCT FROM lag(bar) OVER w
+)
+SELECT Stock_ID, Date, CAST(row_number() OVER w AS INTEGER) AS version, Open, High, Low, Close, Volume, Type,
+       fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM opened WINDOW w AS (PARTITION BY Stock_ID, Date ORDER BY fetched_at)"""
+)
+
+# Runs of missed trading days, from a list of every day each stock should have.
+HISTORY_GAPS_SQL = (
+    "WITH "
+    + PRICE_TABLE_CTE
+    + """, days AS (
+  SELECT Date, row_number() OVER (ORDER BY Date) AS n FROM (SELECT DISTINCT Date FROM prices)
+), stocks AS (
+  SELECT Stock_ID, any_value(Type) AS Type, min(Date) AS first_date FROM prices GROUP BY Stock_ID
+), missed AS (
+  SELECT s.Stock_ID, s.Type, d.Date, d.n, d.n - row_number() OVER (PARTITION BY s.Stock_ID ORDER BY d.n) AS run,
+         EXISTS (SELECT 1 FROM classified c WHERE c.Stock_ID = s.Stock_ID AND c.Date = d.Date
+                 AND c.outcome NOT IN ('clean', 'dropped')) AS rejected
+  FROM stocks s JOIN days d ON d.Date > s.first_date
+  WHERE NOT EXISTS (SELECT 1 FROM prices p WHERE p.Stock_ID = s.Stock_ID AND p.Date = d.Date)
+)
+SELECT Stock_ID, any_value(Type) AS Type, min(Date) AS first_missing, max(Date) AS last_missing,
+       count(*) AS n_days, count(*) FILTER (WHERE rejected) AS n_rejected,
+       max(n) = (SELECT max(n) FROM days) AS is_open
+FROM missed GROUP BY Stock_ID, run"""
+)
+
+# The price table adjusted for dividends; a request's ratios meet by a join of each stored bar with the next.
+ADJUSTED_PRICES_SQL = (
+    "WITH "
+    + PRICE_TABLE_CTE
+    + """, pairs AS (
+  SELECT Stock_ID, Date AS day, lead(Date) OVER (PARTITION BY Stock_ID ORDER BY Date) AS next_day FROM prices
+), ratios AS (
+  SELECT fetch_id, Stock_ID, Date, max(fetched_at) AS fetched_at, max(Adj_Close / Close) AS ratio
+  FROM bars WHERE ts <= fetched_at AND Close > 0 AND Adj_Close > 0 GROUP BY 1, 2, 3
+), steps AS (
+  SELECT p.Stock_ID, p.day, arg_max(a.ratio / b.ratio, (b.fetched_at, b.fetch_id)) AS step
+  FROM pairs p
+  JOIN ratios a ON a.Stock_ID = p.Stock_ID AND a.Date = p.day
+  JOIN ratios b ON b.Stock_ID = p.Stock_ID AND b.Date = p.next_day AND b.fetch_id = a.fetch_id
+  GROUP BY 1, 2
+), factors AS (
+  SELECT p.Stock_ID, p.day, product(coalesce(s.step, 1)) OVER (
+           PARTITION BY p.Stock_ID ORDER BY p.day DESC ROWS UNBOUNDED PRECEDING) AS factor
+  FROM pairs p LEFT JOIN steps s ON s.Stock_ID = p.Stock_ID AND s.day = p.day
+)
+SELECT p.Date, p.Stock_ID, Open * factor AS Open, High * factor AS High, Low * factor AS Low,
+       Close * factor AS Close, Volume, Type, factor
+FROM prices p JOIN factors f ON f.Stock_ID = p.Stock_ID AND f.day = p.Date"""
+)

@@ -46,7 +46,7 @@ def classify_universe_bars(
     return classify_bars(restrict_to_universe(raw, universe(listings)), threshold)
 
 
-def _apply_order() -> F.Column:
+def apply_order() -> F.Column:
     return F.struct(F.col("fetched_at"), F.col("fetch_id"), *[F.col(c) for c in _BAR_VALUES])
 
 
@@ -65,7 +65,7 @@ def _one_per_key(
     bar = F.struct(*[F.col(c) for c in columns if c not in keys])
     return (
         clean.groupBy(*keys)
-        .agg(choose(bar, _apply_order()).alias("bar"))
+        .agg(choose(bar, apply_order()).alias("bar"))
         .select(*[F.col(c if c in keys else f"bar.{c}") for c in columns])
     )
 

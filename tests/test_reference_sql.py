@@ -37,6 +37,9 @@ CASES = {
     "compact_prices": (tab.compact_prices, sqi.PRICES_BY_YEAR_SQL),
     "audit_summary": (ing.audit_summary, sqi.AUDIT_SUMMARY_SQL),
     "request_quality": (ing.request_quality, sqi.REQUEST_QUALITY_SQL),
+    "price_versions": (tab.price_versions, sqi.PRICE_VERSIONS_SQL),
+    "history_gaps": (tab.history_gaps, sqi.HISTORY_GAPS_SQL),
+    "adjust_prices": (tab.adjust_prices, sqi.ADJUSTED_PRICES_SQL),
     "append_prices": (tab.append_prices, sqi.APPENDED_PRICES_SQL),
     "load_prices": (ser.load_prices, sqs.LOAD_PRICES_SQL),
     "distinct_stocks": (ser.distinct_stocks, sqs.DISTINCT_STOCKS_SQL),
@@ -81,6 +84,8 @@ CASES = {
 
 # The folder with nulls, repeated rows and repeated keys, for the core jobs.
 ODD_CASES = [
+    "price_versions",
+    "history_gaps",
     "ingest",
     "ingest_skip_symbol",
     "merge_prices",
