@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.functions import arrow_udf
 
-from candela.llm.batches import SLICE_BYTES, passing_tables, stored
+from candela.llm.batches import SLICE_BYTES, parts, passing_tables, stored
 from candela.llm.key_filter import key_filter, may_be_in, passes
 from candela.llm.repeats import anchors
 from candela.llm.text import U64, byte_column, gather, mix, slices
 
 GRAM = 64
 Keep = Callable[[DataFrame, str], DataFrame]
+_CUT_BYTES = 1 << 20
 _SHORT = U64(32)  # marks keep 32 bits: they only select
 
 
@@ -120,14 +121,18 @@ def _cut_out(texts: DataFrame, places: DataFrame, length: int, gram: int) -> Dat
                 for start, n, _, _ in anchors(part, at, length, gram):
                     row = np.searchsorted(at, start, "right") - 1
                     place = begin[i + row] + start - at[row]
-                    hit = np.flatnonzero(passes(wanted.value, _place_key(ids[i + row], place)))
-                    found, bounds = gather(part, start[hit], start[hit] + n[hit] - 1 + length)
-                    cut = pa.Array.from_buffers(
-                        pa.binary(), len(hit), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(found)]
-                    )
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[i + row[hit]]), pa.array(place[hit]), cut], names=["id", "begin", "text"]
-                    )
+                    every = np.flatnonzero(passes(wanted.value, _place_key(ids[i + row], place)))
+                    # Runs overlap: in monotonous text a run starts at each byte, and all of them are far longer than the text.
+                    size = np.concatenate([[0], np.cumsum(n[every] - 1 + length)])
+                    for a, b in slices(size, _CUT_BYTES):
+                        hit = every[a:b]
+                        found, bounds = gather(part, start[hit], start[hit] + n[hit] - 1 + length)
+                        cut = pa.Array.from_buffers(
+                            pa.binary(), len(hit), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(found)]
+                        )
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(ids[i + row[hit]]), pa.array(place[hit]), cut], names=["id", "begin", "text"]
+                        )
 
     return texts.select("id", "begin", "text").mapInArrow(run, "id bigint, begin bigint, text binary")
 
@@ -181,7 +186,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         runs = stored(found.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeated")
 
     def cut(batches):
-        for batch in batches:
+        for batch in parts(batches):
             out = []
             for data, found in zip(batch.column("text"), batch.column("runs")):
                 data = np.frombuffer(data.as_buffer(), np.uint8)
