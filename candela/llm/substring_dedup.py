@@ -15,6 +15,7 @@ strings, so the result is exact.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -149,20 +150,23 @@ def repeated_strings(docs: DataFrame, length: int, keep: Keep, batches: int = 3)
         met = [index.add(docs.where(part == k)) for k in range(batches)]
         wanted = key_filter(passing(_union(met).distinct(), "met"), "mark")
     texts, found = docs.withColumn("begin", F.lit(0).cast("bigint")), []
+    cuts = ExitStack()
     for gram in (GRAM, length - length // 10, length):
-        with passing_tables(docs.sparkSession) as passing:
+        with passing_tables(docs.sparkSession) as passing, cuts:  # the cuts that this step reads go with it
+            cuts = ExitStack()
             runs = passing(_runs(texts, length, gram, wanted), "runs")
             name = ["mark", "whole", "n"]
             # Both values come from the same row: neither is ever null.
-            kinds = passing(
-                runs.groupBy(*name).agg(F.count("*").alias("copies"), F.first("id").alias("id"), F.first("start").alias("start")), "kinds"
-            )
+            kinds = runs.groupBy(*name).agg(F.count("*").alias("copies"), F.first("id").alias("id"), F.first("start").alias("start"))
+            # The last runs are single strings; those without a copy are of no more use.
+            kinds = passing(kinds if gram < length else kinds.where("copies > 1").select(*name, "copies"), "kinds")
             again = runs.join(kinds.where("copies > 1").select(*name), name, "left_semi").select("id", "start", "n")
             found.append(keep(again, "found"))
             if gram < length:
                 mixed = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
                 places = kinds.join(mixed.where("kinds > 1 and least = 1"), "mark").select("id", "start")
-                texts, wanted = keep(_cut_out(texts, places, length, gram), "cuts"), None
+                keep_cuts = cuts.enter_context(passing_tables(docs.sparkSession))
+                texts, wanted = keep_cuts(_cut_out(texts, places, length, gram), "cuts"), None
     return _union(found)
 
 
