@@ -46,6 +46,17 @@ def add_columns(
     return df.mapInArrow(run, T.StructType([*kept, *fields]))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores behind it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """A public vocabulary's file, from ``folder`` or else the one that TOKENIZER_DIR names.
 

@@ -52,8 +52,7 @@ def may_be_in(keys: DataFrame, key: str, column: Column) -> Column:
 def without(df: DataFrame, key: str, gone: DataFrame) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not among those of the one-column ``gone``."""
     name = gone.columns[0]
-    checked = df.withColumn("_maybe", may_be_in(gone, name, F.col(key)))
-    maybe = checked.where("_maybe").drop("_maybe")
-    return checked.where("not _maybe").drop("_maybe").unionByName(
-        maybe.join(gone.select(F.col(name).alias("_gone")), F.col(key) == F.col("_gone"), "left_anti")
-    )
+    listed = gone.select(F.col(name).alias("gone"))
+    may_go = may_be_in(gone, name, F.col(key))
+    maybe = df.where(may_go)
+    return df.where(~may_go).unionByName(maybe.join(listed, maybe[key] == listed["gone"], "left_anti"))

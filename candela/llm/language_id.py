@@ -38,12 +38,18 @@ def _sample(docs: DataFrame, key: str, lang: str, per_language: int) -> Column:
     """A condition that keeps the ``per_language`` rows of each language with the lowest hashed keys.
 
     Only keys and languages are read to set the cut-offs, one a language.
+    Hashes spread evenly, so a language's size tells below which one some twice as many rows as needed lie;
+    only these are ranked, however large the language is.
     """
     place = F.xxhash64(F.col(key))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), place.alias("place"))
+    near = F.lit(False)
+    for name, n in labelled.groupBy("lang").agg(F.count("*")).collect():
+        bound = (1 << 64) * min(n, 2 * per_language + 100) // n - (1 << 63) - 1
+        near = near | ((F.col("lang") == name) & (F.col("place") <= bound))
     cuts = (
-        docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), place.alias("place"))
-        .withColumn("rank", rank).where(F.col("rank") <= per_language)
+        labelled.where(near).withColumn("rank", rank).where(F.col("rank") <= per_language)
         .groupBy("lang").agg(F.max("place").alias("cut")).collect()
     )
     chosen = F.lit(False)

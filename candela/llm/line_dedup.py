@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.batches import SLICE_BYTES, passing_tables, stored
+from candela.llm.batches import SLICE_BYTES, free_names, passing_tables, stored
 from candela.llm.key_filter import key_filter, may_be_in, passes
 from candela.llm.rarity import SLOTS, rarity_table
 from candela.llm.text import U64, byte_column, mix, slices, words
@@ -269,17 +269,16 @@ def remove_repeated_lines(
     a null text stays null. Keys are distinct integers.
     """
     lines = stored(
-        repeated_lines(docs, key, text, percent, least_words).groupBy("id").agg(F.collect_set("line").alias("_gone")), "removed"
+        repeated_lines(docs, key, text, percent, least_words).groupBy("id").agg(F.collect_set("line").alias("gone")), "removed"
     )
     # Only texts that may lose a line are moved to meet their list of lines.
     columns = [c for c in docs.columns if c.lower() != "lines_removed"]
-    checked = docs.select(*columns, F.col(key).cast("bigint").alias("_id")).withColumn(
-        "_maybe", may_be_in(lines, "id", F.col("_id"))
+    ids, maybe, gone = free_names(docs, "id", "maybe", "gone")
+    checked = docs.select(*columns, F.col(key).cast("bigint").alias(ids)).withColumn(maybe, may_be_in(lines, "id", F.col(ids)))
+    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(gone, i))
+    cut = checked.where(F.col(maybe)).join(lines.toDF(ids, gone), ids, "left").withColumn(
+        text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     )
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_gone", i))
-    cut = checked.where("_maybe").join(lines.withColumnRenamed("id", "_id"), "_id", "left").withColumn(
-        text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    )
-    return checked.where("not _maybe").select(*columns, F.lit(0).alias("lines_removed")).unionByName(
-        cut.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+    return checked.where(~F.col(maybe)).select(*columns, F.lit(0).alias("lines_removed")).unionByName(
+        cut.select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias("lines_removed"))
     )

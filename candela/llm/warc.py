@@ -7,6 +7,7 @@ the payload's digest, so it holds one record at a time.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -43,11 +44,25 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+
+
+def _fits(payload: bytes, digest: str) -> bool:
+    """Whether a digest like ``sha1:<base32>`` or ``sha256:<hex>`` is the payload's; an unknown kind is not checked."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in _DIGESTS:
+        return True
+    found = hashlib.new(kind, payload).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Yield the records of a gzip-compressed archive in order.
 
     Raises ``ValueError`` for a member that ends early, holds more or less than
-    its content length says, or whose payload does not match its digest.
+    its content length says, or whose payload does not match its digest. A
+    response without a digest is read as it is.
     """
     raw = stream.read(_CHUNK)
     while raw:
@@ -67,8 +82,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             raise ValueError("a record does not match its content length")
         head, _, payload = bytes(data[at + 4 : -4]).partition(_END)
         record = Record(headers, _fields(head), payload)
-        digest = headers.get("warc-payload-digest", "")
-        if headers["warc-type"] == "response" and digest != f"sha256:{hashlib.sha256(payload).hexdigest()}":
+        if headers["warc-type"] == "response" and not _fits(payload, headers.get("warc-payload-digest", "")):
             raise ValueError(f"the payload of {headers['warc-record-id']} does not match its digest")
         yield record
         raw = raw or stream.read(_CHUNK)

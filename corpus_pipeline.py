@@ -23,8 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.classify(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    # Columns go by place meanwhile, so that none can have the name of a new one.
+    places = [f"c{i}" for i in range(len(docs.columns))]
+    found = language_id.classify(docs.toDF(*places), model, text=places[docs.columns.index("text")])
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(places).toDF(*docs.columns)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

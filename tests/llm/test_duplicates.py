@@ -8,6 +8,7 @@ import numpy as np
 
 from candela.llm import vector_links
 from candela.llm.decontamination import find_leaks
+from candela.llm.key_filter import without
 from candela.llm.line_dedup import remove_repeated_lines
 from candela.llm.near_duplicates import near_duplicates
 from candela.llm.substring_dedup import remove_repeated_strings
@@ -59,6 +60,16 @@ def test_repeated_lines_match_brute_force(spark):
     got = remove_repeated_lines(documents(spark, texts))
     assert {r["doc_id"]: r["text"] for r in got.collect()} == expected
     assert got.columns == ["doc_id", "text", "component", "score", "lines_removed"]
+
+
+def test_tables_may_have_columns_named_like_those_of_the_steps(spark):
+    own = ["_gone", "gone", "_maybe", "maybe", "id", "_id"]
+    docs = spark.createDataFrame([(i, "one two three\nnumber %d" % i, *[c] * 5, "x") for i, c in enumerate("abc")], ["doc_id", "text", *own])
+    cut = remove_repeated_lines(docs)
+    assert cut.columns == [*docs.columns, "lines_removed"]
+    assert sorted((r["doc_id"], r["text"].count("\n"), r["id"]) for r in cut.collect()) == [(0, 1, "a"), (1, 0, "b"), (2, 0, "c")]
+    left = without(docs, "doc_id", docs.where("doc_id = 1").select("doc_id"))
+    assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [0, 2]
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -80,6 +81,17 @@ def test_damaged_archives_are_refused():
             list(warc.read_records(io.BytesIO(bad)))
 
 
+def test_archives_with_other_digests_are_read():
+    plain = gzip.decompress(warc.format_record(1, "u", b"hello", 5, "0" * 64, None))
+    ours = b"WARC-Payload-Digest: sha256:" + b"0" * 64 + b"\r\n"
+    right = base64.b32encode(hashlib.sha1(b"hello").digest())
+    for line in (b"", b"WARC-Payload-Digest: sha1:" + right + b"\r\n", b"WARC-Payload-Digest: md5:" + hashlib.md5(b"hello").hexdigest().encode() + b"\r\n"):
+        assert [r.payload for r in warc.read_records(io.BytesIO(gzip.compress(plain.replace(ours, line))))] == [b"hello"]
+    wrong = plain.replace(ours, b"WARC-Payload-Digest: sha1:" + right[::-1] + b"\r\n")
+    with pytest.raises(ValueError):
+        list(warc.read_records(io.BytesIO(gzip.compress(wrong))))
+
+
 def test_languages_are_told_apart(spark):
     # Two invented languages with different letters.
     rows = [(i, prose(i, 30, ("abcdefg", "mnopqrs")[i % 2]), "xy"[i % 2]) for i in range(80)]
@@ -91,6 +103,13 @@ def test_languages_are_told_apart(spark):
     assert [r["lang_pred"] == "und" for r in odd] == [True, True, True, False]
 
 
+def test_a_stage_keeps_columns_named_like_those_of_the_model(spark):
+    rows = [(i, prose(i, 30), "x", i / 2, "own") for i in range(4)] + [(4, "12", "x", 2.0, "own")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, score double, lang_pred string")
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows[:4]
+
+
 def test_texts_stay_when_no_language_is_labelled(spark):
     rows = [(i, t, None) for i, t in enumerate([None, "", "12 !?", "abc", "日本語", prose(1, 30)])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
