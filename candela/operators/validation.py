@@ -16,17 +16,12 @@ it fails:
    request's earliest valid date is never flagged, and copies of one date are
    judged alike.
 
-Everything is evaluated in one pass: one ``when`` chain for rules 1-3 and one
-window over ``fetch_id`` for rule 4. The window is keyed by request, not by
-stock, so a ticker polled thousands of times spreads over many tasks; a
-request itself holds at most one bar per day of the history it asked for.
-
-Exact copies of a landed row get the same outcome, so they are judged once:
-``classify_bars`` first collapses them into one row with ``n_copies``, an
-aggregate Spark combines on the map side before any shuffle. However many
-copies a request repeats, its window holds one row per distinct bar. Outputs
-that keep repeats expand the copies again (``expand_copies``), in pieces
-spread over tasks, so a row copied a billion times is not written by one task.
+Rules 1-3 are one ``when`` chain. For rule 4, each request's closes are first
+aggregated to one lowest and highest value a day, which Spark combines before
+any shuffle, and only the days with a move beyond the threshold are joined back
+to the bars. So a request's window holds one small row per day of its history
+however often a bar was landed, and copies never gather in one place: the
+join's large side keeps its rows as they are, and Spark splits a hot key there.
 """
 
 from __future__ import annotations
@@ -48,9 +43,6 @@ from candela.schemas import (
 
 EXTREME_THRESHOLD = 0.5
 
-# Copies of one row expanded by one task at most.
-COPY_PIECE = 4096
-
 _NUMERIC = [*PRICE_FIELDS, "Adj_Close"]
 
 
@@ -98,64 +90,25 @@ def _inconsistent() -> Column:
     return (h < o) | (h < lo) | (h < c) | (lo > o) | (lo > c)
 
 
-def _with_outcome(raw: DataFrame, threshold: float) -> DataFrame:
-    """Normalised rows plus ``outcome`` and ``pct_change`` (set on extreme rows)."""
-    df = _normalized(raw)
-    dropped = F.col("_ts").isNull() | (F.col("_ts") > F.col("fetched_at"))
-    base = (
-        F.when(dropped, F.lit(OUTCOME_DROPPED))
-        .when(_missing(), F.lit(REASON_MISSING))
-        .when(_nonpositive() | _inconsistent(), F.lit(REASON_LOGIC))
-    )
-    df = df.withColumn("_base", base)
-    # Latest earlier-dated valid bar of the same request: a range frame over
-    # the day number, ending one day before the current row. Copies of one
-    # date share a frame, so they are judged alike; among copies of the
-    # previous date the greatest close is taken, which keeps the result
-    # independent of row order.
-    day = F.unix_date(F.col("Date"))
-    w = Window.partitionBy("fetch_id").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
-    valid = F.col("_base").isNull()
-    prev = F.max(F.when(valid, F.struct(day.alias("d"), F.col("Close").alias("c")))).over(w)
-    df = df.withColumn("_prev_close", prev.getField("c"))
-    move = F.abs(F.try_divide(F.col("Close"), F.col("_prev_close")) - F.lit(1.0))
-    extreme = valid & F.col("_prev_close").isNotNull() & (move > F.lit(threshold))
-    return (
-        df.withColumn(
-            "outcome",
-            F.when(~valid, F.col("_base"))
-            .when(extreme, F.lit(REASON_EXTREME))
-            .otherwise(F.lit(OUTCOME_CLEAN)),
-        )
-        .withColumn("pct_change", F.when(extreme, move))
-        .drop("_base", "_prev_close", "_ts")
-    )
+def _move(close: str) -> Column:
+    return F.abs(F.try_divide(F.col(close), F.col("_prev_close")) - F.lit(1.0))
 
 
-def collapse_copies(raw: DataFrame) -> DataFrame:
-    """One row per distinct landed row, with ``n_copies``, the times it occurs."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+def _moved(close: str, threshold: float) -> Column:
+    return F.coalesce(_move(close) > F.lit(threshold), F.lit(False))
 
 
-def expand_copies(df: DataFrame, piece: int = COPY_PIECE) -> DataFrame:
-    """Each row repeated ``n_copies`` times, without the count column.
+def _extreme_days(valid: DataFrame, threshold: float) -> DataFrame:
+    """``(fetch_id, Date, _prev_close)`` of the days with a close that moved too far since the request's day before.
 
-    Rows with at most ``piece`` copies expand where they are. A row with more
-    is first cut into pieces of at most ``piece`` copies; the pieces are
-    spread over tasks by a hash of request, date and piece number, and each
-    task expands its own pieces, so no task writes a hot row's copies alone.
+    Copies of one date may differ; the greatest close of the day before
+    counts, which keeps the result independent of row order.
     """
-    copies = F.col("n_copies")
-    small = df.where(copies <= piece).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-    last_piece = ((copies - F.lit(1)) / F.lit(piece)).cast("long")
-    pieces = (
-        df.where(copies > piece)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
-        .repartition("fetch_id", "Date", "_piece")
-    )
-    size = F.least(F.lit(piece).cast("long"), copies - F.col("_piece") * F.lit(piece))
-    big = pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_piece")
-    return small.unionByName(big).drop("_copy", "n_copies")
+    days = valid.groupBy("fetch_id", "Date").agg(F.min("Close").alias("_low"), F.max("Close").alias("_high"))
+    before = F.lag("_high").over(Window.partitionBy("fetch_id").orderBy("Date"))
+    # No close between the two can move further than both.
+    moved = _moved("_low", threshold) | _moved("_high", threshold)
+    return days.withColumn("_prev_close", before).where(moved).select("fetch_id", "Date", "_prev_close")
 
 
 def requests_with(raw: DataFrame, stock_id: str) -> DataFrame:
@@ -168,15 +121,32 @@ def requests_with(raw: DataFrame, stock_id: str) -> DataFrame:
 
 
 def classify_bars(raw: DataFrame, threshold: float = EXTREME_THRESHOLD) -> DataFrame:
-    """Each distinct landed row with ``outcome``: ``clean``, ``dropped`` or a reason.
+    """Each landed row with ``outcome``: ``clean``, ``dropped`` or a reason.
 
     Columns: the raw columns (``Date`` as a calendar date, NaN as NULL),
-    ``n_copies`` (how often the row was landed), ``outcome`` and
-    ``pct_change`` (the move, on extreme rows only). Copies share their
-    outcome; ``expand_copies`` gives one row per landed row. The result does
-    not depend on row order or partitioning.
+    ``outcome`` and ``pct_change`` (the move, on extreme rows only). Repeats
+    are kept. The result does not depend on row order or partitioning.
     """
-    return _with_outcome(collapse_copies(raw), threshold)
+    df = _normalized(raw)
+    dropped = F.col("_ts").isNull() | (F.col("_ts") > F.col("fetched_at"))
+    base = (
+        F.when(dropped, F.lit(OUTCOME_DROPPED))
+        .when(_missing(), F.lit(REASON_MISSING))
+        .when(_nonpositive() | _inconsistent(), F.lit(REASON_LOGIC))
+    )
+    df = df.withColumn("_base", base)
+    valid = F.col("_base").isNull()
+    days = _extreme_days(df.where(valid), threshold)
+    df = df.join(days, ["fetch_id", "Date"], "left")
+    extreme = valid & _moved("Close", threshold)
+    return df.select(
+        *raw.columns,
+        F.when(~valid, F.col("_base"))
+        .when(extreme, F.lit(REASON_EXTREME))
+        .otherwise(F.lit(OUTCOME_CLEAN))
+        .alias("outcome"),
+        F.when(extreme, _move("Close")).alias("pct_change"),
+    )
 
 
 def _valid_rows(raw: DataFrame) -> DataFrame:
@@ -222,7 +192,7 @@ def flag_extreme_moves(raw: DataFrame, threshold: float = EXTREME_THRESHOLD) ->
     ``Close`` and ``pct_change``; repeats kept.
     """
     df = classify_bars(raw, threshold)
-    return expand_copies(df.where(F.col("outcome") == REASON_EXTREME)).select(
+    return df.where(F.col("outcome") == REASON_EXTREME).select(
         "fetch_id",
         "Stock_ID",
         "Type",
@@ -238,20 +208,16 @@ def validate_bars(classified: DataFrame) -> DataFrame:
 
     One row per landed row, repeats included.
     """
-    return expand_copies(classified.select("fetch_id", "Stock_ID", "Type", "Date", "outcome", "n_copies"))
+    return classified.select("fetch_id", "Stock_ID", "Type", "Date", "outcome")
 
 
-def rejected_bars(classified: DataFrame, keep_copies: bool = True) -> DataFrame:
+def rejected_bars(classified: DataFrame) -> DataFrame:
     """Rows that got a reason, as one set with ``Reason`` and ``pct_change``.
 
     ``pct_change`` is set for extreme moves and NULL for the other reasons.
-    With ``keep_copies`` each landed copy is a row; without, each distinct
-    rejected row appears once, which is all the audit log needs.
+    Repeats are kept.
     """
-    rejects = classified.where(F.col("outcome").isin(*REASONS))
-    if keep_copies:
-        rejects = expand_copies(rejects)
-    return rejects.select(
+    return classified.where(F.col("outcome").isin(*REASONS)).select(
         "fetch_id",
         "Stock_ID",
         "Type",
@@ -274,7 +240,7 @@ def union_rejects(*frames: DataFrame) -> DataFrame:
 
 def conform_prices(classified: DataFrame) -> DataFrame:
     """Clean bars shaped to the eight price-table columns, repeats kept."""
-    return expand_copies(classified.where(F.col("outcome") == OUTCOME_CLEAN)).select(PRICE_COLUMNS)
+    return classified.where(F.col("outcome") == OUTCOME_CLEAN).select(PRICE_COLUMNS)
 
 
 def audit_payload(rejects: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def apply_order() -> F.Column:
 def clean_candidates(classified: DataFrame) -> DataFrame:
     """Clean bars with the columns needed to order them by request."""
     return classified.where(F.col("outcome") == OUTCOME_CLEAN).select(
-        *PRICE_COLUMNS, "fetch_id", "fetched_at", "n_copies"
+        *PRICE_COLUMNS, "fetch_id", "fetched_at"
     )
 
 
@@ -96,7 +96,7 @@ def upsert_price_table(classified: DataFrame) -> DataFrame:
 
 def audit_rows(classified: DataFrame) -> DataFrame:
     """Rejected bars with ``Raw_Data`` and the request order columns."""
-    return audit_payload(rejected_bars(classified, keep_copies=False)).select(
+    return audit_payload(rejected_bars(classified)).select(
         *AUDIT_COLUMNS, "fetch_id", "fetched_at"
     )
 
@@ -231,7 +231,7 @@ def price_table_skip_symbol(
     answered = classified.groupBy("fetch_id").agg(F.min("fetched_at").alias("answered"))
     key = F.struct("Stock_ID", "Date")
     batches = clean.groupBy("fetch_id").agg(
-        F.sum("n_copies").alias("n_bars"),
+        F.count(F.lit(1)).alias("n_bars"),
         F.countDistinct(key).alias("n_keys"),
         *[F.expr(f"bit_xor(xxhash64({seed}, Stock_ID, Date))").alias(f"set_{seed}") for seed in (0, 1)],
     )
@@ -300,9 +300,9 @@ def request_quality(classified: DataFrame, fetches: DataFrame) -> DataFrame:
         "n_extreme": REASONS[2],
     }
     counts = classified.groupBy("fetch_id").agg(
-        F.sum("n_copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         *[
-            F.sum(F.when(F.col("outcome") == value, F.col("n_copies")).otherwise(F.lit(0))).alias(name)
+            F.count_if(F.col("outcome") == value).alias(name)
             for name, value in outcomes.items()
         ],
     )

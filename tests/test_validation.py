@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from candela.operators.validation import (
     classify_bars,
-    expand_copies,
     drop_future_bars,
     flag_extreme_moves,
     flag_inconsistent_bars,
@@ -53,7 +52,7 @@ EXPECTED = [
 
 def test_first_failing_rule_decides(spark):
     df = raw_rows(spark, CASE)
-    got = expand_copies(classify_bars(df)).select("Date", "outcome").collect()
+    got = classify_bars(df).select("Date", "outcome").collect()
     by_date = {r.Date: r.outcome for r in got if r.Date is not None}
     for row, want in zip(CASE, EXPECTED):
         if row[3] is not None:
@@ -92,7 +91,7 @@ def test_copies_of_a_date_are_judged_alike(spark):
         (7, "2222", "TW", dt.date(2025, 2, 4), 20.0, 20.0, 20.0, 20.0, 5, at),
         (7, "2222", "TW", dt.date(2025, 2, 5), 21.0, 21.0, 21.0, 21.0, 5, at),
     ]
-    got = expand_copies(classify_bars(raw_rows(spark, rows))).orderBy("Date").collect()
+    got = classify_bars(raw_rows(spark, rows)).orderBy("Date").collect()
     assert [r.outcome for r in got] == ["clean", REASON_EXTREME, REASON_EXTREME, "clean"]
 
 
@@ -108,25 +107,31 @@ def test_requests_are_judged_apart(spark):
 
 def test_outcomes_ignore_partitioning(spark):
     df = raw_rows(spark, CASE)
-    a = sorted((str(r.Date), r.outcome) for r in expand_copies(classify_bars(df)).collect())
+    a = sorted((str(r.Date), r.outcome) for r in classify_bars(df).collect())
     b = sorted(
         (str(r.Date), r.outcome)
-        for r in expand_copies(classify_bars(df.repartition(5).sortWithinPartitions(F.rand(1)))).collect()
+        for r in classify_bars(df.repartition(5).sortWithinPartitions(F.rand(1))).collect()
     )
     assert a == b
 
 
-def test_many_copies_collapse_and_expand(spark):
+def test_copies_keep_their_number_and_never_meet_in_a_window(spark):
     at = dt.datetime(2025, 3, 1)
     base = [(9, "5555", "TW", dt.date(2025, 2, 3), 10.0, 10.0, 10.0, 10.0, 5, at)]
     spike = [(9, "5555", "TW", dt.date(2025, 2, 4), 30.0, 30.0, 30.0, 30.0, 5, at)] * 10_000
-    df = raw_rows(spark, base + spike)
-    classified = classify_bars(df)
-    assert classified.count() == 2
-    assert classified.where("n_copies = 10000").count() == 1
-    out = expand_copies(classified, piece=1000)
-    assert out.count() == 10_001
-    assert out.where(F.col("outcome") == REASON_EXTREME).count() == 10_000
+    classified = classify_bars(raw_rows(spark, base + spike))
+    assert classified.count() == 10_001
+    assert classified.where(F.col("outcome") == REASON_EXTREME).count() == 10_000
+    # Below the window, bars are already down to one row for each request and day.
+    plan = classified._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [fetch_id" in plan[plan.index("Window [") :]
+
+
+def test_differing_copies_of_a_date_are_judged_by_their_own_close(spark):
+    at = dt.datetime(2025, 3, 1)
+    rows = [(9, "5555", "TW", dt.date(2025, 2, d), c, c, c, c, 5, at) for d, c in ((3, 10.0), (4, 12.0), (4, 30.0), (5, 29.0), (6, 9.0))]
+    got = {(r.Date.day, r.Close): r.outcome for r in classify_bars(raw_rows(spark, rows)).collect()}
+    assert got == {(3, 10.0): "clean", (4, 12.0): "clean", (4, 30.0): REASON_EXTREME, (5, 29.0): "clean", (6, 9.0): REASON_EXTREME}
 
 
 def test_zone_less_timestamps_keep_their_wall_clock(spark, sf01):
