@@ -14,7 +14,14 @@ from candela.plans.merge import merge_prices, merged_prices
 from candela.plans.restart import ingest_chunks, restartable_ingest
 from candela.schemas import LISTINGS_SCHEMA, PRICE_COLUMNS
 from candela.sources import read_listings, read_raw_bars, store
-from candela.streaming.ingest import raw_bars_stream, read_stream_audit, read_stream_prices, start_ingest_stream
+from candela.streaming.ingest import (
+    ingest_micro_batch,
+    landed_requests,
+    raw_bars_stream,
+    read_stream_audit,
+    read_stream_prices,
+    start_ingest_stream,
+)
 from tests.conftest import raw_rows
 from tests.test_validation import CASE
 
@@ -144,6 +151,29 @@ def test_stream_in_split_batches_equals_batch_ingest(spark, scratch, sf01):
     )
 
 
+def test_late_rows_read_only_their_own_requests(spark, scratch):
+    at = dt.datetime(2025, 3, 1)
+    bar = lambda fid, day, close: (fid, "1001", "TW", dt.date(2025, 2, day), close, close, close, close, fid, at + dt.timedelta(days=fid))
+    batches = [
+        [bar(1, 4, 30.0), bar(1, 5, 31.0)],
+        [bar(2, 4, 29.0), bar(2, 6, 29.0)],
+        [bar(3, 7, 28.0)],
+        [bar(1, 3, 10.0)],  # turns the first request's bar of the 4th into an extreme move
+        [bar(2, 7, 27.0)],
+    ]
+    symbols = spark.createDataFrame([("1001", "TW")], "Stock_ID string, Type string")
+    landed = []
+    for epoch, rows in enumerate(batches):
+        landed += rows
+        for _ in range(2):  # a batch replayed after a restart changes nothing
+            ingest_micro_batch(spark, symbols, raw_rows(spark, rows), epoch, scratch, 4)
+            classified = classify_bars(raw_rows(spark, landed))
+            assert _rows(read_stream_prices(spark, scratch)) == _rows(price_table(classified))
+            assert _rows(read_stream_audit(spark, scratch)) == _rows(audit_table(classified))
+    files = landed_requests(spark, scratch, spark.createDataFrame([(2,)], "fetch_id bigint")).inputFiles()
+    assert {f.split("epoch=")[1].split("/")[0].lstrip("0") for f in files} == {"1", "4"}
+
+
 def test_stream_validates_a_request_whole_across_buckets(spark, scratch):
     import pyarrow as pa
 
