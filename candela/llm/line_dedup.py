@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.functions import arrow_udf
 
 from candela.llm.batches import SLICE_BYTES, free_names, passing_tables, stored
 from candela.llm.key_filter import key_filter, may_be_in, passes
@@ -260,6 +263,20 @@ def _alike(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
     return both.where(F.coalesce(apart <= F.col("most_apart"), F.lit(True))).select("late", "early")
 
 
+@arrow_udf(T.StringType())
+def _without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    out = []
+    for text, places in zip(texts, gone):
+        text = text.as_py()
+        if text is not None and places.is_valid:
+            kept = text.split("\n")
+            keep = np.ones(len(kept), bool)
+            keep[places.values.to_numpy()] = False
+            text = "\n".join(compress(kept, keep))
+        out.append(text)
+    return pa.array(out, pa.string())
+
+
 def remove_repeated_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least_words: int = 1
 ) -> DataFrame:
@@ -275,9 +292,8 @@ def remove_repeated_lines(
     columns = [c for c in docs.columns if c.lower() != "lines_removed"]
     ids, maybe, gone = free_names(docs, "id", "maybe", "gone")
     checked = docs.select(*columns, F.col(key).cast("bigint").alias(ids)).withColumn(maybe, may_be_in(lines, "id", F.col(ids)))
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(gone, i))
     cut = checked.where(F.col(maybe)).join(lines.toDF(ids, gone), ids, "left").withColumn(
-        text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+        text, _without_lines(text, gone)
     )
     return checked.where(~F.col(maybe)).select(*columns, F.lit(0).alias("lines_removed")).unionByName(
         cut.select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias("lines_removed"))

@@ -62,6 +62,13 @@ def test_repeated_lines_match_brute_force(spark):
     assert got.columns == ["doc_id", "text", "component", "score", "lines_removed"]
 
 
+def test_a_text_of_very_many_equal_lines_keeps_the_first(spark):
+    texts = ["one two three\n" * 200_000 + "the end", None, "the end\n\n"]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    kept = sorted(got.items())
+    assert [row for _, row in kept] == [("one two three\nthe end", 199_999), (None, 0), ("\n", 1)]
+
+
 def test_tables_may_have_columns_named_like_those_of_the_steps(spark):
     own = ["_gone", "gone", "_maybe", "maybe", "id", "_id"]
     docs = spark.createDataFrame([(i, "one two three\nnumber %d" % i, *[c] * 5, "x") for i, c in enumerate("abc")], ["doc_id", "text", *own])
