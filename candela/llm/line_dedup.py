@@ -176,21 +176,13 @@ def repeated_lines(
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     rarity = _rarity(texts, least_words)
     with passing_tables(docs.sparkSession) as keep:
-        with passing_tables(docs.sparkSession) as keep_outlines:
-            lines = keep_outlines(_outlines(texts, rarity, least_words, percent), "outlines")
-            seen = keep(lines.select("id", "line", "name", "parity"), "lines")
-            kinds = keep(
-                lines.groupBy("name", "parity").agg(
-                    F.min(F.struct("id", "line")).alias("at"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "shape"))
-                ), "kinds",
-            )
 
-        def confirmed(pairs_in: Callable[[Column], DataFrame]) -> DataFrame:
+        def confirmed(pairs_in: Callable[[Column], DataFrame], shapes: DataFrame) -> DataFrame:
             with passing_tables(docs.sparkSession) as keep_pairs:
                 # One range of words after another, so that the shuffles of one are gone before the next.
                 ranges = [F.pmod("token", F.lit(_RANGES)) == k for k in range(_RANGES)]
                 parts = [keep_pairs(pairs_in(r).select("late", "early", "most_apart").distinct(), "range") for r in ranges]
-                pairs = keep_pairs(_alike(reduce(DataFrame.unionByName, parts).distinct(), kinds), "pairs")
+                pairs = keep_pairs(_alike(reduce(DataFrame.unionByName, parts).distinct(), shapes), "pairs")
                 ends = pairs.select(F.col("late").alias("at")).union(pairs.select("early"))
                 sets = keep_pairs(_sets(texts, rarity, least_words, ends), "sets")
                 one = lambda end: sets.select(F.col("at").alias(end), F.col("tokens").alias(f"{end}_set"))
@@ -199,8 +191,6 @@ def repeated_lines(
                 found = pairs.join(one("late"), "late").join(one("early"), "early").where(similar)
                 return keep(found.select(F.col("late").alias("at"), F.lit(True).alias("matched")).distinct(), "matched")
 
-        open_places = _places(kinds.withColumn("settled", F.lit(False)), percent)
-
         def with_first(part: Column) -> DataFrame:
             rarest = open_places.where("rarest").where(part)
             first = rarest.groupBy("token").agg(
@@ -208,14 +198,28 @@ def repeated_lines(
             )
             return _possible(rarest, first.where("n > 1").select("token", "f.*"), percent)
 
-        settled = confirmed(with_first)
-        marked = keep(kinds.join(settled, "at", "left").withColumn("settled", F.col("matched").isNotNull()).drop("matched", "shape"), "marked")
+        with passing_tables(docs.sparkSession) as keep_kinds:
+            with passing_tables(docs.sparkSession) as keep_outlines:
+                lines = keep_outlines(_outlines(texts, rarity, least_words, percent), "outlines")
+                seen = keep(lines.select("id", "line", "name", "parity"), "lines")
+                kinds = keep_kinds(
+                    lines.groupBy("name", "parity").agg(
+                        F.min(F.struct("id", "line")).alias("at"), *(F.any_value(c).alias(c) for c in ("size", "prefix", "shape"))
+                    ), "kinds",
+                )
+            open_places = _places(kinds.withColumn("settled", F.lit(False)), percent)
+            settled = confirmed(with_first, kinds)
+            # The prefixes are long, so only one of the tables keeps them from here on.
+            marked = keep(
+                kinds.join(settled, "at", "left").select("at", "parity", "size", "prefix", F.col("matched").isNotNull().alias("settled")), "marked"
+            )
+            names = keep(kinds.select("name", "parity", "at", "shape"), "names")
         places = _places(marked, percent)
         smaller = F.col("size") <= F.col("e_size")
         matched = settled.union(
-            confirmed(lambda part: _possible(places.where("rarest").where(part), places.where(part), percent).where(smaller))
+            confirmed(lambda part: _possible(places.where("rarest").where(part), places.where(part), percent).where(smaller), names)
         )
-        gone = kinds.join(matched, "at", "left").select("name", "parity", "at", F.coalesce("matched", F.lit(False)).alias("matched"))
+        gone = names.join(matched, "at", "left").select("name", "parity", "at", F.coalesce("matched", F.lit(False)).alias("matched"))
         repeated = F.col("matched") | (F.struct("id", "line") != F.col("at"))
         return stored(seen.join(gone, ["name", "parity"]).where(repeated).select("id", "line"), "repeated")
 
