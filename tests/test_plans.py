@@ -5,6 +5,7 @@ from __future__ import annotations
 from candela.jobs import common
 from candela.operators.features import feature_snapshot
 from candela.sources import read_price_table
+from candela.sources.text_files import parse_lines
 
 
 def _plan(df) -> str:
@@ -36,3 +37,9 @@ def test_date_filter_moves_below_the_price_shuffle(spark, sf01):
 def test_one_stock_read_filters_the_scan(spark, sf01):
     plan = _plan(common.prices_of(spark, sf01, "2599"))
     assert "EqualTo(Stock_ID,2599)" in plan
+
+
+def test_a_line_of_text_is_parsed_once(spark):
+    lines = spark.createDataFrame([("0050", "TW", "7,,,,,,,,")], "Stock_ID string, Type string, line string")
+    good = parse_lines(lines).where("not broken and Close > 0").select("fetch_id", "Open", "Close")
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
