@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from candela.jobs import common
+from pathlib import Path
+
+from candela.jobs import common, tables
 from candela.operators.features import feature_snapshot
 from candela.sources import read_price_table
 from candela.sources.text_files import parse_lines
@@ -43,3 +45,14 @@ def test_a_line_of_text_is_parsed_once(spark):
     lines = spark.createDataFrame([("0050", "TW", "7,,,,,,,,")], "Stock_ID string, Type string, line string")
     good = parse_lines(lines).where("not broken and Close > 0").select("fetch_id", "Open", "Close")
     assert good._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
+def _row_checkpoints(spark) -> set[Path]:
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return set(Path(root).rglob("rdd-*"))
+
+
+def test_versions_are_kept_as_columns_between_steps(spark, sf01):
+    before = _row_checkpoints(spark)
+    assert not tables.price_versions(spark, sf01).isEmpty()
+    assert _row_checkpoints(spark) == before
