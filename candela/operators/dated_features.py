@@ -44,7 +44,8 @@ def states_by_date(prices: DataFrame, dates: DataFrame, days: int = 365) -> Data
     """What ``latest_state`` gives for the lookback of every ``pred_date`` in ``dates``.
 
     One row per date and stock with three bars or more in the ``days`` before it. ``dates`` holds distinct
-    dates, so it is small beside the prices.
+    dates, at most one a calendar day, so every task gets them all: bars with their wide states stay
+    where they are, sorted by stock.
     """
     bars = _bar_states(prices)
     # A bar is the latest one for the days after it, up to its successor or until it leaves the lookback.
@@ -52,7 +53,7 @@ def states_by_date(prices: DataFrame, dates: DataFrame, days: int = 365) -> Data
     on_bar = F.col("pred_date") == F.col("Date")
     seen = (
         bars.withColumn("pred_date", F.explode(F.sequence("Date", last)))
-        .join(dates.select("pred_date", F.lit(True).alias("wanted")), "pred_date", "left")
+        .join(F.broadcast(dates.select("pred_date", F.lit(True).alias("wanted"))), "pred_date", "left")
         .where(F.col("wanted") | on_bar)
         .select(
             "Stock_ID", "pred_date", "wanted",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from candela.jobs import common, tables
+from candela.operators.dated_features import feature_snapshots, trading_days
 from candela.operators.features import feature_snapshot
 from candela.sources import read_price_table
 from candela.sources.text_files import parse_lines
@@ -41,6 +42,19 @@ def test_one_stock_read_filters_the_scan(spark, sf01):
     assert "EqualTo(Stock_ID,2599)" in plan
 
 
+def test_dated_snapshots_of_a_large_table_keep_their_bars_in_place(spark, sf01, scratch):
+    common.prices(spark, sf01).write.parquet(f"{scratch}/prices")
+    stored = read_price_table(spark, f"{scratch}/prices")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if each table were too large to broadcast unasked
+    try:
+        plan = _plan(feature_snapshots(stored, trading_days(stored)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(Stock_ID") == 1
+
+
 def test_a_line_of_text_is_parsed_once(spark):
     lines = spark.createDataFrame([("0050", "TW", "7,,,,,,,,")], "Stock_ID string, Type string, line string")
     good = parse_lines(lines).where("not broken and Close > 0").select("fetch_id", "Open", "Close")
