@@ -14,7 +14,7 @@ from candela.operators.labels import label_asof, return_label
 from candela.operators.models import fit_least_squares, predict, price_errors, running_fits
 from candela.operators.ranking import global_rank
 from candela.schemas import FEATURE_COLUMNS, PRICE_MODEL_INPUTS, RETURN_MODEL_INPUTS
-from candela.session import checkpoint_root
+from candela.session import written
 
 
 def score_walk_forward(spark: SparkSession, rows: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
@@ -42,10 +42,9 @@ def rolling_backtest(spark: SparkSession, prices: DataFrame, output: str, days:
     ``residual`` and ``percent_error``. Returned is one row per date with the
     numbers of rows fitted and scored and their mean errors.
     """
-    checkpoint_root(spark)
     closes = prices.select("Stock_ID", F.col("Date").alias("pred_date"), F.col("Close").alias("actual"))
     snapshots = feature_snapshots(prices, first_days_of_months(prices), days)
-    rows = snapshots.join(closes, ["pred_date", "Stock_ID"]).checkpoint()
+    rows = written(snapshots.join(closes, ["pred_date", "Stock_ID"]), "rows")
     scored = price_errors(score_walk_forward(spark, rows, PRICE_MODEL_INPUTS, "actual"))
     scored.select(
         "pred_date", "Stock_ID", "Close", "actual", "predict", "residual", "percent_error", "n_train"
@@ -83,10 +82,9 @@ def stock_choice_backtest(spark: SparkSession, prices: DataFrame, output: str, d
 
     Every pick is written below ``output`` with its forecast and its return.
     """
-    checkpoint_root(spark)
     months = first_days_of_months(prices)
     dates = sorted(r["pred_date"] for r in months.collect())
-    rows = _month_returns(prices, feature_snapshots(prices, months, days), dates).checkpoint()
+    rows = written(_month_returns(prices, feature_snapshots(prices, months, days), dates), "rows")
     scored = score_walk_forward(spark, rows, RETURN_MODEL_INPUTS, "actual")
     # At most one row a stock and date, so a date's rows fit a task.
     date = Window.partitionBy("pred_date")
