@@ -7,6 +7,7 @@ from pathlib import Path
 from candela.jobs import common, tables
 from candela.operators.dated_features import feature_snapshots, trading_days
 from candela.operators.features import feature_snapshot
+from candela.plans.ingest import price_table_skip_symbol
 from candela.sources import read_price_table
 from candela.sources.text_files import parse_lines
 
@@ -70,3 +71,9 @@ def test_versions_are_kept_as_columns_between_steps(spark, sf01):
     before = _row_checkpoints(spark)
     assert not tables.price_versions(spark, sf01).isEmpty()
     assert _row_checkpoints(spark) == before
+
+
+def test_rounds_of_the_conflict_rule_are_kept_as_columns(spark, sf01):
+    before = _row_checkpoints(spark)
+    assert not price_table_skip_symbol(spark, common.classified(spark, sf01)).isEmpty()
+    assert _row_checkpoints(spark) == before
