@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from candela.operators.universe import restrict_to_universe, universe
 from candela.operators.validation import classify_bars
+from candela.session import written
 from candela.sources import store
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -66,7 +67,7 @@ def pending_chunks(
     next run, while requests landing later in an old bucket get a new one.
     """
     store.create_tables(spark, location)
-    todo = _bucketed(store.not_committed(spark, location, classified), chunk_days)
+    todo = written(_bucketed(store.not_committed(spark, location, classified), chunk_days), "pending-bars")
     return todo, _name_chunks(spark, location, todo)
 
 

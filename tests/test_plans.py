@@ -8,6 +8,7 @@ from candela.jobs import common, tables
 from candela.operators.dated_features import feature_snapshots, trading_days
 from candela.operators.features import feature_snapshot
 from candela.plans.ingest import price_table_skip_symbol
+from candela.plans.restart import pending_chunks
 from candela.sources import read_price_table
 from candela.sources.text_files import parse_lines
 
@@ -77,3 +78,8 @@ def test_rounds_of_the_conflict_rule_are_kept_as_columns(spark, sf01):
     before = _row_checkpoints(spark)
     assert not price_table_skip_symbol(spark, common.classified(spark, sf01)).isEmpty()
     assert _row_checkpoints(spark) == before
+
+
+def test_pending_bars_are_validated_once(spark, sf01, scratch):
+    todo, chunks = pending_chunks(spark, common.classified(spark, sf01), scratch)
+    assert chunks and "Join" not in _plan(todo)
