@@ -1,7 +1,8 @@
-"""A bit table of fixed size that lets tasks skip rows whose key is not wanted.
+"""A bit table that lets tasks skip rows whose key is not wanted.
 
 No wanted key is ever turned away. Others may pass, the more the fuller the
-table, so a join or an exact check has to follow. Its size never grows.
+table, so a join or an exact check has to follow. Where the number of keys is
+known, the table has room for them, up to a fixed limit.
 """
 
 from __future__ import annotations
@@ -16,22 +17,24 @@ from pyspark.sql.pandas.functions import arrow_udf
 from candela.llm.batches import freed_shuffles
 
 BITS = 1 << 25
+MOST_BITS = 1 << 28
 
 
-def key_filter(keys: DataFrame, key: str) -> Broadcast:
-    """The filter of a column of well-mixed 64-bit keys, sent to all executors."""
-    place = F.col(key).bitwiseAND(BITS - 1)
+def key_filter(keys: DataFrame, key: str, n: int = 0) -> Broadcast:
+    """The filter of a column of well-mixed keys, about ``n`` of them, sent to all executors."""
+    size = min(max(BITS, 1 << (16 * n).bit_length()), MOST_BITS)
+    place = F.col(key).bitwiseAND(size - 1)
     words = keys.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))").alias("bit"))
     with freed_shuffles(keys.sparkSession):
         bits = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(BITS >> 6, np.int64)
+    table = np.zeros(size >> 6, np.int64)
     table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
 
 def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which 64-bit ``keys`` may be wanted."""
-    place = (keys.view(np.uint64) & np.uint64(BITS - 1)).astype(np.int64)
+    place = (keys.view(np.uint64) & np.uint64(8 * len(table) - 1)).astype(np.int64)
     return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 

@@ -10,6 +10,7 @@ from candela.llm.text import BYTE_VALUES, U64, mix, powers
 
 _PIECE = 1 << 17
 _PLACE = U64((1 << 20) - 1)
+_PLACES = np.arange(1 << 18, dtype=U64)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -23,31 +24,32 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> It
     """
     up, down = powers(_PIECE + length + 1)
     ends = offsets[1:]
+    last = np.maximum(ends - length + 1, offsets[:-1])
     wide = length - gram + 1
     for lo in range(0, max(0, len(data) - length + 1), _PIECE):
         part = data[lo : lo + _PIECE + length - 1]
         sums = np.zeros(len(part) + 1, U64)
         np.cumsum(BYTE_VALUES[part] * up[: len(part)], out=sums[1:])
-        hashes = mix((sums[gram:] - sums[:-gram]) * down[: len(part) - gram + 1])
-        low = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=U64)
+        hashes = (sums[gram:] - sums[:-gram]) * down[: len(part) - gram + 1]
+        low = hashes & ~_PLACE  # the upper bits are random enough to order by
+        low |= _PLACES[: len(low)]
         step = 1
         while 2 * step <= wide:
             low = np.minimum(low[:-step], low[step:])
             step *= 2
         if wide > step:
             low = np.minimum(low[: -(wide - step)], low[wide - step :])
-        at = np.arange(lo, lo + len(low))
-        stop = ends[np.searchsorted(ends, at[[0, -1]], "right").clip(max=len(ends) - 1)]
-        row_end = np.full(len(low), stop[0])
-        for k in range(np.searchsorted(ends, at[0], "right"), np.searchsorted(ends, at[-1], "right")):
-            row_end[max(0, ends[k] - lo) :] = ends[k + 1]
-        fits = at + length <= row_end
         edge = np.ones(len(low) + 1, bool)
-        edge[1:-1] = (low[1:] != low[:-1]) | (fits[1:] != fits[:-1]) | (row_end[1:] != row_end[:-1])
+        np.not_equal(low[1:], low[:-1], out=edge[1:-1])
+        # Runs also end with the last string that fits into a text, and where a text does.
+        near = slice(np.searchsorted(ends, lo, "right"), np.searchsorted(ends, lo + len(part)) + 1)
+        for cut in (ends[near], last[near]):
+            edge[cut[(cut >= lo) & (cut < lo + len(low))] - lo] = True
         cuts = np.flatnonzero(edge)
         start, stop = cuts[:-1], cuts[1:]
-        keep = fits[start]
+        row = np.searchsorted(ends, lo + start, "right")
+        keep = lo + start < last[row]
         start, stop = start[keep], stop[keep]
         place = (low[start] & _PLACE).astype(np.int64)
         whole = mix((sums[stop - 1 + length] - sums[start]) * down[start] + (place - start).astype(U64) * U64(0x9E3779B97F4A7C15))
-        yield lo + start, stop - start, hashes[place], whole
+        yield lo + start, stop - start, mix(hashes[place]), whole

@@ -19,6 +19,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,20 @@ _CUT_BYTES = 1 << 20
 _SHORT = U64(32)  # marks keep 32 bits: they only select
 
 
+def _marks(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """The mark of every run of strings."""
+
+    def run(batches):
+        for batch in batches:
+            data, offsets = byte_column(batch.column("text"))
+            for i, j in slices(offsets, SLICE_BYTES):
+                at = offsets[i : j + 1] - offsets[i]
+                for _, _, mark, _ in anchors(data[offsets[i] : offsets[j]], at, length, gram):
+                    yield pa.RecordBatch.from_arrays([pa.array((mark >> _SHORT).astype(np.int32))], names=["mark"])
+
+    return texts.select("text").mapInArrow(run, "mark int")
+
+
 class SuffixIndex:
     """The arrays of all batches added so far, at most one a level; ``keep`` writes them."""
 
@@ -42,22 +57,9 @@ class SuffixIndex:
         self.keep, self.length, self.gram = keep, length, gram
         self.levels: dict[int, DataFrame] = {}
 
-    def _marks(self, docs: DataFrame) -> DataFrame:
-        length, gram = self.length, self.gram
-
-        def run(batches):
-            for batch in batches:
-                data, offsets = byte_column(batch.column("text"))
-                for i, j in slices(offsets, SLICE_BYTES):
-                    at = offsets[i : j + 1] - offsets[i]
-                    for _, _, mark, _ in anchors(data[offsets[i] : offsets[j]], at, length, gram):
-                        yield pa.RecordBatch.from_arrays([pa.array((mark >> _SHORT).astype(np.int32))], names=["mark"])
-
-        return docs.select("text").mapInArrow(run, "mark int")
-
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch of texts; returns the marks that it shares with itself or with an earlier batch."""
-        array = self.keep(self._marks(docs).groupBy("mark").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("mark"), "array")
+        array = self.keep(_marks(docs, self.length, self.gram).groupBy("mark").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("mark"), "array")
         met = array.where("again").select("mark")
         level = 0
         for other in [k for k in self.levels if k != level]:
@@ -84,8 +86,8 @@ def _place(ids: pa.Array, starts: pa.Array) -> pa.Array:
 _RUNS = "mark int, whole bigint, n int, id bigint, start bigint"
 
 
-def _runs(texts: DataFrame, length: int, gram: int, wanted=None) -> DataFrame:
-    """The runs of strings of texts ``(id, begin, text)``; with ``wanted``, only those at wanted marks."""
+def _runs(texts: DataFrame, length: int, gram: int, wanted: Broadcast) -> DataFrame:
+    """The runs of strings of texts ``(id, begin, text)`` at wanted marks."""
 
     def run(batches):
         for batch in batches:
@@ -95,9 +97,8 @@ def _runs(texts: DataFrame, length: int, gram: int, wanted=None) -> DataFrame:
                 at = offsets[i : j + 1] - offsets[i]
                 for start, n, mark, whole in anchors(data[offsets[i] : offsets[j]], at, length, gram):
                     mark = mark >> _SHORT
-                    if wanted is not None:
-                        hit = passes(wanted.value, mark)
-                        start, n, mark, whole = start[hit], n[hit], mark[hit], whole[hit]
+                    hit = passes(wanted.value, mark)
+                    start, n, mark, whole = start[hit], n[hit], mark[hit], whole[hit]
                     row = np.searchsorted(at, start, "right") - 1
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(mark.astype(np.int32)), pa.array(whole.view(np.int64)), pa.array(n.astype(np.int32)),
@@ -109,8 +110,11 @@ def _runs(texts: DataFrame, length: int, gram: int, wanted=None) -> DataFrame:
 
 
 def _cut_out(texts: DataFrame, places: DataFrame, length: int, gram: int) -> DataFrame:
-    """``(id, begin, text)``: the bytes of the runs that start at ``places``, and perhaps of a few others."""
-    wanted = key_filter(places.select(_place("id", "start").alias("place")), "place")
+    """``(id, begin, text)``: the bytes of the runs that start at ``places``, and perhaps of a few others.
+
+    Runs that lie close together stay in one text, so that the bytes they share are kept once.
+    """
+    wanted = key_filter(places.select(_place("id", "start").alias("place")), "place", places.count())
 
     def run(batches):
         for batch in batches:
@@ -123,11 +127,15 @@ def _cut_out(texts: DataFrame, places: DataFrame, length: int, gram: int) -> Dat
                     row = np.searchsorted(at, start, "right") - 1
                     place = begin[i + row] + start - at[row]
                     every = np.flatnonzero(passes(wanted.value, _place_key(ids[i + row], place)))
-                    # Runs overlap: in monotonous text a run starts at each byte, and all of them are far longer than the text.
-                    size = np.concatenate([[0], np.cumsum(n[every] - 1 + length)])
+                    stop = start[every] + n[every]
+                    apart = np.ones(len(every) + 1, bool)
+                    apart[1:-1] = (start[every[1:]] > stop[:-1] + (length - gram) // 2) | (row[every[1:]] != row[every[:-1]])
+                    first, stop = every[apart[:-1]], stop[apart[1:]] - 1 + length
+                    # Short runs at some distance still share bytes, so all of them can be longer than the text.
+                    size = np.concatenate([[0], np.cumsum(stop - start[first])])
                     for a, b in slices(size, _CUT_BYTES):
-                        hit = every[a:b]
-                        found, bounds = gather(part, start[hit], start[hit] + n[hit] - 1 + length)
+                        hit = first[a:b]
+                        found, bounds = gather(part, start[hit], stop[a:b])
                         cut = pa.Array.from_buffers(
                             pa.binary(), len(hit), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(found)]
                         )
@@ -138,6 +146,10 @@ def _cut_out(texts: DataFrame, places: DataFrame, length: int, gram: int) -> Dat
     return texts.select("id", "begin", "text").mapInArrow(run, "id bigint, begin bigint, text binary")
 
 
+def _wanted(marks: DataFrame) -> Broadcast:
+    return key_filter(marks, "mark", marks.count())
+
+
 def repeated_strings(docs: DataFrame, length: int, keep: Keep, batches: int = 3) -> DataFrame:
     """``(id, start, n)``: every string of ``length`` bytes that also starts elsewhere, as runs of ``n`` starts.
 
@@ -148,12 +160,15 @@ def repeated_strings(docs: DataFrame, length: int, keep: Keep, batches: int = 3)
         index = SuffixIndex(passing, length)
         part = F.pmod(F.xxhash64("id"), F.lit(batches))
         met = [index.add(docs.where(part == k)) for k in range(batches)]
-        wanted = key_filter(passing(_union(met).distinct(), "met"), "mark")
+        wanted = _wanted(passing(_union(met).distinct(), "met"))
     texts, found = docs.withColumn("begin", F.lit(0).cast("bigint")), []
     cuts = ExitStack()
     for gram in (GRAM, length - length // 10, length):
         with passing_tables(docs.sparkSession) as passing, cuts:  # the cuts that this step reads go with it
             cuts = ExitStack()
+            if gram > GRAM:  # most of the finer runs have a mark of their own, and no copy
+                marks = _marks(texts, length, gram).groupBy("mark").agg(F.count("*").alias("n"))
+                wanted = _wanted(passing(marks.where("n > 1").select("mark"), "met"))
             runs = passing(_runs(texts, length, gram, wanted), "runs")
             name = ["mark", "whole", "n"]
             # Both values come from the same row: neither is ever null.
@@ -164,9 +179,9 @@ def repeated_strings(docs: DataFrame, length: int, keep: Keep, batches: int = 3)
             found.append(keep(again, "found"))
             if gram < length:
                 mixed = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
-                places = kinds.join(mixed.where("kinds > 1 and least = 1"), "mark").select("id", "start")
+                places = passing(kinds.join(mixed.where("kinds > 1 and least = 1"), "mark").select("id", "start"), "places")
                 keep_cuts = cuts.enter_context(passing_tables(docs.sparkSession))
-                texts, wanted = keep_cuts(_cut_out(texts, places, length, gram), "cuts"), None
+                texts = keep_cuts(_cut_out(texts, places, length, gram), "cuts")
     return _union(found)
 
 

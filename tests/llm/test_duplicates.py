@@ -5,12 +5,14 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from candela.llm import vector_links
+from candela.llm import key_filter, substring_dedup, vector_links
 from candela.llm.decontamination import find_leaks
 from candela.llm.key_filter import without
 from candela.llm.line_dedup import remove_repeated_lines
 from candela.llm.near_duplicates import near_duplicates
+from candela.llm.repeats import anchors
 from candela.llm.substring_dedup import remove_repeated_strings
 from candela.llm.vector_links import link_vectors
 from tests.llm.common import ODD, changed, documents, prose, split_words
@@ -155,3 +157,22 @@ def test_a_large_group_of_vectors_does_not_hide_missed_pairs(spark, monkeypatch)
     component = {r["id"]: r["component"] for r in link_vectors(table, 0.93, k=4).collect()}
     assert len(linked) > 500
     assert sum(component[i + 1] == i for i in linked) >= 0.97 * len(linked)
+
+
+def test_strings_to_compare_again_are_cut_out_once(spark):
+    # Made-up text without repeats: every run of strings is cut out, and together they are no longer than the text.
+    text = np.random.default_rng(3).integers(97, 123, 20_000, np.uint8).tobytes()
+    texts = spark.createDataFrame([(7, 0, text)], "id bigint, begin bigint, text binary")
+    data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    starts = np.concatenate([start for start, *_ in anchors(data, offsets, 200, 64)])
+    places = spark.createDataFrame([(7, int(s)) for s in starts], "id bigint, start bigint")
+    cuts = substring_dedup._cut_out(texts, places, 200, 64).collect()
+    assert sum(len(r["text"]) for r in cuts) == len(text)
+    assert all(r["text"] == text[r["begin"] : r["begin"] + len(r["text"])] for r in cuts)
+
+
+def test_a_key_filter_has_room_for_its_keys(spark):
+    n = 3_000_000
+    table = key_filter.key_filter(spark.range(n).select(F.xxhash64("id").alias("key")), "key", n).value
+    others = np.random.default_rng(2).integers(-(1 << 63), 1 << 63, 100_000)
+    assert key_filter.passes(table, others).mean() < 0.07
