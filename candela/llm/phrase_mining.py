@@ -2,17 +2,17 @@
 
 A phrase can only be frequent when every shorter phrase in it is. So frequent
 words are found first, then pairs of them, and so on. These first counts are
-kept by hash, which may mix phrases up but never counts one too low. The
-phrases that pass are the candidates. They are put in double-array tries of
-bounded size, each sent to all executors. There every word of a slice of text
-starts at the root, and all of them move on byte by byte together; the places
-where a phrase ends are counted, and the tasks' counts summed.
+kept by hash, which may mix phrases up but never counts one too low. Then every
+word of the texts stands for the longest phrase that starts there and passed,
+and equal ones are added up. Parts of them go into double-array tries of
+bounded size, one a task, where all phrases move on from the root byte by byte
+together; the places where a word ends are counted. So the texts are read a
+fixed number of times, however many phrases are frequent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from candela.llm.batches import parts, passing_tables, stored
-from candela.llm.byte_trie import ByteTrie, build_trie
+from candela.llm.byte_trie import build_trie
 from candela.llm.key_filter import key_filter, passes
 from candela.llm.text import LOWER_VALUES, U64, byte_column, gather, mix, run_hashes, runs
 
+Keep = Callable[[DataFrame, str], DataFrame]
 # Bytes of text worked on at a time.
 WINDOW = 2 << 20
-# Counts that a task sends in one row.
-BLOCK = 4096
 
 # Marks that no phrase crosses: . , ; : ! ? and the line breaks 10 to 13.
 BREAK = np.zeros(256, bool)
@@ -118,101 +117,82 @@ def _frequent(texts: DataFrame, size: int, shorter: Broadcast | None, least: int
     ).select("phrase")
 
 
-def _spell(texts: DataFrame, frequent: list[Broadcast]) -> DataFrame:
-    """``(lang, phrase)`` of the distinct phrases whose hashes passed; the filters are those of one word, of two, and so on."""
+def _longest_phrases(texts: DataFrame, frequent: list[Broadcast]) -> DataFrame:
+    """``(lang, phrase, n)``: how many words start each phrase, when each word takes the longest one whose hash passed.
+
+    The filters are those of one word, of two, and so on. The row of a null phrase has the number of all words.
+    """
 
     def spell(batches):
         for words, languages in _read(batches):
             data, at = words.spelt()
-            found = []
+            longest = np.zeros(len(words.starts), np.int64)
             for size, passing in enumerate(frequent, 1):
                 first, value = _phrases(words, size, frequent[size - 2])
-                first = first[passes(passing.value, value)]
-                chars, bounds = gather(data, at[first], at[first + size] - 1)
-                phrases = pa.Array.from_buffers(
-                    pa.string(), len(first), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(chars)]
-                )
-                found.append(pa.table({"lang": languages.take(pa.array(words.row[first])), "phrase": phrases}))
-            yield from pa.concat_tables(found).group_by(["lang", "phrase"]).aggregate([]).to_batches()
+                longest[first[passes(passing.value, value)]] = size
+            first = np.flatnonzero(longest)
+            chars, bounds = gather(data, at[first], at[first + longest[first]] - 1)
+            phrases = pa.Array.from_buffers(
+                pa.string(), len(first), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(chars)]
+            )
+            found = pa.table({"lang": languages.take(pa.array(words.row[first])), "phrase": phrases, "n": np.ones(len(first), np.int64)})
+            sizes = np.bincount(words.row, minlength=len(languages))
+            every = pa.table({"lang": languages, "phrase": pa.nulls(len(languages), pa.string()), "n": sizes})
+            whole = pa.concat_tables([found, every]).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+            yield from whole.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches()
 
-    return texts.mapInArrow(spell, "lang string, phrase string").distinct()
+    return texts.mapInArrow(spell, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def candidates(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """``(lang, phrase)`` of every phrase up to ``longest`` words that may occur ``least`` times."""
+def longest_phrases(texts: DataFrame, longest: int, least: int, keep: Keep) -> DataFrame:
+    """The texts as phrases of up to ``longest`` words that may occur ``least`` times, see ``_longest_phrases``."""
     frequent: list[Broadcast] = []
     for size in range(1, longest + 1):
-        hashes = _frequent(texts, size, frequent[-1] if frequent else None, least)
-        frequent.append(key_filter(hashes, "phrase"))
-    return _spell(texts, frequent)
-
-
-def _follow(trie: ByteTrie, state: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Keys of the trie that start and end with a word, followed from all words at once, a byte at a time."""
-    found, place = [np.zeros(0, np.int32)], at[:-1]
-    state, place = state[state >= 0], place[state >= 0]
-    while len(state):
-        state, there = trie.step(state, data[place])
-        state, place = state[there], place[there] + 1
-        key = trie.key_at[state]
-        found.append(key[(key >= 0) & ((data[place] == _SPACE) | (data[place] == _END))])
-    return np.concatenate(found)
-
-
-def _summed(counts: DataFrame, keys: Broadcast) -> DataFrame:
-    """Add up the tasks' blocks of counts, and name the phrase of each."""
-
-    def add(batches):
-        blocks: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, n in zip(batch.column("block").to_pylist(), batch.column("n")):
-                blocks[block] = blocks.get(block, 0) + np.frombuffer(n.as_buffer(), np.int64)
-        for block, n in blocks.items():
-            rows = keys.value.slice(block * BLOCK, BLOCK)
-            yield from rows.append_column("n", pa.array(n[: len(rows)])).combine_chunks().to_batches()
-
-    return counts.repartition("block").mapInArrow(add, "lang string, phrase string, n bigint")
-
-
-def count_phrases(texts: DataFrame, phrases: DataFrame, per_trie: int) -> DataFrame:
-    """How often each of the ``phrases`` occurs: ``lang``, ``phrase`` and ``n``.
-
-    The row of a null phrase has the number of all words of the language. A trie
-    holds about ``per_trie`` phrases; for each trie the texts are read once.
+        hashes = keep(_frequent(texts, size, frequent[-1] if frequent else None, least), "frequent")
+        frequent.append(key_filter(hashes, "phrase", hashes.count()))
+    return keep(_longest_phrases(texts, frequent), "longest")
+
+
+def _count_beginnings(rows: pa.Table) -> pa.Table:
+    """How often each phrase begins one of the distinct ``rows``, all of which a trie holds."""
+    rows = rows.combine_chunks()
+    languages = rows["lang"].unique()
+    number = pc.index_in(rows["lang"], languages).to_numpy()
+    prefix = pa.Array.from_buffers(pa.binary(4), len(number), [None, pa.py_buffer(number.astype(">u4").tobytes())])
+    data, offsets = byte_column(rows["phrase"])
+    phrases = rows["phrase"].combine_chunks().cast(pa.binary())
+    trie = build_trie(pc.binary_join_element_wise(prefix.cast(pa.binary()), phrases, b""))
+    roots = np.array([trie.find(i.to_bytes(4, "big")) for i in range(len(languages))])
+    data, live = np.append(data, np.uint8(_SPACE)), np.arange(len(number))
+    state, place, found = roots[number], offsets[:-1], []
+    while len(live):
+        state, place = trie.step(state, data[place])[0], place + 1
+        more = place < offsets[live + 1]
+        word_end = ~more | (data[place] == _SPACE)
+        found.append((state[word_end], live[word_end], place[word_end]))
+        state, place, live = state[more], place[more], live[more]
+    state, row, end = (np.concatenate(c) for c in zip(*found))
+    _, one, same = np.unique(state, return_index=True, return_inverse=True)
+    n = np.zeros(len(one), np.int64)
+    np.add.at(n, same, rows["n"].to_numpy()[row])
+    chars, bounds = gather(data, offsets[row[one]], end[one])
+    phrase = pa.Array.from_buffers(pa.string(), len(one), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(chars)])
+    return pa.table({"lang": rows["lang"].take(pa.array(row[one])), "phrase": phrase, "n": n})
+
+
+def count_phrases(found: DataFrame, least: int, per_trie: int) -> DataFrame:
+    """``(lang, phrase, n)`` of every phrase that occurs ``least`` times, from the ``longest_phrases`` of texts.
+
+    The row of a null phrase has the number of all words of the language. A trie holds about ``per_trie`` phrases.
     """
-    spark = texts.sparkSession
-    languages = phrases.select("lang").distinct().toArrow()["lang"].combine_chunks()
-    sizes = pa.table({"lang": languages, "phrase": pa.nulls(len(languages), pa.string())})
-    tries = max(1, -(-phrases.count() // per_trie))
-    counts = []
-    for k in range(tries):
-        shard = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == k)
-        keys = shard.select("lang", "phrase").toArrow().combine_chunks()
-        number = pc.index_in(keys["lang"], languages).to_numpy().astype(">u4")
-        prefix = pa.Array.from_buffers(pa.binary(4), len(number), [None, pa.py_buffer(number.tobytes())])
-        phrase = pa.concat_arrays(keys["phrase"].chunks or [pa.array([], pa.string())])
-        trie = build_trie(pc.binary_join_element_wise(prefix.cast(pa.binary()), phrase.cast(pa.binary()), b""))
-        roots = np.array([trie.find(i.to_bytes(4, "big")) for i in range(len(languages))] + [-1])
-        shared = spark.sparkContext.broadcast((trie, roots, languages, len(keys)))
-
-        def count(batches, shared=shared):
-            trie, roots, names, size = shared.value
-            # One place for each phrase, and behind them one for each language and one for all others.
-            total = np.zeros(-(-(size + len(roots)) // BLOCK) * BLOCK, np.int64)
-            for words, languages in _read(batches):
-                language = pc.fill_null(pc.index_in(languages, names), len(names)).to_numpy()[words.row]
-                total += np.bincount(_follow(trie, roots[language], *words.spelt()), minlength=len(total))
-                total += np.bincount(size + language, minlength=len(total))
-            blocks = total.reshape(-1, BLOCK)
-            seen = np.flatnonzero(blocks.any(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seen), pa.array([blocks[i].tobytes() for i in seen], pa.binary())], names=["block", "n"]
-            )
-
-        named = pa.concat_tables([keys, sizes.cast(keys.schema)])
-        found = _summed(texts.mapInArrow(count, "block bigint, n binary"), spark.sparkContext.broadcast(named))
-        counts.append(found.where(F.col("phrase").isNotNull()) if k else found)
-    return reduce(DataFrame.unionByName, counts)
+    tries = max(1, -(-found.count() // per_trie))
+    # By two words, as many phrases begin with the same one.
+    trie = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 2)), F.lit(tries))
+    parts = found.where(F.col("phrase").isNotNull()).groupBy(trie.alias("trie")).applyInArrow(
+        lambda rows: _count_beginnings(rows.select(["lang", "phrase", "n"])), "lang string, phrase string, n bigint"
+    )
+    counts = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return counts.unionByName(found.where(F.col("phrase").isNull()))
 
 
 def _scored(counts: DataFrame, least: int) -> DataFrame:
@@ -250,7 +230,7 @@ def _part_of_longer(counts: DataFrame, least: int) -> DataFrame:
 
 def mine_phrases(
     docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30, top: int = 2000,
-    covered: int = 80, per_trie: int = 500_000,
+    covered: int = 80, per_trie: int = 100_000,
 ) -> DataFrame:
     """The ``top`` collocations of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
@@ -268,7 +248,7 @@ def mine_phrases(
     language = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     texts = docs.select(F.col(text).alias("text"), language.alias("lang"), F.xxhash64(language).alias("lang_key"))
     with passing_tables(spark) as passing:
-        counts = passing(count_phrases(texts, passing(candidates(texts, longest, least), "candidates"), per_trie), "counts")
+        counts = passing(count_phrases(longest_phrases(texts, longest, least, passing), least, per_trie), "counts")
         phrases = counts.where(F.col("phrase").isNotNull())
         scored = _scored(phrases, least).join(_part_of_longer(phrases, least), ["lang", "phrase"], "left")
         left = scored.where(F.col("longer").isNull() | (F.col("longer") * F.lit(100).cast("decimal(20,0)") < F.col("a") * covered))

@@ -66,6 +66,22 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, window, per_trie):
     assert got == plain_collocations(rows, 4, 6, 25)
 
 
+def test_texts_are_read_as_often_with_many_tries_as_with_one(spark):
+    docs = spark.createDataFrame(invented_texts(), "text string, lang string")
+    read = []
+    for per_trie in (10_000, 10):
+        rows = spark.sparkContext.accumulator(0)
+
+        def counted(batches, rows=rows):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        phrase_mining.mine_phrases(docs.mapInArrow(counted, docs.schema), least=6, per_trie=per_trie)
+        read.append(rows.value)
+    assert read[0] == read[1] > 0
+
+
 def test_no_rows_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("one two", "en"), (None, None)], "text string, lang string")
     assert phrase_mining.mine_phrases(docs).count() == 0
