@@ -126,7 +126,7 @@ def feature_snapshot_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_signal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How strongly each feature goes with the next return, over all trading days."""
     prices = _stored_prices(spark, sf_dir)
-    return bt.feature_signal(feature_snapshots(prices, trading_days(prices), common.LOOKBACK_DAYS), prices)
+    return bt.feature_signal(feature_snapshots(prices, trading_days(prices), common.LOOKBACK_DAYS, also=("next_close",)))
 
 
 def rolling_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:

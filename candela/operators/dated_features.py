@@ -43,7 +43,8 @@ def _bar_states(prices: DataFrame) -> DataFrame:
 def states_by_date(prices: DataFrame, dates: DataFrame, days: int = 365) -> DataFrame:
     """What ``latest_state`` gives for the lookback of every ``pred_date`` in ``dates``.
 
-    One row per date and stock with three bars or more in the ``days`` before it. ``dates`` holds distinct
+    One row per date and stock with three bars or more in the ``days`` before it, and ``next_close``, the
+    close on the date itself, null without a bar that day. ``dates`` holds distinct
     dates, at most one a calendar day, so every task gets them all: bars with their wide states stay
     where they are, sorted by stock.
     """
@@ -57,7 +58,8 @@ def states_by_date(prices: DataFrame, dates: DataFrame, days: int = 365) -> Data
         .where(F.col("wanted") | on_bar)
         .select(
             "Stock_ID", "pred_date", "wanted",
-            F.when(on_bar, F.col("before")).otherwise(F.col("state")).alias("state"),
+            # Other days only count in the year's totals; without their wide state they are cheap to sort.
+            F.when(F.col("wanted"), F.when(on_bar, F.col("before")).otherwise(F.col("state"))).alias("state"),
             F.when(on_bar, F.col("Close")).alias("bar_close"),
             F.when(on_bar, F.col("Volume")).alias("bar_volume"),
         )
@@ -72,7 +74,10 @@ def states_by_date(prices: DataFrame, dates: DataFrame, days: int = 365) -> Data
             "avg_Volume": F.avg("bar_volume").over(year),
         }
     ).where(F.col("wanted") & (F.col("n_bars") >= 3))
-    rows = seen.select("Stock_ID", "pred_date", "n_bars", "total", "max_Close", "min_Close", "avg_Volume", "state.*")
+    rows = seen.select(
+        "Stock_ID", "pred_date", F.col("bar_close").alias("next_close"),
+        "n_bars", "total", "max_Close", "min_Close", "avg_Volume", "state.*",
+    )
     n, total = F.col("n_bars"), F.col("total")
     exact = {}
     # Bars and their sum up to the latest bar, the one before it and the one before that.
@@ -89,10 +94,13 @@ def states_by_date(prices: DataFrame, dates: DataFrame, days: int = 365) -> Data
     return rows.withColumns(exact).drop("total", "min_Close", "avg_Volume")
 
 
-def feature_snapshots(prices: DataFrame, dates: DataFrame, days: int = 365) -> DataFrame:
-    """The rows of ``feature_snapshot`` for every ``pred_date`` in ``dates``."""
-    found = finished_features(states_by_date(prices, dates, days), ("pred_date", "Stock_ID"))
-    return found.select("pred_date", *SNAPSHOT_COLUMNS)
+def feature_snapshots(prices: DataFrame, dates: DataFrame, days: int = 365, also: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``feature_snapshot`` for every ``pred_date`` in ``dates``.
+
+    ``also`` can name ``next_close``, the stock's close on ``pred_date``, which then needs no join.
+    """
+    found = finished_features(states_by_date(prices, dates, days), ("pred_date", "Stock_ID", *also))
+    return found.select("pred_date", *SNAPSHOT_COLUMNS, *also)
 
 
 def trading_days(prices: DataFrame) -> DataFrame:

@@ -42,9 +42,8 @@ def rolling_backtest(spark: SparkSession, prices: DataFrame, output: str, days:
     ``residual`` and ``percent_error``. Returned is one row per date with the
     numbers of rows fitted and scored and their mean errors.
     """
-    closes = prices.select("Stock_ID", F.col("Date").alias("pred_date"), F.col("Close").alias("actual"))
-    snapshots = feature_snapshots(prices, first_days_of_months(prices), days)
-    rows = written(snapshots.join(closes, ["pred_date", "Stock_ID"]), "rows")
+    snapshots = feature_snapshots(prices, first_days_of_months(prices), days, also=("next_close",))
+    rows = written(snapshots.where("next_close IS NOT NULL").withColumnRenamed("next_close", "actual"), "rows")
     scored = price_errors(score_walk_forward(spark, rows, PRICE_MODEL_INPUTS, "actual"))
     scored.select(
         "pred_date", "Stock_ID", "Close", "actual", "predict", "residual", "percent_error", "n_train"
@@ -125,15 +124,18 @@ def forecast_next_day(spark: SparkSession, prices: DataFrame, days: int = 365) -
     return ranked.select("Stock_ID", "last_date", "Close", "predict", "Predict_Close", F.col("rank").cast("int").alias("rank"))
 
 
-def feature_signal(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
+def feature_signal(snapshots: DataFrame, prices: DataFrame | None = None) -> DataFrame:
     """How each feature goes with the return to the close on the prediction date, over all dates.
 
     One row a feature: the number of dates with a correlation across stocks,
     their mean and their standard deviation. A date counts for a feature when it has three rows or
     more and neither the feature nor the return is the same in all of them.
+    ``prices`` are only needed for snapshots without ``next_close``, and joining them moves every snapshot.
     """
-    closes = prices.select("Stock_ID", F.col("Date").alias("pred_date"), F.col("Close").alias("next_close"))
-    rows = snapshots.join(closes, ["pred_date", "Stock_ID"]).select(
+    if prices is not None:
+        closes = prices.select("Stock_ID", F.col("Date").alias("pred_date"), F.col("Close").alias("next_close"))
+        snapshots = snapshots.join(closes, ["pred_date", "Stock_ID"])
+    rows = snapshots.where("next_close IS NOT NULL").select(
         "pred_date", (F.col("next_close") / F.col("Close") - 1).alias("gain"),
         *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
     )

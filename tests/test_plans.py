@@ -7,6 +7,7 @@ from pathlib import Path
 from candela.jobs import common, tables
 from candela.operators.dated_features import feature_snapshots, trading_days
 from candela.operators.features import feature_snapshot
+from candela.plans.backtest import feature_signal
 from candela.plans.ingest import price_table_skip_symbol
 from candela.plans.restart import pending_chunks
 from candela.sources import read_price_table
@@ -57,6 +58,19 @@ def test_dated_snapshots_of_a_large_table_keep_their_bars_in_place(spark, sf01,
     assert plan.count("Exchange hashpartitioning(Stock_ID") == 1
 
 
+def test_feature_signal_of_a_large_table_moves_no_snapshots(spark, sf01, scratch):
+    common.prices(spark, sf01).write.parquet(f"{scratch}/prices")
+    stored = read_price_table(spark, f"{scratch}/prices")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if each table were too large to broadcast unasked
+    try:
+        plan = _plan(feature_signal(feature_snapshots(stored, trading_days(stored), also=("next_close",))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+    assert "Exchange hashpartitioning(pred_date" in plan  # the sums of each date
+
+
 def test_a_line_of_text_is_parsed_once(spark):
     lines = spark.createDataFrame([("0050", "TW", "7,,,,,,,,")], "Stock_ID string, Type string, line string")
     good = parse_lines(lines).where("not broken and Close > 0").select("fetch_id", "Open", "Close")
