@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
-from candela.llm.batches import freed_shuffles
+from candela.llm.batches import sparing
 
 BITS = 1 << 25
 MOST_BITS = 1 << 28
@@ -25,7 +25,7 @@ def key_filter(keys: DataFrame, key: str, n: int = 0) -> Broadcast:
     size = min(max(BITS, 1 << (16 * n).bit_length()), MOST_BITS)
     place = F.col(key).bitwiseAND(size - 1)
     words = keys.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))").alias("bit"))
-    with freed_shuffles(keys.sparkSession):
+    with sparing(keys.sparkSession):
         bits = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(size >> 6, np.int64)
     table[bits["word"].to_numpy()] = bits["bits"].to_numpy()

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.batches import freed_shuffles
+from candela.llm.batches import sparing
 from candela.llm.text import U64
 
 SLOTS = 1 << 20
@@ -22,7 +22,7 @@ SLOTS = 1 << 20
 
 def rarity_table(counts: DataFrame) -> Broadcast:
     """Send the summed counts ``(slot, n)`` to all executors as one dense array."""
-    with freed_shuffles(counts.sparkSession):
+    with sparing(counts.sparkSession):
         rows = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(SLOTS, np.int64)
     table[rows["slot"].to_numpy()] = rows["n"].to_numpy()

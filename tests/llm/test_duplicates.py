@@ -5,9 +5,10 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from candela.llm import key_filter, substring_dedup, vector_links
+from candela.llm import batches, key_filter, substring_dedup, vector_links
 from candela.llm.decontamination import find_leaks
 from candela.llm.key_filter import without
 from candela.llm.line_dedup import remove_repeated_lines
@@ -176,3 +177,14 @@ def test_a_key_filter_has_room_for_its_keys(spark):
     table = key_filter.key_filter(spark.range(n).select(F.xxhash64("id").alias("key")), "key", n).value
     others = np.random.default_rng(2).integers(-(1 << 63), 1 << 63, 100_000)
     assert key_filter.passes(table, others).mean() < 0.07
+
+
+def test_tasks_get_long_texts_a_few_at_a_time(spark):
+    docs = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def sizes(found):
+        for batch in found:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    found = [r["n"] for r in batches.stored(docs.mapInArrow(sizes, "n bigint"), "sizes").collect()]
+    assert sum(found) > 4000 * 10_000 and max(found) < 2 * batches.SLICE_BYTES
