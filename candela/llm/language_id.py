@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from candela.llm.batches import SMALL_SLICE_BYTES, add_columns, vocabulary_file
+from candela.llm.batches import SMALL_SLICE_BYTES, add_columns, give_back_memory, vocabulary_file
 from candela.llm.lattice import Lattice, load_pieces
 from candela.llm.text import U64, byte_column, slices
 from candela.session import new_location
@@ -103,6 +103,7 @@ def train(
                         [pa.array(np.full(len(found), k, np.int32)), pa.array(found.astype(np.int32)), pa.array(seen[found])],
                         names=["language", "piece", "n"],
                     )
+            give_back_memory()
 
         counts = (
             sample.mapInArrow(count, "language int, piece int, n bigint")

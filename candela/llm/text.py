@@ -14,7 +14,7 @@ import pyarrow as pa
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SLICE = 1 << 20
+_SLICE = 1 << 17
 
 BYTE_VALUES = np.random.Generator(np.random.PCG64(2024)).integers(0, 1 << 64, 256, dtype=U64)
 # The same values with A-Z read as a-z, for hashes that ignore ASCII case.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import decontamination, language_id, line_dedup, near_duplicates, piece_sampling
-from candela.llm.batches import stored
+from candela.llm.batches import passing_tables, stored
 from candela.llm.key_filter import without
 
 
@@ -23,10 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # Columns go by place meanwhile, so that none can have the name of a new one.
-    places = [f"c{i}" for i in range(len(docs.columns))]
-    found = language_id.classify(docs.toDF(*places), model, text=places[docs.columns.index("text")])
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(places).toDF(*docs.columns)
+    found = language_id.classify(docs.select("text").where("text is not null"), model)
+    unknown = stored(found.where(F.col("lang_pred") == language_id.UNKNOWN).select("text").distinct(), "no-language")
+    return without(docs.where("text is not null"), "text", unknown)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +48,14 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def piece_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode each document as sampled pieces, and check that they decode to its text."""
-    decoded = piece_sampling.decode(piece_sampling.encode(docs.select("doc_id", "text")))
-    return decoded.select("doc_id", "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+    """Encode each document as sampled pieces, and check that they decode to its text.
+
+    The pieces are written before they are decoded, so that a task has one Python process at a time, not two.
+    """
+    with passing_tables(spark) as keep:
+        decoded = piece_sampling.decode(keep(piece_sampling.encode(docs.select("doc_id", "text")), "pieces"))
+        lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+        return stored(decoded.select("doc_id", "piece_ids", lossless), "sequences")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from candela.llm import language_id, ordinal_quality, piece_sampling, token_file, warc
 from candela.llm.batches import vocabulary_file
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, piece_sequences
 from tests.llm.common import ODD, documents, prose
 
 
@@ -116,6 +116,13 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     assert sorted(r["doc_id"] for r in known_language(spark, docs, "").collect()) == [3, 4, 5]
 
 
+def test_texts_are_encoded_before_the_stage_returns(spark, capsys):
+    found = piece_sequences(spark, documents(spark, ODD), "")
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert found.where("lossless").count() == len(ODD)
+
+
 def test_grades_follow_held_out_labels(spark):
     # Invented marks stand for poor and bad texts.
     mark = ["awful words", "dull words", ""]
